@@ -85,171 +85,169 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _map_lit(mapping: dict) -> Column:
-    """A string-to-double map literal, built as one SQL expression."""
+def _map_sql(mapping: dict) -> str:
+    """A string-to-double map literal as SQL text."""
     if not mapping:
-        return F.expr("map_from_arrays(array(), array())").cast("map<string,double>")
-    body = ", ".join(f"{_sql_string(k)}, CAST({float(v)!r} AS DOUBLE)" for k, v in mapping.items())
-    return F.expr(f"map({body})")
+        return "CAST(map() AS MAP<STRING, DOUBLE>)"
+    return "map(" + ", ".join(f"{_sql_string(k)}, CAST({float(v)!r} AS DOUBLE)" for k, v in mapping.items()) + ")"
 
 
-def _array_lit(values: list[str]) -> Column:
-    return F.expr("array(" + ", ".join(_sql_string(v) for v in values) + ")")
+BOOST_SQL = _map_sql(BOOSTER_DICT)
+SPECIAL_SQL = _map_sql(SPECIAL_CASES)
+NEGATE_SQL = "array(" + ", ".join(_sql_string(w) for w in NEGATE) + ")"
+PUNCT_SQL = _sql_string(f"^{_PUNCT}+|{_PUNCT}+$")
+SPLIT_SQL = _sql_string(WHITESPACE_CLASS + "+")
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The (token, valence) table as a map literal, after checking its size."""
+def lexicon_map(lexicon: DataFrame) -> str:
+    """The (token, valence) table as a SQL map literal, after checking its size."""
     rows = lexicon.select("token", "valence").where(F.col("token").isNotNull()) \
         .limit(MAX_LEXICON_ENTRIES + 1).collect()
     if len(rows) > MAX_LEXICON_ENTRIES:
         raise ValueError(f"word list exceeds {MAX_LEXICON_ENTRIES} entries")
-    return _map_lit({r["token"]: r["valence"] for r in rows})
+    return _map_sql({r["token"]: r["valence"] for r in rows})
 
 
-def _let(value: Column, body) -> Column:
-    """Bind ``value`` once and evaluate ``body(value)``.
-
-    Binding through a one-element array keeps Catalyst from inlining a large
-    array expression into lambda bodies, where it would be re-evaluated per element.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def _is_upper(word: Column) -> Column:
-    """Python's str.isupper(): some cased character and none lower case."""
-    return (word == F.upper(word)) & (word != F.lower(word))
+def lexicon_from_dict(words: dict) -> str:
+    """A word list given in code, as a SQL map literal."""
+    return _map_sql(words)
 
 
-def _strip_punct(token: Column) -> Column:
-    stripped = F.regexp_replace(token, f"^{_PUNCT}+|{_PUNCT}+$", "")
-    return F.when(F.length(stripped) <= 2, token).otherwise(stripped)
-
-
-def _shift_right(arr: Column, k: int, n: Column, pad) -> Column:
+def _shift_right(arr: str, k: int, pad: str) -> str:
     """Element i of the result is arr[i - k] (pad before the start)."""
-    return F.slice(F.concat(F.array(*[F.lit(pad)] * k), arr), 1, n)
+    pads = ", ".join([pad] * k)
+    return f"slice(concat(array({pads}), {arr}), 1, size({arr}))"
 
 
-def _shift_left(arr: Column, k: int, n: Column, pad) -> Column:
+def _shift_left(arr: str, k: int, pad: str) -> str:
     """Element i of the result is arr[i + k] (pad after the end)."""
-    return F.slice(F.concat(F.slice(arr, k + 1, F.greatest(n, F.lit(1))), F.array(*[F.lit(pad)] * k)), 1, n)
+    pads = ", ".join([pad] * k)
+    return f"slice(concat(slice({arr}, {k + 1}, greatest(size({arr}), 1)), array({pads})), 1, size({arr}))"
 
 
-def score_texts(texts: DataFrame, keys: list[str], text: str | Column, lexicon: Column,
+def score_texts(texts: DataFrame, keys: list[str], text: str | Column, lexicon: str,
                 out: str = "score") -> DataFrame:
     """Compound score of one text per key: (keys..., out).
 
-    ``keys`` must identify a row. Null, empty or blank text scores 0.0. When
-    ``texts`` is already hash-partitioned by ``keys`` (for example after a
-    distinct on them) the whole job runs without a shuffle.
+    ``keys`` must identify a row; ``lexicon`` is a map literal from
+    ``lexicon_map``. Null, empty or blank text scores 0.0. When ``texts`` is
+    already hash-partitioned by ``keys`` (for example after a distinct on them)
+    the whole job runs without a shuffle.
     """
-    t = F.coalesce(col_of(text), F.lit(""))
-    n_bang = F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit("")))
-    n_q = F.length(t) - F.length(F.replace(t, F.lit("?"), F.lit("")))
-    amp = F.least(n_bang, F.lit(4)) * 0.292 + F.when(n_q > 3, F.lit(0.96)).when(n_q > 1, n_q * 0.18).otherwise(0.0)
-    toks = F.array_remove(F.split(t, WHITESPACE_CLASS + "+"), "")
-    per_text = texts.select(*keys, F.transform(toks, _strip_punct).alias("_w"), amp.alias("_amp"))
-    per_text = per_text.select(*keys, "_w", "_amp", F.transform("_w", F.lower).alias("_lw"),
-                               F.transform("_w", _is_upper).alias("_up"))
-    n = F.size("_w")
-    n_up = F.size(F.filter("_up", lambda u: u))
-    lw, up = F.col("_lw"), F.col("_up")
-    tokens = per_text.select(
-        *keys, "_amp",
-        n.alias("_n"),
-        ((n_up > 0) & (n_up < n)).alias("_cap"),
-        (F.array_position(lw, "but").cast("int") - 1).alias("_bi"),
-        F.posexplode_outer(F.arrays_zip(
-            F.col("_w").alias("w"), lw.alias("lw"), up.alias("up"),
-            _shift_right(lw, 1, n, "").alias("p1"), _shift_right(lw, 2, n, "").alias("p2"),
-            _shift_right(lw, 3, n, "").alias("p3"),
-            _shift_right(up, 1, n, False).alias("u1"), _shift_right(up, 2, n, False).alias("u2"),
-            _shift_right(up, 3, n, False).alias("u3"),
-            _shift_left(lw, 1, n, "").alias("n1"), _shift_left(lw, 2, n, "").alias("n2"),
-        )).alias("_i", "_tok"),
+    per_text = texts.select(*keys, F.coalesce(col_of(text), F.lit("")).alias("_t")).selectExpr(
+        *[f"`{k}`" for k in keys],
+        f"transform(array_remove(split(_t, {SPLIT_SQL}), ''), x -> CASE WHEN length(regexp_replace(x, {PUNCT_SQL}, '')) <= 2 "
+        f"THEN x ELSE regexp_replace(x, {PUNCT_SQL}, '') END) AS _w",
+        "least(length(_t) - length(replace(_t, '!', '')), 4) * 0.292D + CASE "
+        "WHEN length(_t) - length(replace(_t, '?', '')) > 3 THEN 0.96D "
+        "WHEN length(_t) - length(replace(_t, '?', '')) > 1 THEN (length(_t) - length(replace(_t, '?', ''))) * 0.18D "
+        "ELSE 0.0D END AS _amp",
+    ).selectExpr(
+        *[f"`{k}`" for k in keys], "_w", "_amp",
+        "transform(_w, x -> lower(x)) AS _lw",
+        "transform(_w, x -> x = upper(x) AND x != lower(x)) AS _up",
+    )
+    # Per-text scalars and the zipped token context are computed before the explode,
+    # so exploded rows carry only scalars, never the whole token arrays.
+    shifted = per_text.selectExpr(
+        *[f"`{k}`" for k in keys], "_amp",
+        "size(_w) AS _n",
+        "size(filter(_up, u -> u)) > 0 AND size(filter(_up, u -> u)) < size(_w) AS _cap",
+        "array_position(_lw, 'but') - 1 AS _bi",
+        "_w AS w", "_lw AS lw", "_up AS up",
+        f"{_shift_right('_lw', 1, chr(39) * 2)} AS p1", f"{_shift_right('_lw', 2, chr(39) * 2)} AS p2",
+        f"{_shift_right('_lw', 3, chr(39) * 2)} AS p3",
+        f"{_shift_right('_up', 1, 'false')} AS u1", f"{_shift_right('_up', 2, 'false')} AS u2",
+        f"{_shift_right('_up', 3, 'false')} AS u3",
+        f"{_shift_left('_lw', 1, chr(39) * 2)} AS n1", f"{_shift_left('_lw', 2, chr(39) * 2)} AS n2",
     )
-    valued = _with_valence(tokens, lexicon)
+    zipped = shifted.selectExpr(*[f"`{k}`" for k in keys], "_amp", "_n", "_cap", "_bi",
+                                "arrays_zip(w, lw, up, p1, p2, p3, u1, u2, u3, n1, n2) AS _z")
+    tokens = zipped.selectExpr(*[f"`{k}`" for k in keys], "_amp", "_n", "_cap", "_bi",
+                               "posexplode_outer(_z) AS (_i, _tok)")
+    valued = _with_valence(tokens, keys, lexicon)
     gathered = valued.groupBy(*keys, "_amp", "_n", "_bi").agg(
-        F.collect_list(F.when(F.col("_v").isNotNull(), F.struct(F.col("_i").alias("i"), F.col("_v").alias("v"))))
-        .alias("_hits"))
-    hits = F.array_sort(F.col("_hits"))
-    total = _but_total(F.transform(hits, lambda x: x["i"]), F.transform(hits, lambda x: x["v"]), F.col("_bi"))
-    return gathered.select(*keys, _compound(total, F.col("_amp"), F.col("_n")).alias(out))
+        F.expr("collect_list(CASE WHEN _v IS NOT NULL THEN named_struct('i', _i, 'v', _v) END)").alias("_hits"))
+    scored = _combine(gathered, keys)
+    return scored.withColumnRenamed("_score", out)
 
 
-def _with_valence(tokens: DataFrame, lexicon: Column) -> DataFrame:
+def _with_valence(tokens: DataFrame, keys: list[str], lex: str) -> DataFrame:
     """Add ``_v``: each token's valence after the negation, all-caps, booster, idiom and "least" rules.
 
     Null for tokens that carry none (not in the word list, or a modifier word).
-    Each rule is its own column, so no step re-derives the previous ones.
+    Each rule is its own projection, so no step re-derives the previous ones.
     """
-    booster = _map_lit(BOOSTER_DICT)
-    special = _map_lit(SPECIAL_CASES)
-    negate = _array_lit(NEGATE)
-    tok, i, n, cap_diff = F.col("_tok"), F.col("_i"), F.col("_n"), F.col("_cap")
-    me, p1, p2, p3, n1, n2 = (tok[f] for f in ("lw", "p1", "p2", "p3", "n1", "n2"))
-    v = F.col("_v")
-
-    def in_lex(word):
-        return F.coalesce(F.element_at(lexicon, word).isNotNull(), F.lit(False))
-
-    def negated(word):
-        return F.array_contains(negate, word) | word.contains("n't")
-
-    def scalar(word, upper):
-        """Booster/dampener contribution of a preceding word for the current valence."""
-        b = F.element_at(booster, word)
-        signed = F.when(v < 0, -b).otherwise(b)
-        caps = F.when(upper & cap_diff, F.when(v > 0, F.lit(C_INCR)).otherwise(F.lit(-C_INCR))).otherwise(0.0)
-        return F.when(b.isNotNull(), signed + caps).otherwise(F.lit(0.0))
-
-    lexv = F.element_at(lexicon, me)
-    candidate = lexv.isNotNull() & F.element_at(booster, me).isNull() & ~((me == "kind") & (n1 == "of"))
-    # "no" before a word-list item carries no valence itself.
-    base = F.when((me == "no") & (i != n - 1) & in_lex(n1), F.lit(0.0)).otherwise(lexv)
-    no_before = ((i > 0) & (p1 == "no")) | ((i > 1) & (p2 == "no")) | ((i > 2) & (p3 == "no") & p1.isin("or", "nor"))
-    df = tokens.withColumn("_v", F.when(candidate, F.when(no_before, lexv * N_SCALAR).otherwise(base)))
-    df = df.withColumn("_v", F.when(tok["up"] & cap_diff, F.when(v > 0, v + C_INCR).otherwise(v - C_INCR))
-                       .otherwise(v))
+    ks = [f"`{k}`" for k in keys]
+    carry = ks + ["_amp", "_n", "_cap", "_bi", "_i", "_tok"]
+
+    def in_lex(w):
+        return f"(try_element_at({lex}, {w}) IS NOT NULL)"
+
+    def negated(w):
+        return f"(array_contains({NEGATE_SQL}, {w}) OR instr({w}, 'n\\'t') > 0)"
+
+    def boost(w):
+        return f"try_element_at({BOOST_SQL}, {w})"
+
+    def special(w):
+        return f"try_element_at({SPECIAL_SQL}, {w})"
+
+    def scalar(w, upper):
+        return (f"CASE WHEN {boost(w)} IS NOT NULL THEN (CASE WHEN _v < 0 THEN -{boost(w)} ELSE {boost(w)} END) + "
+                f"(CASE WHEN {upper} AND _cap THEN (CASE WHEN _v > 0 THEN 0.733D ELSE -0.733D END) ELSE 0.0D END) "
+                f"ELSE 0.0D END")
+
+    def step(df, *exprs):
+        return df.selectExpr(*carry, *exprs)
+
+    me, p1, p2, p3, n1, n2 = "_tok.lw", "_tok.p1", "_tok.p2", "_tok.p3", "_tok.n1", "_tok.n2"
+    # Only word-list tokens can carry valence; other tokens are dropped before the
+    # neighbour rules, except each text's first token, which keeps every text present.
+    df = tokens.selectExpr(*carry, f"try_element_at({lex}, {me}) AS _lexv") \
+        .where("_lexv IS NOT NULL OR coalesce(_i = 0, true)")
+    cand = f"_lexv IS NOT NULL AND {boost(me)} IS NULL AND NOT ({me} = 'kind' AND {n1} = 'of')"
+    no_before = (f"(_i > 0 AND {p1} = 'no') OR (_i > 1 AND {p2} = 'no') OR "
+                 f"(_i > 2 AND {p3} = 'no' AND {p1} IN ('or', 'nor'))")
+    base = f"CASE WHEN {me} = 'no' AND _i != _n - 1 AND {in_lex(n1)} THEN 0.0D ELSE _lexv END"
+    df = step(df, f"CASE WHEN {cand} THEN (CASE WHEN {no_before} THEN _lexv * {N_SCALAR}D ELSE {base} END) END AS _v")
+    # all-caps emphasis
+    df = step(df, "CASE WHEN _v IS NOT NULL AND _tok.up AND _cap THEN "
+                  "(CASE WHEN _v > 0 THEN _v + 0.733D ELSE _v - 0.733D END) ELSE _v END AS _v")
     # one preceding word: booster, then negation
-    df = df.withColumn("_s", v + scalar(p1, tok["u1"]))
-    s_ = F.col("_s")
-    df = df.withColumn("_v", F.when((i > 0) & ~in_lex(p1), F.when(negated(p1), s_ * N_SCALAR).otherwise(s_))
-                       .otherwise(v))
+    df = step(df, "_v", f"_v + {scalar(p1, '_tok.u1')} AS _s")
+    df = step(df, f"CASE WHEN _v IS NOT NULL AND _i > 0 AND NOT {in_lex(p1)} THEN "
+                  f"(CASE WHEN {negated(p1)} THEN _s * {N_SCALAR}D ELSE _s END) ELSE _v END AS _v")
     # two words back
-    df = df.withColumn("_s", v + scalar(p2, tok["u2"]) * 0.95)
-    df = df.withColumn("_v", F.when((i > 1) & ~in_lex(p2), (
-        F.when((p2 == "never") & p1.isin("so", "this"), s_ * 1.25)
-        .when((p2 == "without") & (p1 == "doubt"), s_)
-        .when(negated(p2), s_ * N_SCALAR).otherwise(s_))).otherwise(v))
+    df = step(df, "_v", f"_v + ({scalar(p2, '_tok.u2')}) * 0.95D AS _s")
+    df = step(df, f"CASE WHEN _v IS NOT NULL AND _i > 1 AND NOT {in_lex(p2)} THEN (CASE "
+                  f"WHEN {p2} = 'never' AND {p1} IN ('so', 'this') THEN _s * 1.25D "
+                  f"WHEN {p2} = 'without' AND {p1} = 'doubt' THEN _s "
+                  f"WHEN {negated(p2)} THEN _s * {N_SCALAR}D ELSE _s END) ELSE _v END AS _v")
     # three words back, then multi-word idioms
-    df = df.withColumn("_s", v + scalar(p3, tok["u3"]) * 0.9)
-    df = df.withColumn("_s", (
-        F.when(((p3 == "never") & p2.isin("so", "this")) | p1.isin("so", "this"), s_ * 1.25)
-        .when((p3 == "without") & ((p2 == "doubt") | (p1 == "doubt")), s_)
-        .when(negated(p3), s_ * N_SCALAR).otherwise(s_)))
-    seqs = [F.concat_ws(" ", p1, me), F.concat_ws(" ", p2, p1, me), F.concat_ws(" ", p2, p1),
-            F.concat_ws(" ", p3, p2, p1), F.concat_ws(" ", p3, p2)]
-    df = df.withColumn("_s", F.coalesce(*[F.element_at(special, q) for q in seqs], s_))
-    zeroone = F.element_at(special, F.concat_ws(" ", me, n1))
-    df = df.withColumn("_s", F.when((n - 1 > i) & zeroone.isNotNull(), zeroone).otherwise(s_))
-    zeroonetwo = F.element_at(special, F.concat_ws(" ", me, n1, n2))
-    df = df.withColumn("_s", F.when((n - 1 > i + 1) & zeroonetwo.isNotNull(), zeroonetwo).otherwise(s_))
-    grams = F.coalesce(F.element_at(booster, seqs[3]), F.lit(0.0)) + F.coalesce(
-        F.element_at(booster, seqs[4]), F.lit(0.0)) + F.coalesce(F.element_at(booster, seqs[2]), F.lit(0.0))
-    df = df.withColumn("_v", F.when((i > 2) & ~in_lex(p3), s_ + grams).otherwise(v))
+    df = step(df, "_v", f"_v + ({scalar(p3, '_tok.u3')}) * 0.9D AS _s")
+    df = step(df, "_v", f"CASE WHEN ({p3} = 'never' AND {p2} IN ('so', 'this')) OR {p1} IN ('so', 'this') THEN _s * 1.25D "
+                        f"WHEN {p3} = 'without' AND ({p2} = 'doubt' OR {p1} = 'doubt') THEN _s "
+                        f"WHEN {negated(p3)} THEN _s * {N_SCALAR}D ELSE _s END AS _s")
+    seqs = [f"concat_ws(' ', {p1}, {me})", f"concat_ws(' ', {p2}, {p1}, {me})", f"concat_ws(' ', {p2}, {p1})",
+            f"concat_ws(' ', {p3}, {p2}, {p1})", f"concat_ws(' ', {p3}, {p2})"]
+    df = step(df, "_v", "coalesce(" + ", ".join(special(q) for q in seqs) + ", _s) AS _s")
+    zeroone = special(f"concat_ws(' ', {me}, {n1})")
+    zeroonetwo = special(f"concat_ws(' ', {me}, {n1}, {n2})")
+    df = step(df, "_v", f"CASE WHEN _n - 1 > _i AND {zeroone} IS NOT NULL THEN {zeroone} ELSE _s END AS _s")
+    df = step(df, "_v", f"CASE WHEN _n - 1 > _i + 1 AND {zeroonetwo} IS NOT NULL THEN {zeroonetwo} ELSE _s END AS _s")
+    grams = " + ".join(f"coalesce({boost(q)}, 0.0D)" for q in (seqs[3], seqs[4], seqs[2]))
+    df = step(df, f"CASE WHEN _v IS NOT NULL AND _i > 2 AND NOT {in_lex(p3)} THEN _s + {grams} ELSE _v END AS _v")
     # "least" before the word
-    prev_least = ~in_lex(p1) & (p1 == "least")
-    first = (i > 1) & prev_least
-    df = df.withColumn("_v", F.when(first & (p2 != "at") & (p2 != "very"), v * N_SCALAR)
-                       .when(first, v)
-                       .when((i > 0) & prev_least, v * N_SCALAR)
-                       .otherwise(v))
-    return df.drop("_s")
+    prev_least = f"NOT {in_lex(p1)} AND {p1} = 'least'"
+    df = step(df, f"CASE WHEN _i > 1 AND {prev_least} THEN "
+                  f"(CASE WHEN {p2} != 'at' AND {p2} != 'very' THEN _v * {N_SCALAR}D ELSE _v END) "
+                  f"WHEN _i > 0 AND {prev_least} THEN _v * {N_SCALAR}D ELSE _v END AS _v")
+    return df
 
 
-def _but_total(pos: Column, vals: Column, bi: Column) -> Column:
-    """Sum of token valences under the rule for the first "but" (``bi`` = its index, -1 if none).
+def _combine(gathered: DataFrame, keys: list[str]) -> DataFrame:
+    """Rule for the first "but", punctuation emphasis and normalisation, over each text's valences.
 
     Valences before the first "but" count half and those after it one and a half
     times, by the rule set's own procedure: for each token from the "but" on, it
@@ -257,61 +255,31 @@ def _but_total(pos: Column, vals: Column, bi: Column) -> Column:
     from the plain rule only when a later valence equals an already halved earlier
     one, so that case is replayed over the (usually empty) set of such values.
     """
-    pairs = F.arrays_zip(pos.alias("i"), vals.alias("v"))
-    parts = F.struct(
-        F.transform(F.filter(pairs, lambda x: (x["i"] < bi) & (x["v"] != 0)), lambda x: x["v"] * 0.5).alias("before"),
-        F.transform(F.filter(pairs, lambda x: (x["i"] >= bi) & (x["v"] != 0)), lambda x: x["v"]).alias("after"),
-        F.aggregate(F.filter(pairs, lambda x: x["i"] == bi), F.lit(0.0), lambda acc, x: x["v"]).alias("v_but"),
+    ks = [f"`{k}`" for k in keys]
+    parts = gathered.selectExpr(
+        *ks, "_amp", "_n", "_bi",
+        "aggregate(_hits, 0.0D, (a, x) -> a + x.v) AS _plain",
+        "transform(filter(array_sort(_hits), x -> x.i < _bi AND x.v != 0), x -> x.v * 0.5D) AS _before",
+        "transform(filter(array_sort(_hits), x -> x.i >= _bi AND x.v != 0), x -> x.v) AS _after",
+        "aggregate(filter(_hits, x -> x.i = _bi), 0.0D, (a, x) -> x.v) AS _vbut",
+    ).selectExpr(*ks, "_amp", "_n", "_bi", "_plain", "_before", "_after", "_vbut",
+                 "array_distinct(_after) AS _aset")
+    parts = parts.selectExpr(*ks, "_amp", "_n", "_bi", "_plain", "_before", "_after", "_vbut", "_aset",
+                             "filter(_before, x -> array_contains(_aset, x)) AS _h0")
+    delta = "CASE WHEN s = _vbut THEN 0.0D ELSE s * 0.5D END"
+    replay = (
+        "aggregate(_after, named_struct('h', _h0, 'd', 0.0D), (acc, s) -> CASE WHEN array_position(acc.h, s) > 0 "
+        "THEN named_struct('h', CASE WHEN array_contains(_aset, s * 0.5D) "
+        "THEN concat(filter(acc.h, (x, j) -> j != array_position(acc.h, s) - 1), array(s * 0.5D)) "
+        "ELSE filter(acc.h, (x, j) -> j != array_position(acc.h, s) - 1) END, 'd', acc.d - s * 0.5D) "
+        f"ELSE named_struct('h', acc.h, 'd', acc.d + {delta}) END).d"
     )
-    plain = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(bi < 0, plain).otherwise(_let(parts, _but_adjusted_sum))
-
-
-def _but_adjusted_sum(p: Column) -> Column:
-    """Sum of token valences under the rule for the first "but".
-
-    Valences before the first "but" count half and those after it one and a half
-    times, by the rule set's own procedure: for each token from the "but" on, it
-    scales the first list entry equal to that token's valence. The total differs
-    from the plain rule only when a later valence equals an already halved earlier
-    one, so that case is replayed over the (usually empty) set of such values.
-    """
-    before, after, v_but = p["before"], p["after"], p["v_but"]
-    sum_before = F.aggregate(before, F.lit(0.0), lambda acc, x: acc + x)
-    sum_after = F.aggregate(after, F.lit(0.0), lambda acc, x: acc + x)
-
-    def with_sets(q):
-        after_set, halves0 = q["after_set"], q["halves0"]
-
-        def replay(acc, s):
-            h = acc["h"]
-            pos = F.array_position(h, s)
-            removed = F.filter(h, lambda x, j: j != pos - 1)
-            grown = F.when(F.array_contains(after_set, s * 0.5),
-                           F.concat(removed, F.array(s * 0.5))).otherwise(removed)
-            matched = F.struct(grown.alias("h"), (acc["d"] - s * 0.5).alias("d"))
-            delta = F.when(s == v_but, F.lit(0.0)).otherwise(s * 0.5)
-            unmatched = F.struct(h.alias("h"), (acc["d"] + delta).alias("d"))
-            return F.when(pos > 0, matched).otherwise(unmatched)
-
-        simple = F.aggregate(after, F.lit(0.0),
-                             lambda acc, s: acc + F.when(s == v_but, F.lit(0.0)).otherwise(s * 0.5))
-        start = F.struct(halves0.alias("h"), F.lit(0.0).alias("d"))
-        return F.when(F.size(halves0) > 0, F.aggregate(after, start, replay)["d"]).otherwise(simple)
-
-    sets = _let(F.array_distinct(after), lambda aset: F.struct(
-        aset.alias("after_set"), F.filter(before, lambda x: F.array_contains(aset, x)).alias("halves0")))
-    return sum_before + sum_after + _let(sets, with_sets)
-
-
-def _compound(total: Column, amp: Column, n: Column) -> Column:
-    """Punctuation emphasis away from zero, then s / sqrt(s*s + 15), rounded to 4 places."""
-
-    def normalise(s):
-        norm = s / F.sqrt(s * s + 15)
-        return F.round(F.greatest(F.least(norm, F.lit(1.0)), F.lit(-1.0)), 4)
-
-    def emphasise(t):
-        return _let(F.when(t > 0, t + amp).when(t < 0, t - amp).otherwise(t), normalise)
-
-    return F.when(n == 0, F.lit(0.0)).otherwise(_let(total, emphasise))
+    simple = f"aggregate(_after, 0.0D, (a, s) -> a + {delta})"
+    totals = parts.selectExpr(
+        *ks, "_amp", "_n",
+        "CASE WHEN _bi < 0 THEN _plain ELSE aggregate(_before, 0.0D, (a, x) -> a + x) + "
+        f"aggregate(_after, 0.0D, (a, x) -> a + x) + CASE WHEN size(_h0) > 0 THEN {replay} ELSE {simple} END END AS _total",
+    ).selectExpr(*ks, "_n", "CASE WHEN _total > 0 THEN _total + _amp WHEN _total < 0 THEN _total - _amp "
+                            "ELSE _total END AS _total")
+    return totals.selectExpr(*ks, "CASE WHEN _n = 0 THEN 0.0D ELSE round(greatest(least("
+                                  "_total / sqrt(_total * _total + 15), 1.0D), -1.0D), 4) END AS _score")

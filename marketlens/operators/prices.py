@@ -81,12 +81,14 @@ def backfill_slices(raw: DataFrame, as_of: str = "2025-01-01", n_slices: int = 1
 def calendar_tail(daily: DataFrame, years: int = 2) -> DataFrame:
     """Per ticker, rows with ``year(date) > year(latest date) - years`` (anchored at year starts)."""
     last_year = F.max(F.year("date")).over(Window.partitionBy("ticker"))
-    return daily.where(F.year("date") > last_year - F.lit(years))
+    return daily.withColumn("_last_year", last_year).where(F.year("date") > F.col("_last_year") - F.lit(years)) \
+        .drop("_last_year")
 
 
 def min_history(daily: DataFrame, n: int = 2) -> DataFrame:
     """Keep only tickers with at least ``n`` rows."""
-    return daily.where(F.count(F.lit(1)).over(Window.partitionBy("ticker")) >= n)
+    counted = daily.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("ticker")))
+    return counted.where(F.col("_rows") >= n).drop("_rows")
 
 
 def for_symbols(daily: DataFrame, symbols: list[str] | None = None) -> DataFrame:

@@ -21,10 +21,14 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "marketlens",
-                  extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the library's defaults."""
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
+    """Create or reuse a session with the library's defaults.
+
+    ``driver_memory`` only matters in local mode, where the driver JVM runs the tasks.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
