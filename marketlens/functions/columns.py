@@ -60,11 +60,16 @@ def normalize_title(title: str | Column) -> Column:
 
 
 @F.pandas_udf(StringType())
-def html_unescape(text: pd.Series) -> pd.Series:
+def _html_unescape(text: pd.Series) -> pd.Series:
     """Decode named and numeric HTML character references by the HTML5 rules."""
     return text.map(lambda t: html.unescape(t) if isinstance(t, str) and "&" in t else t)
 
 
+# Declared non-deterministic only so the optimizer never copies the call into a
+# pushed-down filter, which would decode every text twice.
+html_unescape = _html_unescape.asNondeterministic()
+
+
 def clean_filing_text(text: str | Column) -> Column:
     """Decode entities, delete table markers (keeping their contents), collapse blank lines.
 

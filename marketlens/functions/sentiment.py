@@ -92,25 +92,47 @@ def _map_sql(mapping: dict) -> str:
     return "map(" + ", ".join(f"{_sql_string(k)}, CAST({float(v)!r} AS DOUBLE)" for k, v in mapping.items()) + ")"
 
 
-BOOST_SQL = _map_sql(BOOSTER_DICT)
-SPECIAL_SQL = _map_sql(SPECIAL_CASES)
-NEGATE_SQL = "array(" + ", ".join(_sql_string(w) for w in NEGATE) + ")"
+class WordMap:
+    """A string-to-double lookup as SQL: a map literal plus its key set.
+
+    Spark looks keys up in a map literal by scanning it, while ``IN`` over many
+    literals becomes a hash set; every lookup is therefore guarded by the key set.
+    """
+
+    def __init__(self, mapping: dict):
+        self.map_sql = _map_sql(mapping)
+        self.keys_sql = "(" + ", ".join(_sql_string(k) for k in mapping) + ")" if mapping else None
+
+    def get(self, word: str) -> str:
+        if self.keys_sql is None:
+            return "CAST(NULL AS DOUBLE)"
+        return f"CASE WHEN {word} IN {self.keys_sql} THEN try_element_at({self.map_sql}, {word}) END"
+
+    def has(self, word: str) -> str:
+        if self.keys_sql is None:
+            return "false"
+        return f"coalesce({word} IN {self.keys_sql}, false)"
+
+
+BOOST = WordMap(BOOSTER_DICT)
+SPECIAL = WordMap(SPECIAL_CASES)
+NEGATE_SQL = "(" + ", ".join(_sql_string(w) for w in NEGATE) + ")"
 PUNCT_SQL = _sql_string(f"^{_PUNCT}+|{_PUNCT}+$")
 SPLIT_SQL = _sql_string(WHITESPACE_CLASS + "+")
 
 
-def lexicon_map(lexicon: DataFrame) -> str:
-    """The (token, valence) table as a SQL map literal, after checking its size."""
+def lexicon_map(lexicon: DataFrame) -> WordMap:
+    """The (token, valence) table as a SQL lookup, after checking its size."""
     rows = lexicon.select("token", "valence").where(F.col("token").isNotNull()) \
         .limit(MAX_LEXICON_ENTRIES + 1).collect()
     if len(rows) > MAX_LEXICON_ENTRIES:
         raise ValueError(f"word list exceeds {MAX_LEXICON_ENTRIES} entries")
-    return _map_sql({r["token"]: r["valence"] for r in rows})
+    return WordMap({r["token"]: r["valence"] for r in rows})
 
 
-def lexicon_from_dict(words: dict) -> str:
-    """A word list given in code, as a SQL map literal."""
-    return _map_sql(words)
+def lexicon_from_dict(words: dict) -> WordMap:
+    """A word list given in code, as a SQL lookup."""
+    return WordMap(words)
 
 
 def _shift_right(arr: str, k: int, pad: str) -> str:
@@ -125,16 +147,19 @@ def _shift_left(arr: str, k: int, pad: str) -> str:
     return f"slice(concat(slice({arr}, {k + 1}, greatest(size({arr}), 1)), array({pads})), 1, size({arr}))"
 
 
-def score_texts(texts: DataFrame, keys: list[str], text: str | Column, lexicon: str,
+def score_texts(texts: DataFrame, keys: list[str], text: str | Column, lexicon: WordMap,
                 out: str = "score") -> DataFrame:
     """Compound score of one text per key: (keys..., out).
 
     ``keys`` must identify a row; ``lexicon`` is a map literal from
-    ``lexicon_map``. Null, empty or blank text scores 0.0. When ``texts`` is
-    already hash-partitioned by ``keys`` (for example after a distinct on them)
-    the whole job runs without a shuffle.
+    ``lexicon_map``. Null, empty or blank text scores 0.0. Texts are hash
+    partitioned by ``keys`` into a fixed number of tasks (``task_spread``); the
+    per-text gathering after the token rules reuses that partitioning, so the
+    scoring itself adds one exchange of the texts and nothing else.
     """
-    per_text = texts.select(*keys, F.coalesce(col_of(text), F.lit("")).alias("_t")).selectExpr(
+    from marketlens.session import task_spread
+    spread = texts.repartition(task_spread(texts.sparkSession), *keys)
+    per_text = spread.select(*keys, F.coalesce(col_of(text), F.lit("")).alias("_t")).selectExpr(
         *[f"`{k}`" for k in keys],
         f"transform(array_remove(split(_t, {SPLIT_SQL}), ''), x -> CASE WHEN length(regexp_replace(x, {PUNCT_SQL}, '')) <= 2 "
         f"THEN x ELSE regexp_replace(x, {PUNCT_SQL}, '') END) AS _w",
@@ -172,78 +197,89 @@ def score_texts(texts: DataFrame, keys: list[str], text: str | Column, lexicon:
     return scored.withColumnRenamed("_score", out)
 
 
-def _with_valence(tokens: DataFrame, keys: list[str], lex: str) -> DataFrame:
+def _with_valence(tokens: DataFrame, keys: list[str], lex: WordMap) -> DataFrame:
     """Add ``_v``: each token's valence after the negation, all-caps, booster, idiom and "least" rules.
 
     Null for tokens that carry none (not in the word list, or a modifier word).
-    Each rule is its own projection, so no step re-derives the previous ones.
+    Every lookup of a neighbouring word is made once, as its own column; each
+    rule is then its own projection over those columns.
     """
     ks = [f"`{k}`" for k in keys]
     carry = ks + ["_amp", "_n", "_cap", "_bi", "_i", "_tok"]
+    me, p1, p2, p3, n1, n2 = "_tok.lw", "_tok.p1", "_tok.p2", "_tok.p3", "_tok.n1", "_tok.n2"
 
     def in_lex(w):
-        return f"(try_element_at({lex}, {w}) IS NOT NULL)"
+        return lex.has(w)
 
     def negated(w):
-        return f"(array_contains({NEGATE_SQL}, {w}) OR instr({w}, 'n\\'t') > 0)"
+        return f"(coalesce({w} IN {NEGATE_SQL}, false) OR instr({w}, 'n\\'t') > 0)"
 
     def boost(w):
-        return f"try_element_at({BOOST_SQL}, {w})"
+        return BOOST.get(w)
 
     def special(w):
-        return f"try_element_at({SPECIAL_SQL}, {w})"
-
-    def scalar(w, upper):
-        return (f"CASE WHEN {boost(w)} IS NOT NULL THEN (CASE WHEN _v < 0 THEN -{boost(w)} ELSE {boost(w)} END) + "
-                f"(CASE WHEN {upper} AND _cap THEN (CASE WHEN _v > 0 THEN 0.733D ELSE -0.733D END) ELSE 0.0D END) "
-                f"ELSE 0.0D END")
-
-    def step(df, *exprs):
-        return df.selectExpr(*carry, *exprs)
+        return SPECIAL.get(w)
 
-    me, p1, p2, p3, n1, n2 = "_tok.lw", "_tok.p1", "_tok.p2", "_tok.p3", "_tok.n1", "_tok.n2"
     # Only word-list tokens can carry valence; other tokens are dropped before the
     # neighbour rules, except each text's first token, which keeps every text present.
-    df = tokens.selectExpr(*carry, f"try_element_at({lex}, {me}) AS _lexv") \
+    df = tokens.selectExpr(*carry, f"{lex.get(me)} AS _lexv") \
         .where("_lexv IS NOT NULL OR coalesce(_i = 0, true)")
-    cand = f"_lexv IS NOT NULL AND {boost(me)} IS NULL AND NOT ({me} = 'kind' AND {n1} = 'of')"
+    seqs = [f"concat_ws(' ', {p1}, {me})", f"concat_ws(' ', {p2}, {p1}, {me})", f"concat_ws(' ', {p2}, {p1})",
+            f"concat_ws(' ', {p3}, {p2}, {p1})", f"concat_ws(' ', {p3}, {p2})"]
+    look = carry + ["_lexv", "_lx1", "_lx2", "_lx3", "_b1", "_b2", "_b3", "_neg1", "_neg2", "_neg3",
+                    "_sc", "_sc01", "_sc012", "_bg"]
+    df = df.selectExpr(
+        *carry, "_lexv",
+        f"{in_lex(p1)} AS _lx1", f"{in_lex(p2)} AS _lx2", f"{in_lex(p3)} AS _lx3",
+        f"{boost(p1)} AS _b1", f"{boost(p2)} AS _b2", f"{boost(p3)} AS _b3",
+        f"{negated(p1)} AS _neg1", f"{negated(p2)} AS _neg2", f"{negated(p3)} AS _neg3",
+        "coalesce(" + ", ".join(special(q) for q in seqs) + ") AS _sc",
+        f"{special(f'concat_ws(chr(32), {me}, {n1})')} AS _sc01",
+        f"{special(f'concat_ws(chr(32), {me}, {n1}, {n2})')} AS _sc012",
+        " + ".join(f"coalesce({boost(q)}, 0.0D)" for q in (seqs[3], seqs[4], seqs[2])) + " AS _bg",
+        f"_lexv IS NOT NULL AND {boost(me)} IS NULL AND NOT ({me} = 'kind' AND {n1} = 'of') AS _cand",
+        f"CASE WHEN {me} = 'no' AND _i != _n - 1 AND {in_lex(n1)} THEN 0.0D ELSE _lexv END AS _base",
+    )
+
+    def step(frame, *exprs):
+        return frame.selectExpr(*look, *exprs)
+
+    def scalar(b, upper):
+        return (f"CASE WHEN {b} IS NOT NULL THEN (CASE WHEN _v < 0 THEN -{b} ELSE {b} END) + "
+                f"(CASE WHEN {upper} AND _cap THEN (CASE WHEN _v > 0 THEN 0.733D ELSE -0.733D END) ELSE 0.0D END) "
+                f"ELSE 0.0D END")
+
     no_before = (f"(_i > 0 AND {p1} = 'no') OR (_i > 1 AND {p2} = 'no') OR "
                  f"(_i > 2 AND {p3} = 'no' AND {p1} IN ('or', 'nor'))")
-    base = f"CASE WHEN {me} = 'no' AND _i != _n - 1 AND {in_lex(n1)} THEN 0.0D ELSE _lexv END"
-    df = step(df, f"CASE WHEN {cand} THEN (CASE WHEN {no_before} THEN _lexv * {N_SCALAR}D ELSE {base} END) END AS _v")
+    df = df.selectExpr(*look, f"CASE WHEN _cand THEN (CASE WHEN {no_before} THEN _lexv * {N_SCALAR}D "
+                              f"ELSE _base END) END AS _v")
     # all-caps emphasis
     df = step(df, "CASE WHEN _v IS NOT NULL AND _tok.up AND _cap THEN "
                   "(CASE WHEN _v > 0 THEN _v + 0.733D ELSE _v - 0.733D END) ELSE _v END AS _v")
     # one preceding word: booster, then negation
-    df = step(df, "_v", f"_v + {scalar(p1, '_tok.u1')} AS _s")
-    df = step(df, f"CASE WHEN _v IS NOT NULL AND _i > 0 AND NOT {in_lex(p1)} THEN "
-                  f"(CASE WHEN {negated(p1)} THEN _s * {N_SCALAR}D ELSE _s END) ELSE _v END AS _v")
+    df = step(df, "_v", f"_v + {scalar('_b1', '_tok.u1')} AS _s")
+    df = step(df, f"CASE WHEN _v IS NOT NULL AND _i > 0 AND NOT _lx1 THEN "
+                  f"(CASE WHEN _neg1 THEN _s * {N_SCALAR}D ELSE _s END) ELSE _v END AS _v")
     # two words back
-    df = step(df, "_v", f"_v + ({scalar(p2, '_tok.u2')}) * 0.95D AS _s")
-    df = step(df, f"CASE WHEN _v IS NOT NULL AND _i > 1 AND NOT {in_lex(p2)} THEN (CASE "
+    df = step(df, "_v", f"_v + ({scalar('_b2', '_tok.u2')}) * 0.95D AS _s")
+    df = step(df, f"CASE WHEN _v IS NOT NULL AND _i > 1 AND NOT _lx2 THEN (CASE "
                   f"WHEN {p2} = 'never' AND {p1} IN ('so', 'this') THEN _s * 1.25D "
                   f"WHEN {p2} = 'without' AND {p1} = 'doubt' THEN _s "
-                  f"WHEN {negated(p2)} THEN _s * {N_SCALAR}D ELSE _s END) ELSE _v END AS _v")
+                  f"WHEN _neg2 THEN _s * {N_SCALAR}D ELSE _s END) ELSE _v END AS _v")
     # three words back, then multi-word idioms
-    df = step(df, "_v", f"_v + ({scalar(p3, '_tok.u3')}) * 0.9D AS _s")
-    df = step(df, "_v", f"CASE WHEN ({p3} = 'never' AND {p2} IN ('so', 'this')) OR {p1} IN ('so', 'this') THEN _s * 1.25D "
-                        f"WHEN {p3} = 'without' AND ({p2} = 'doubt' OR {p1} = 'doubt') THEN _s "
-                        f"WHEN {negated(p3)} THEN _s * {N_SCALAR}D ELSE _s END AS _s")
-    seqs = [f"concat_ws(' ', {p1}, {me})", f"concat_ws(' ', {p2}, {p1}, {me})", f"concat_ws(' ', {p2}, {p1})",
-            f"concat_ws(' ', {p3}, {p2}, {p1})", f"concat_ws(' ', {p3}, {p2})"]
-    df = step(df, "_v", "coalesce(" + ", ".join(special(q) for q in seqs) + ", _s) AS _s")
-    zeroone = special(f"concat_ws(' ', {me}, {n1})")
-    zeroonetwo = special(f"concat_ws(' ', {me}, {n1}, {n2})")
-    df = step(df, "_v", f"CASE WHEN _n - 1 > _i AND {zeroone} IS NOT NULL THEN {zeroone} ELSE _s END AS _s")
-    df = step(df, "_v", f"CASE WHEN _n - 1 > _i + 1 AND {zeroonetwo} IS NOT NULL THEN {zeroonetwo} ELSE _s END AS _s")
-    grams = " + ".join(f"coalesce({boost(q)}, 0.0D)" for q in (seqs[3], seqs[4], seqs[2]))
-    df = step(df, f"CASE WHEN _v IS NOT NULL AND _i > 2 AND NOT {in_lex(p3)} THEN _s + {grams} ELSE _v END AS _v")
+    df = step(df, "_v", f"_v + ({scalar('_b3', '_tok.u3')}) * 0.9D AS _s")
+    df = step(df, "_v", f"CASE WHEN ({p3} = 'never' AND {p2} IN ('so', 'this')) OR {p1} IN ('so', 'this') "
+                        f"THEN _s * 1.25D WHEN {p3} = 'without' AND ({p2} = 'doubt' OR {p1} = 'doubt') THEN _s "
+                        f"WHEN _neg3 THEN _s * {N_SCALAR}D ELSE _s END AS _s")
+    df = step(df, "_v", "coalesce(_sc, _s) AS _s")
+    df = step(df, "_v", "CASE WHEN _n - 1 > _i AND _sc01 IS NOT NULL THEN _sc01 ELSE _s END AS _s")
+    df = step(df, "_v", "CASE WHEN _n - 1 > _i + 1 AND _sc012 IS NOT NULL THEN _sc012 ELSE _s END AS _s")
+    df = step(df, "CASE WHEN _v IS NOT NULL AND _i > 2 AND NOT _lx3 THEN _s + _bg ELSE _v END AS _v")
     # "least" before the word
-    prev_least = f"NOT {in_lex(p1)} AND {p1} = 'least'"
-    df = step(df, f"CASE WHEN _i > 1 AND {prev_least} THEN "
-                  f"(CASE WHEN {p2} != 'at' AND {p2} != 'very' THEN _v * {N_SCALAR}D ELSE _v END) "
-                  f"WHEN _i > 0 AND {prev_least} THEN _v * {N_SCALAR}D ELSE _v END AS _v")
-    return df
+    prev_least = f"NOT _lx1 AND {p1} = 'least'"
+    return df.selectExpr(*carry, f"CASE WHEN _i > 1 AND {prev_least} THEN "
+                                 f"(CASE WHEN {p2} != 'at' AND {p2} != 'very' THEN _v * {N_SCALAR}D ELSE _v END) "
+                                 f"WHEN _i > 0 AND {prev_least} THEN _v * {N_SCALAR}D ELSE _v END AS _v")
 
 
 def _combine(gathered: DataFrame, keys: list[str]) -> DataFrame:
@@ -256,16 +292,22 @@ def _combine(gathered: DataFrame, keys: list[str]) -> DataFrame:
     one, so that case is replayed over the (usually empty) set of such values.
     """
     ks = [f"`{k}`" for k in keys]
-    parts = gathered.selectExpr(
+    parts = gathered.selectExpr(*ks, "_amp", "_n", "_bi", "array_sort(_hits) AS _hs").selectExpr(
         *ks, "_amp", "_n", "_bi",
-        "aggregate(_hits, 0.0D, (a, x) -> a + x.v) AS _plain",
-        "transform(filter(array_sort(_hits), x -> x.i < _bi AND x.v != 0), x -> x.v * 0.5D) AS _before",
-        "transform(filter(array_sort(_hits), x -> x.i >= _bi AND x.v != 0), x -> x.v) AS _after",
-        "aggregate(filter(_hits, x -> x.i = _bi), 0.0D, (a, x) -> x.v) AS _vbut",
+        "aggregate(_hs, 0.0D, (a, x) -> a + x.v) AS _plain",
+        "transform(filter(_hs, x -> x.i < _bi AND x.v != 0), x -> x.v * 0.5D) AS _before",
+        "transform(filter(_hs, x -> x.i >= _bi AND x.v != 0), x -> x.v) AS _after",
+        "aggregate(filter(_hs, x -> x.i = _bi), 0.0D, (a, x) -> x.v) AS _vbut",
     ).selectExpr(*ks, "_amp", "_n", "_bi", "_plain", "_before", "_after", "_vbut",
                  "array_distinct(_after) AS _aset")
+    # Halved earlier values that recur later; found with hash-based set operations,
+    # so the usual case (no such value) costs one pass over each side.
+    parts = parts.selectExpr(*ks, "_amp", "_n", "_bi", "_plain", "_before", "_after", "_vbut", "_aset",
+                             "CASE WHEN _bi >= 0 AND arrays_overlap(_before, _aset) "
+                             "THEN array_intersect(_before, _aset) ELSE array() END AS _common")
     parts = parts.selectExpr(*ks, "_amp", "_n", "_bi", "_plain", "_before", "_after", "_vbut", "_aset",
-                             "filter(_before, x -> array_contains(_aset, x)) AS _h0")
+                             "CASE WHEN size(_common) > 0 THEN filter(_before, x -> array_contains(_common, x)) "
+                             "ELSE array() END AS _h0")
     delta = "CASE WHEN s = _vbut THEN 0.0D ELSE s * 0.5D END"
     replay = (
         "aggregate(_after, named_struct('h', _h0, 'd', 0.0D), (acc, s) -> CASE WHEN array_position(acc.h, s) > 0 "

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import format_two_decimals, normalize_title
+from marketlens.functions.sentiment import WordMap
 from marketlens.functions.sentiment import score_texts as _score_texts
 
 
@@ -17,11 +18,9 @@ def distinct_headlines(news: DataFrame) -> DataFrame:
 HEADLINE_KEY = ["ticker", "news_time", "title"]
 
 
-def score_headlines(headlines: DataFrame, lexicon: Column) -> DataFrame:
+def score_headlines(headlines: DataFrame, lexicon: WordMap) -> DataFrame:
     """Compound score of each distinct headline's title as written.
 
-    Headlines come from a distinct on their key, so scoring reuses that
-    partitioning and adds no shuffle.
     """
     return _score_texts(headlines, HEADLINE_KEY, "title", lexicon)
 
@@ -32,7 +31,7 @@ def label_from_score(score: str | Column) -> Column:
     return F.when(s > 0.05, "Positive").when(s < -0.05, "Negative").otherwise("Neutral")
 
 
-def label_headlines(headlines: DataFrame, lexicon: Column) -> DataFrame:
+def label_headlines(headlines: DataFrame, lexicon: WordMap) -> DataFrame:
     """Score the lower-cased title (null as '') and label it; all-caps emphasis never applies."""
     scored = _score_texts(headlines, HEADLINE_KEY, normalize_title("title"), lexicon)
     return scored.withColumn("label", label_from_score("score"))
@@ -106,7 +105,7 @@ def impact_report(impact: DataFrame) -> DataFrame:
     )
 
 
-def score_texts(texts: DataFrame, keys: list[str], text_col: str, lexicon: Column, out: str = "score") -> DataFrame:
+def score_texts(texts: DataFrame, keys: list[str], text_col: str, lexicon: WordMap, out: str = "score") -> DataFrame:
     """Compound score of a text column, one row per key."""
     return _score_texts(texts, keys, text_col, lexicon, out)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from marketlens.functions.sentiment import lexicon_map
+from marketlens.functions.sentiment import WordMap, lexicon_map
 from marketlens.operators import prices as P
 from marketlens.operators import sentiment as S
 from marketlens.sources.ingest import ingest_filings, ingest_news, ingest_prices
@@ -33,7 +33,7 @@ def headlines(spark: SparkSession, root: str) -> DataFrame:
     return S.distinct_headlines(staged_news(spark, root))
 
 
-def lexicon(spark: SparkSession, root: str) -> Column:
+def lexicon(spark: SparkSession, root: str) -> WordMap:
     return lexicon_map(read_landed(spark, root, "sentiment_lexicon"))
 
 

@@ -14,6 +14,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Keep small shuffles spread out: rows that are few in bytes (headlines,
+    # per-symbol series) can still be expensive to process.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -66,3 +69,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def task_spread(spark: SparkSession) -> int:
+    """Partition count for CPU-heavy per-row work (text rules, chunking, model fits).
+
+    Such work is repartitioned by its key to this many partitions explicitly:
+    adaptive execution sizes partitions by bytes, and would otherwise merge rows
+    that are small but expensive to process into very few tasks.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
