@@ -96,3 +96,9 @@ def format_two_decimals(value: str | Column) -> Column:
     """A number printed with exactly two decimals, half-up, no grouping separators."""
     rounded = F.round(col_of(value).cast("decimal(38,10)"), 2).cast("decimal(38,2)")
     return rounded.cast("string")
+
+
+def utc_midnight(day: str) -> Column:
+    """Midnight UTC of an ISO date as an instant (TIMESTAMP), whatever the session zone."""
+    return F.lit(f"{day}T00:00:00Z").cast("timestamp")
+

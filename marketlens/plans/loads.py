@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import utc_midnight
 from marketlens.operators import prices as P
 from marketlens.operators.prices import keep_first
 from marketlens.plans.common import staged_news, staged_prices
@@ -69,7 +70,7 @@ def append_new_prices(spark: SparkSession, root: str, cutoff: str = "2024-12-01"
     wh = warehouse or T.fresh_warehouse(spark, "append-prices")
     path = T.ensure_tables(spark, wh, ["raw_prices"])["raw_prices"]
     staged = staged_prices(spark, root, keep_landed_at=True)
-    before = F.col("landed_at") < F.lit(cutoff).cast("timestamp")
+    before = F.col("landed_at") < utc_midnight(cutoff)
     T.append_new(spark, P.raw_prices(staged.where(before)), path, PRICE_KEY)
     T.append_new(spark, P.raw_prices(staged.where(~before)), path, PRICE_KEY)
     return T.read_table(spark, path, T.TARGET_SCHEMAS["raw_prices"])
@@ -81,7 +82,7 @@ def append_new_news(spark: SparkSession, root: str, cutoff: str = "2024-07-01",
     wh = warehouse or T.fresh_warehouse(spark, "append-news")
     path = T.ensure_tables(spark, wh, ["raw_news"])["raw_news"]
     news = staged_news(spark, root, keep_polled_at=True)
-    before = F.col("polled_at") < F.lit(cutoff).cast("timestamp")
+    before = F.col("polled_at") < utc_midnight(cutoff)
     T.append_new(spark, _news_first(news.where(before)), path, NEWS_KEY)
     T.append_new(spark, _news_first(news.where(~before)), path, NEWS_KEY)
     return T.read_table(spark, path, T.TARGET_SCHEMAS["raw_news"])
@@ -92,7 +93,7 @@ def append_new_filings(spark: SparkSession, root: str, warehouse: str | None = N
     wh = warehouse or T.fresh_warehouse(spark, "append-filings")
     path = T.ensure_tables(spark, wh, ["raw_filings"])["raw_filings"]
     sections = read_landed(spark, root, "filing_sections")
-    early = sections.where(F.col("filed_at") < F.lit("2021-06-01").cast("timestamp"))
+    early = sections.where(F.col("filed_at") < utc_midnight("2021-06-01"))
     T.append_new(spark, ingest_filings(early, "2022-01-01"), path, FILING_KEY)
     T.append_new(spark, ingest_filings(sections, "2025-01-01"), path, FILING_KEY)
     return T.read_table(spark, path, T.TARGET_SCHEMAS["raw_filings"])

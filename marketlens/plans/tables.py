@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import utc_midnight
 from marketlens.operators import filings as FL
 from marketlens.operators import prices as P
 from marketlens.operators.sentiment import distinct_headlines
@@ -56,7 +57,7 @@ def trailing_window(spark: SparkSession, root: str, as_of: str = "2025-01-01", d
 def new_rows(spark: SparkSession, root: str, cutoff: str = "2024-12-01") -> DataFrame:
     """Daily rows of all landings whose key is absent from the daily rows of landings before ``cutoff``."""
     staged = staged_prices(spark, root, keep_landed_at=True)
-    existing = P.daily_prices(staged.where(F.col("landed_at") < F.lit(cutoff).cast("timestamp")))
+    existing = P.daily_prices(staged.where(F.col("landed_at") < utc_midnight(cutoff)))
     batch = P.daily_prices(staged)
     return P.new_rows(batch, existing, ["ticker", "date"])
 

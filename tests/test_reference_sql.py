@@ -37,3 +37,14 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     got = JOBS[name](spark, root).collect()
     expected = connect(root).execute(reference_sql(name)).fetchall()
     assert same_rows(got, expected), name
+
+
+@pytest.mark.parametrize("name", ["new_rows", "append_new_prices", "append_new_news", "latest_filing", "ingest_news"])
+def test_results_do_not_depend_on_session_zone(spark, small, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = JOBS[name](spark, small).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert same_rows(got, connect(small).execute(reference_sql(name)).fetchall())
