@@ -178,3 +178,30 @@ def finite_forecasts(df: DataFrame) -> DataFrame:
     def ok(c):
         return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
     return df.where(ok("arima_forecast") & ok("sarima_forecast"))
+
+
+def forecast_accuracy(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per ticker: stored forecasts scored against the realised first close of their date.
+
+    Each (ticker, date) is scored once, with its newest forecast (as served by
+    ``latest_forecast``'s order); dates without a daily close are left out.
+    Returns n_scored and, for both models, the mean absolute error and the mean
+    absolute percentage error (percent).
+    """
+    from marketlens.operators.prices import keep_first
+    order = [F.col("created_at").desc_nulls_last(), F.col("arima_forecast").desc_nulls_last(),
+             F.col("sarima_forecast").desc_nulls_last()]
+    newest = keep_first(forecasts, ["ticker", "date"], order)
+    realised = daily.where(F.col("close").isNotNull()).select("ticker", "date", F.col("close").alias("actual"))
+    scored = newest.join(realised, ["ticker", "date"])
+
+    def mae(c):
+        return F.avg(F.abs(F.col(c) - F.col("actual")))
+
+    def mape(c):
+        return F.avg(F.when(F.col("actual") != 0, F.abs(F.col(c) - F.col("actual")) / F.abs("actual") * 100.0))
+
+    return scored.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        mae("arima_forecast").alias("arima_mae"), mae("sarima_forecast").alias("sarima_mae"),
+        mape("arima_forecast").alias("arima_mape"), mape("sarima_forecast").alias("sarima_mape"))

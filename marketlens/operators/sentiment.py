@@ -110,6 +110,16 @@ def score_texts(texts: DataFrame, keys: list[str], text_col: str, lexicon: WordM
     return _score_texts(texts, keys, text_col, lexicon, out)
 
 
+def join_yearly_sentiment(sentiment: DataFrame, stats: DataFrame) -> DataFrame:
+    """Yearly filing sentiment next to yearly price stats where business = ticker and the years match.
+
+    Both sides are already one row per (symbol, year), so the join moves only
+    aggregated rows.
+    """
+    left = sentiment.select(F.col("business").alias("ticker"), "year", "sentiment")
+    return left.join(stats.select("ticker", "year", "avg_price", "total_volume"), ["ticker", "year"], "inner")
+
+
 def yearly_sentiment(scored_filings: DataFrame) -> DataFrame:
     """Mean filing score and count per (business, integer year)."""
     return scored_filings.groupBy("business", F.col("date").cast("int").alias("year")).agg(

@@ -78,8 +78,6 @@ def filing_trends(spark: SparkSession, root: str) -> DataFrame:
 
     Both sides are reduced to (symbol, year) before the join.
     """
-    sent = S.yearly_sentiment(score_filings(spark, root)).select(
-        F.col("business").alias("ticker"), "year", "sentiment")
-    stats = P.yearly_price_stats(daily_from_landed(spark, root)).select("ticker", "year", "avg_price", "total_volume")
-    return sent.join(stats, ["ticker", "year"], "inner").select("ticker", "year", "sentiment", "avg_price",
-                                                                "total_volume")
+    sent = S.yearly_sentiment(score_filings(spark, root))
+    stats = P.yearly_price_stats(daily_from_landed(spark, root))
+    return S.join_yearly_sentiment(sent, stats).select("ticker", "year", "sentiment", "avg_price", "total_volume")

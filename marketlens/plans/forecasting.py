@@ -93,3 +93,8 @@ def retrain_forecasts(spark: SparkSession, root: str, years: int = 2, warehouse:
 def latest_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Newest stored forecast per symbol, with its date as text."""
     return FC.latest_forecast(read_landed(spark, root, "forecast_log"))
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How close stored forecasts came to the realised close, per symbol and model."""
+    return FC.forecast_accuracy(read_landed(spark, root, "forecast_log"), daily_from_landed(spark, root))

@@ -32,18 +32,20 @@ def ingest_news(feed: DataFrame, keep_polled_at: bool = False) -> DataFrame:
     or empty lists give no rows. Text is kept exactly as landed.
     """
     exploded = feed.select("ticker", "polled_at", F.explode("news").alias("a"))
-    cols = [
-        F.col("ticker"),
-        from_epoch_seconds(F.col("a.provider_publish_time")).alias("news_time"),
-        F.coalesce(F.col("a.title"), F.lit("")).alias("title"),
-        F.coalesce(F.col("a.link"), F.lit("")).alias("url"),
-        F.coalesce(F.col("a.publisher"), F.lit("")).alias("source"),
-    ]
+    cols = [F.col("ticker"), from_epoch_seconds(F.col("a.provider_publish_time")).alias("news_time"),
+            *article_fields(F.col("a"))]
     if keep_polled_at:
         cols.append(F.col("polled_at"))
     return exploded.where(F.col("a.provider_publish_time").isNotNull()).select(*cols)
 
 
+def article_fields(article):
+    """title, url and source of an article struct, a missing field becoming ''."""
+    return [F.coalesce(article["title"], F.lit("")).alias("title"),
+            F.coalesce(article["link"], F.lit("")).alias("url"),
+            F.coalesce(article["publisher"], F.lit("")).alias("source")]
+
+
 def filing_year(filed_at: str = "filed_at"):
     """UTC calendar year of a filing instant."""
     return F.year(utc_wall(filed_at))

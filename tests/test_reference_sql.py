@@ -22,7 +22,7 @@ JOBS = {
     "chunks_per_filing": tables.chunks_per_filing, "unledgered_chunks": tables.unledgered_chunks,
     "append_new_prices": loads.append_new_prices, "append_new_news": loads.append_new_news,
     "backfill_prices": loads.backfill_prices, "latest_forecast": forecasting.latest_forecast,
-    "replace_forecasts": forecasting.replace_forecasts,
+    "replace_forecasts": forecasting.replace_forecasts, "forecast_accuracy": forecasting.forecast_accuracy,
 }
 
 
