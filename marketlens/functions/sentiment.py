@@ -251,30 +251,28 @@ def _with_valence(tokens: DataFrame, keys: list[str], lex: WordMap) -> DataFrame
 
     no_before = (f"(_i > 0 AND {p1} = 'no') OR (_i > 1 AND {p2} = 'no') OR "
                  f"(_i > 2 AND {p3} = 'no' AND {p1} IN ('or', 'nor'))")
-    df = df.selectExpr(*look, f"CASE WHEN _cand THEN (CASE WHEN {no_before} THEN _lexv * {N_SCALAR}D "
-                              f"ELSE _base END) END AS _v")
-    # all-caps emphasis
-    df = step(df, "CASE WHEN _v IS NOT NULL AND _tok.up AND _cap THEN "
-                  "(CASE WHEN _v > 0 THEN _v + 0.733D ELSE _v - 0.733D END) ELSE _v END AS _v")
+    first = f"(CASE WHEN _cand THEN (CASE WHEN {no_before} THEN _lexv * {N_SCALAR}D ELSE _base END) END)"
+    # base valence with all-caps emphasis
+    df = df.selectExpr(*look, f"CASE WHEN {first} IS NOT NULL AND _tok.up AND _cap THEN (CASE WHEN {first} > 0 "
+                              f"THEN {first} + 0.733D ELSE {first} - 0.733D END) ELSE {first} END AS _v")
     # one preceding word: booster, then negation
-    df = step(df, "_v", f"_v + {scalar('_b1', '_tok.u1')} AS _s")
+    s1 = f"(_v + {scalar('_b1', '_tok.u1')})"
     df = step(df, f"CASE WHEN _v IS NOT NULL AND _i > 0 AND NOT _lx1 THEN "
-                  f"(CASE WHEN _neg1 THEN _s * {N_SCALAR}D ELSE _s END) ELSE _v END AS _v")
+                  f"(CASE WHEN _neg1 THEN {s1} * {N_SCALAR}D ELSE {s1} END) ELSE _v END AS _v")
     # two words back
-    df = step(df, "_v", f"_v + ({scalar('_b2', '_tok.u2')}) * 0.95D AS _s")
+    s2 = f"(_v + ({scalar('_b2', '_tok.u2')}) * 0.95D)"
     df = step(df, f"CASE WHEN _v IS NOT NULL AND _i > 1 AND NOT _lx2 THEN (CASE "
-                  f"WHEN {p2} = 'never' AND {p1} IN ('so', 'this') THEN _s * 1.25D "
-                  f"WHEN {p2} = 'without' AND {p1} = 'doubt' THEN _s "
-                  f"WHEN _neg2 THEN _s * {N_SCALAR}D ELSE _s END) ELSE _v END AS _v")
+                  f"WHEN {p2} = 'never' AND {p1} IN ('so', 'this') THEN {s2} * 1.25D "
+                  f"WHEN {p2} = 'without' AND {p1} = 'doubt' THEN {s2} "
+                  f"WHEN _neg2 THEN {s2} * {N_SCALAR}D ELSE {s2} END) ELSE _v END AS _v")
     # three words back, then multi-word idioms
     df = step(df, "_v", f"_v + ({scalar('_b3', '_tok.u3')}) * 0.9D AS _s")
-    df = step(df, "_v", f"CASE WHEN ({p3} = 'never' AND {p2} IN ('so', 'this')) OR {p1} IN ('so', 'this') "
-                        f"THEN _s * 1.25D WHEN {p3} = 'without' AND ({p2} = 'doubt' OR {p1} = 'doubt') THEN _s "
-                        f"WHEN _neg3 THEN _s * {N_SCALAR}D ELSE _s END AS _s")
-    df = step(df, "_v", "coalesce(_sc, _s) AS _s")
-    df = step(df, "_v", "CASE WHEN _n - 1 > _i AND _sc01 IS NOT NULL THEN _sc01 ELSE _s END AS _s")
-    df = step(df, "_v", "CASE WHEN _n - 1 > _i + 1 AND _sc012 IS NOT NULL THEN _sc012 ELSE _s END AS _s")
-    df = step(df, "CASE WHEN _v IS NOT NULL AND _i > 2 AND NOT _lx3 THEN _s + _bg ELSE _v END AS _v")
+    negated3 = (f"(CASE WHEN ({p3} = 'never' AND {p2} IN ('so', 'this')) OR {p1} IN ('so', 'this') "
+                f"THEN _s * 1.25D WHEN {p3} = 'without' AND ({p2} = 'doubt' OR {p1} = 'doubt') THEN _s "
+                f"WHEN _neg3 THEN _s * {N_SCALAR}D ELSE _s END)")
+    idioms = (f"(CASE WHEN _n - 1 > _i + 1 AND _sc012 IS NOT NULL THEN _sc012 "
+              f"WHEN _n - 1 > _i AND _sc01 IS NOT NULL THEN _sc01 ELSE coalesce(_sc, {negated3}) END)")
+    df = step(df, f"CASE WHEN _v IS NOT NULL AND _i > 2 AND NOT _lx3 THEN {idioms} + _bg ELSE _v END AS _v")
     # "least" before the word
     prev_least = f"NOT _lx1 AND {p1} = 'least'"
     return df.selectExpr(*carry, f"CASE WHEN _i > 1 AND {prev_least} THEN "
