@@ -8,7 +8,7 @@ from marketlens.functions.sentiment import WordMap, lexicon_map
 from marketlens.operators import prices as P
 from marketlens.operators import sentiment as S
 from marketlens.sources.ingest import ingest_filings, ingest_news, ingest_prices
-from marketlens.sources.landed import read_landed
+from marketlens.sources.landed import read_landed, table_path
 
 
 def staged_prices(spark: SparkSession, root: str, keep_landed_at: bool = False) -> DataFrame:
@@ -33,8 +33,25 @@ def headlines(spark: SparkSession, root: str) -> DataFrame:
     return S.distinct_headlines(staged_news(spark, root))
 
 
+_LEXICONS: dict = {}
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple:
+    """(length, modification time) of a file or folder, to notice a changed table."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
+
+
 def lexicon(spark: SparkSession, root: str) -> WordMap:
-    return lexicon_map(read_landed(spark, root, "sentiment_lexicon"))
+    """The sentiment word list of ``root``; read once per version of its files."""
+    path = table_path(root, "sentiment_lexicon")
+    key = (path, _file_version(spark, path))
+    if key not in _LEXICONS:
+        _LEXICONS[key] = lexicon_map(read_landed(spark, root, "sentiment_lexicon"))
+    return _LEXICONS[key]
 
 
 def staged_filings(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:

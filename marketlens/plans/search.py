@@ -117,13 +117,15 @@ def index_filings(spark: SparkSession, root: str, warehouse: str | None = None)
 def index_pending(spark: SparkSession, root: str, store: str, ledger_path: str, work: str,
                   staged: DataFrame | None = None) -> DataFrame:
     """Chunk and embed staged filings missing from the ledger, upsert them, then append their keys."""
-    staged = staged if staged is not None else staged_filings(spark, root)
+    from pyspark import StorageLevel
+    staged = (staged if staged is not None else staged_filings(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     ledger = spark.read.parquet(ledger_path)
     pending = FL.pending_filings(staged, ledger)
     chunks = filing_chunks(staged.join(pending, FILING_KEY, "left_semi"))
     batch_path = f"{work.rstrip('/')}/batch-{SN.new_version_name()}"
     n = T.write_counted(chunk_records(chunks), batch_path, "overwrite")
     records = spark.read.parquet(batch_path)
+    staged.unpersist()
     if n > 0:
         SN.upsert(spark, store, records, "id")
         T.append_new(spark, records.select(*FILING_KEY).distinct(), ledger_path, FILING_KEY)
