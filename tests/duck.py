@@ -1,5 +1,6 @@
 """DuckDB over the landed tables, for comparing jobs with their reference SQL."""
 
+import datetime
 import math
 import os
 
@@ -21,7 +22,7 @@ def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if getattr(v, "tzinfo", None) is not None:
-        return v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
