@@ -48,15 +48,15 @@ def daily_load(spark: SparkSession, root: str, as_of: str = "2025-01-01", wareho
     paths = T.ensure_tables(spark, wh, ["raw_prices", "raw_news", "daily_prices", "raw_filings"])
     added = {}
     raw = P.raw_prices(staged_prices(spark, root, keep_landed_at=True))
-    added["raw_prices"] = T.append_new(spark, raw, paths["raw_prices"], PRICE_KEY)
+    added["raw_prices"] = T.append_new(spark, raw, paths["raw_prices"], PRICE_KEY, "raw_prices")
 
     news = staged_news(spark, root, keep_polled_at=True)
     recent_news = news.where(F.col("news_time") >= _midnight(as_of, 2555))
     added["raw_news"] = T.append_new(spark, _news_first(recent_news), paths["raw_news"], NEWS_KEY)
 
-    stored_raw = T.read_table(spark, paths["raw_prices"], T.TARGET_SCHEMAS["raw_prices"])
+    stored_raw = T.read_target(spark, paths["raw_prices"], "raw_prices")
     promoted = P.daily_prices(stored_raw.where(F.col("time") >= _midnight(as_of, 7)))
-    added["daily_prices"] = T.append_new(spark, promoted, paths["daily_prices"], DAILY_KEY)
+    added["daily_prices"] = T.append_new(spark, promoted, paths["daily_prices"], DAILY_KEY, "daily_prices")
 
     filings = ingest_filings(read_landed(spark, root, "filing_sections"), as_of)
     added["raw_filings"] = T.append_new(spark, filings, paths["raw_filings"], FILING_KEY)
@@ -71,9 +71,9 @@ def append_new_prices(spark: SparkSession, root: str, cutoff: str = "2024-12-01"
     path = T.ensure_tables(spark, wh, ["raw_prices"])["raw_prices"]
     staged = staged_prices(spark, root, keep_landed_at=True)
     before = F.col("landed_at") < utc_midnight(cutoff)
-    T.append_new(spark, P.raw_prices(staged.where(before)), path, PRICE_KEY)
-    T.append_new(spark, P.raw_prices(staged.where(~before)), path, PRICE_KEY)
-    return T.read_table(spark, path, T.TARGET_SCHEMAS["raw_prices"])
+    T.append_new(spark, P.raw_prices(staged.where(before)), path, PRICE_KEY, "raw_prices")
+    T.append_new(spark, P.raw_prices(staged.where(~before)), path, PRICE_KEY, "raw_prices")
+    return T.read_target(spark, path, "raw_prices")
 
 
 def append_new_news(spark: SparkSession, root: str, cutoff: str = "2024-07-01",
@@ -110,10 +110,10 @@ def backfill_prices(spark: SparkSession, root: str, as_of: str = "2025-01-01", f
     paths = T.ensure_tables(spark, wh, ["raw_prices", "daily_prices"])
     staged = staged_prices(spark, root, keep_landed_at=True)
     window = P.backfill_window(staged, as_of, from_days, to_days)
-    T.append_new(spark, P.raw_prices(window), paths["raw_prices"], PRICE_KEY)
-    stored_raw = T.read_table(spark, paths["raw_prices"], T.TARGET_SCHEMAS["raw_prices"])
-    P.daily_prices(stored_raw).write.mode("overwrite").parquet(paths["daily_prices"])
-    return T.read_table(spark, paths["daily_prices"], T.TARGET_SCHEMAS["daily_prices"])
+    T.append_new(spark, P.raw_prices(window), paths["raw_prices"], PRICE_KEY, "raw_prices")
+    stored_raw = T.read_target(spark, paths["raw_prices"], "raw_prices")
+    T.write_target(P.daily_prices(stored_raw), paths["daily_prices"], "daily_prices", "overwrite")
+    return T.read_target(spark, paths["daily_prices"], "daily_prices")
 
 
 def export_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -28,6 +28,12 @@ TARGET_SCHEMAS = {
 }
 
 
+# Tables partitioned by calendar year, and the column whose year is used. Appends
+# to them read only the stored partitions of the batch's years.
+YEAR_PARTITIONED = {"raw_prices": "time", "daily_prices": "date"}
+PARTITION_COLUMN = "year"
+
+
 def table_dir(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
@@ -52,10 +58,47 @@ def ensure_tables(spark: SparkSession, warehouse: str, names: list[str] | None =
     paths = {}
     for name in names or list(TARGET_SCHEMAS):
         paths[name] = table_dir(warehouse, name)
-        ensure_table(spark, paths[name], TARGET_SCHEMAS[name])
+        if name in YEAR_PARTITIONED:
+            if not _exists(spark, paths[name]):
+                spark.createDataFrame([], _stored_schema(name)).write.mode("ignore") \
+                    .partitionBy(PARTITION_COLUMN).parquet(paths[name])
+        else:
+            ensure_table(spark, paths[name], TARGET_SCHEMAS[name])
     return paths
 
 
+def _stored_schema(name: str) -> str:
+    schema = TARGET_SCHEMAS[name]
+    return f"{schema}, {PARTITION_COLUMN} INT" if name in YEAR_PARTITIONED else schema
+
+
+def with_partition(df: DataFrame, name: str) -> DataFrame:
+    """Add the stored partition column of table ``name`` (if it has one)."""
+    if name not in YEAR_PARTITIONED:
+        return df
+    return df.withColumn(PARTITION_COLUMN, F.year(YEAR_PARTITIONED[name]))
+
+
+def read_target(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A target table's logical columns (its partition column is dropped)."""
+    df = spark.read.schema(_stored_schema(name)).parquet(path)
+    return df.drop(PARTITION_COLUMN) if name in YEAR_PARTITIONED else df
+
+
+def stored_keys(spark: SparkSession, path: str, name: str, keys: list[str], years: list[int]) -> DataFrame:
+    """Keys (and year) stored in the given years' partitions only."""
+    stored = spark.read.schema(_stored_schema(name)).parquet(path)
+    return stored.where(F.col(PARTITION_COLUMN).isin(years)).select(*keys, PARTITION_COLUMN)
+
+
+def write_target(df: DataFrame, path: str, name: str, mode: str = "append") -> None:
+    stored = with_partition(df, name)
+    writer = stored.write.mode(mode)
+    if name in YEAR_PARTITIONED:
+        writer = writer.partitionBy(PARTITION_COLUMN)
+    writer.parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: str | None = None, columns: list[str] | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema else spark.read
     df = reader.parquet(path)
@@ -69,15 +112,27 @@ def write_counted(df: DataFrame, path: str, mode: str = "append") -> int:
     return int(obs.get["n"])
 
 
-def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]) -> int:
+def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], name: str | None = None) -> int:
     """Append batch rows whose key is not yet stored at ``path``; never updates. Returns rows added.
 
     The batch must already hold one row per key. Null key parts never match, as in
-    SQL equality.
+    SQL equality. For a year-partitioned target (``name`` in ``YEAR_PARTITIONED``)
+    the batch is materialised once, its years are read (a handful of values), and
+    only the stored partitions of those years are scanned for existing keys.
     """
-    existing = spark.read.parquet(path).select(*keys)
-    fresh = batch.join(existing, keys, "left_anti")
-    return write_counted(fresh, path, "append")
+    if name not in YEAR_PARTITIONED:
+        existing = spark.read.parquet(path).select(*keys)
+        fresh = batch.join(existing, keys, "left_anti")
+        return write_counted(fresh, path, "append")
+    from pyspark import StorageLevel
+    staged = with_partition(batch, name).persist(StorageLevel.MEMORY_AND_DISK)
+    years = [r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None]
+    existing = stored_keys(spark, path, name, keys, years)
+    fresh = staged.join(existing, [*keys, PARTITION_COLUMN], "left_anti")
+    obs = Observation("rows_written")
+    fresh.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    staged.unpersist()
+    return int(obs.get["n"])
 
 
 def replace_unless_empty(spark: SparkSession, new_rows: DataFrame, path: str, staging_root: str) -> int:

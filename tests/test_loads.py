@@ -1,5 +1,7 @@
 """Loads add only unseen keys, reruns add nothing, and exports read back unchanged."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,18 +26,17 @@ def test_daily_load_twice_adds_nothing(spark, small):
 def test_append_new_keeps_stored_values(spark):
     wh = new_work_dir(spark, "test-append")
     path = T.ensure_tables(spark, wh, ["raw_prices"])["raw_prices"]
-    schema = T.TARGET_SCHEMAS["raw_prices"]
     stored = spark.createDataFrame([("K", "2024-01-02 00:00:00", 10.0, 1)], "ticker string, time string, close double, volume bigint") \
         .withColumn("time", F.col("time").cast("timestamp_ntz"))
-    T.append_new(spark, stored, path, ["ticker", "time"])
+    T.append_new(spark, stored, path, ["ticker", "time"], "raw_prices")
     batch = spark.createDataFrame(
         [("K", "2024-01-02 00:00:00", 99.0, 1, "2024-01-03 00:00:00"), ("N", "2024-01-02 00:00:00", 5.0, 1, "2024-01-03 00:00:00"),
          ("N", "2024-01-02 00:00:00", 6.0, 1, "2024-01-04 00:00:00")],
         "ticker string, time string, close double, volume bigint, landed_at string") \
         .withColumn("time", F.col("time").cast("timestamp_ntz")).withColumn("landed_at", F.col("landed_at").cast("timestamp"))
-    assert T.append_new(spark, P.raw_prices(batch), path, ["ticker", "time"]) == 1
-    assert T.append_new(spark, P.raw_prices(batch), path, ["ticker", "time"]) == 0
-    rows = {r.ticker: r.close for r in spark.read.schema(schema).parquet(path).collect()}
+    assert T.append_new(spark, P.raw_prices(batch), path, ["ticker", "time"], "raw_prices") == 1
+    assert T.append_new(spark, P.raw_prices(batch), path, ["ticker", "time"], "raw_prices") == 0
+    rows = {r.ticker: r.close for r in T.read_target(spark, path, "raw_prices").collect()}
     assert rows == {"K": 10.0, "N": 5.0}
 
 
@@ -76,3 +77,14 @@ def test_backfill_window_bounds_inclusive(spark, bounds):
                                 "ticker string, time string").withColumn("time", F.col("time").cast("timestamp_ntz"))
     got = P.backfill_window(raw, "2025-01-01", bounds[0], bounds[1]).count()
     assert got == (1 if bounds == (0, 7) else 2)
+
+
+def test_appends_read_only_the_batch_years(spark, small):
+    wh = new_work_dir(spark, "test-pruned")
+    loads.daily_load(spark, small, warehouse=wh)
+    path = f"{wh}/raw_prices"
+    assert any(name.startswith("year=") for name in os.listdir(path))
+    keys = T.stored_keys(spark, path, "raw_prices", ["ticker", "time"], [2024])
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    partition_filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert partition_filters and "2024" in partition_filters[0].split("PartitionFilters")[1]
