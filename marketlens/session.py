@@ -79,4 +79,6 @@ def task_spread(spark: SparkSession) -> int:
     that are small but expensive to process into very few tasks.
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism, shuffle)
+    cores = spark.sparkContext.defaultParallelism
+    # Two to four tasks per core balance uneven rows; never more than the shuffle width.
+    return max(2 * cores, min(shuffle, 4 * cores))

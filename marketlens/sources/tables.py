@@ -125,7 +125,11 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]
         fresh = batch.join(existing, keys, "left_anti")
         return write_counted(fresh, path, "append")
     from pyspark import StorageLevel
-    staged = with_partition(batch, name).persist(StorageLevel.MEMORY_AND_DISK)
+
+    from marketlens.session import task_spread
+    # A cached plan keeps its un-merged shuffle width; narrow it (no shuffle) so the
+    # write does not produce one small file per shuffle partition and year.
+    staged = with_partition(batch, name).coalesce(task_spread(spark)).persist(StorageLevel.MEMORY_AND_DISK)
     years = [r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None]
     existing = stored_keys(spark, path, name, keys, years)
     fresh = staged.join(existing, [*keys, PARTITION_COLUMN], "left_anti")
