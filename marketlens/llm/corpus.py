@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +34,8 @@ def sampled(key: Column, share: Column | float) -> Column:
     """True for about ``share`` of the keys, always the same ones."""
     unit = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 20)) / float(1 << 20)
     return unit < share
+
+
+def collected(df: DataFrame) -> pd.DataFrame:
+    """A result of bounded size on the driver, arrays as NumPy arrays whatever the session's settings."""
+    return df.toArrow().to_pandas()

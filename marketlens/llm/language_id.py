@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.characters import SPACE, letters, tally
-from marketlens.llm.corpus import fold, read_table, sampled
+from marketlens.llm.corpus import collected, fold, read_table, sampled
 
 BUCKETS = 1 << 16  # hashed n-grams of one to three characters
 UNKNOWN = "und"
@@ -81,8 +81,8 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
         buckets = np.flatnonzero(found)
         yield pd.DataFrame({"bucket": buckets, "n": found[buckets]})
 
-    summed = (texts.select("text").mapInPandas(count, "bucket long, n long")
-              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+    summed = collected(texts.select("text").mapInPandas(count, "bucket long, n long")
+                       .groupBy("bucket").agg(F.sum("n").alias("n")))
     frequencies = np.zeros(BUCKETS)
     frequencies[summed["bucket"].to_numpy(np.int64)] = summed["n"]
     return frequencies
@@ -146,9 +146,9 @@ def fit(labelled: DataFrame, key: str = "doc_id", max_rows: int = 4000, l1: floa
         return pd.DataFrame([ngram_weights(t) for t in texts], columns=["buckets", "damped"])
 
     shares = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, max_rows / len(languages) / sizes[k]))])
-    sample = (labelled.where(sampled(F.col("key"), shares[F.col("lang")]))
-              .select("lang", (F.pmod(F.xxhash64("key"), F.lit(4)) == 0).alias("tuning"), features("text").alias("f"))
-              .select("lang", "tuning", "f.*").toPandas())
+    sample = collected(labelled.where(sampled(F.col("key"), shares[F.col("lang")]))
+                       .select("lang", (F.pmod(F.xxhash64("key"), F.lit(4)) == 0).alias("tuning"), features("text").alias("f"))
+                       .select("lang", "tuning", "f.*"))
     targets = sample["lang"].map({k: i for i, k in enumerate(languages)}).to_numpy(np.int64)
     rows = [(b.astype(np.int64), model.values(b, d)) for b, d in zip(sample["buckets"], sample["damped"])]
     tuning = sample["tuning"].to_numpy(bool)

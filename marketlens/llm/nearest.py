@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.corpus import materialize, read_table, sampled
+from marketlens.llm.corpus import collected, materialize, read_table, sampled
 
 COLUMNS = 16  # dimensions read between two tests
 CONFIDENCE = 3.0  # how many deviations above the bound a scaled partial distance must be
@@ -101,8 +101,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, lists: int = 64, p
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], schema)
     vectors = vectors.where(F.size("embedding") == sizes["d"])
-    sample = vectors.where(sampled(F.col("vec_id"), min(1.0, max_sample / sizes["n"]))).select("embedding").toPandas()
-    sample = sample if len(sample) else vectors.select("embedding").limit(1).toPandas()
+    sample = collected(vectors.where(sampled(F.col("vec_id"), min(1.0, max_sample / sizes["n"]))).select("embedding"))
+    sample = sample if len(sample) else collected(vectors.select("embedding").limit(1))
     centres = fit_centres(unit(np.stack(sample["embedding"]).astype(np.float64)), lists)
 
     def closest(rows: pd.Series) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.characters import SPACE, SliceHashes, code_points, letter_table, tally, word_bounds
-from marketlens.llm.corpus import fold, materialize, read_table
+from marketlens.llm.corpus import collected, fold, materialize, read_table
 
 STATISTICS = ("log length", "words by length", "mean word length", "spread of word lengths", "upper case",
               "digits", "symbols", "lines by words", "full stops by words", "distinct words", "commonest word",
@@ -122,9 +122,9 @@ def fit(labelled: DataFrame, key: str = "doc_id", size: int = 192, width: float
                 total += features.T @ np.column_stack([features, batch["label"]])
         yield pd.DataFrame({"line": range(size + 1), "sums": list(total)})
 
-    summed = (labelled.where(~F.col("tuning")).select("statistics", "label")
-              .mapInPandas(equations, "line int, sums array<double>").groupBy("line")
-              .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")).toPandas())
+    summed = collected(labelled.where(~F.col("tuning")).select("statistics", "label")
+                       .mapInPandas(equations, "line int, sums array<double>").groupBy("line")
+                       .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")))
     total = np.stack(summed.sort_values("line")["sums"])
     count = max(total[-1, -2], 1.0)
     model.weights = np.linalg.solve(total[:, :-1] / count + ridge * np.eye(size + 1), total[:, -1] / count)
