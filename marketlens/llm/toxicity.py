@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.characters import SliceHashes, letters, tally, word_bounds
-from marketlens.llm.corpus import fold, read_table, sampled
+from marketlens.llm.corpus import collected, fold, materialize, read_table, sampled
 
 STEMS = (4, 5, 7)  # numbers of first letters that are terms of their own
 SHARED = np.uint64(0x5851F42D4C957F2D)  # marks first letters that at least two different words share
@@ -84,7 +84,7 @@ def choose_terms(sample: DataFrame, positives: int, negatives: int, max_terms: i
     chosen = (sample.mapInPandas(count, "term long, n long, hits long").groupBy("term")
               .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")).where("n >= 3")
               .select("term", chi_squared.alias("c")).where("c > 6.6").orderBy(F.desc("c"), "term").limit(max_terms))
-    return np.sort(chosen.toPandas()["term"].to_numpy(np.int64).view(np.uint64))
+    return np.sort(collected(chosen)["term"].to_numpy(np.int64).view(np.uint64))
 
 
 def train(machine: FactorizationMachine, rows: list[np.ndarray], labels: np.ndarray, steps: int,
@@ -114,32 +114,34 @@ def train(machine: FactorizationMachine, rows: list[np.ndarray], labels: np.ndar
     machine.weights, machine.vectors, machine.bias = parts[0], parts[1], float(parts[2][0])
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", max_rows: int = 8000, max_terms: int = 2048, factors: int = 8,
+def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 8000, max_terms: int = 2048, factors: int = 8,
         steps: int = 150, penalty: float = 1e-4) -> FactorizationMachine:
-    """Learn from rows with ``text`` and ``label`` (0 or 1); rows where either is null are left out.
+    """Learn from ``documents`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``label`` of 0 or 1) names.
 
-    ``max_rows`` bounds the sample, half of it from each label. The bias is moved afterwards so that the
-    scores fit the labels' shares among all labelled rows, not those in the balanced sample.
+    ``max_rows`` bounds the sample of labels, half of it from each kind. That small table goes to the documents,
+    so texts are never shuffled. The bias is moved afterwards so that the scores fit the labels' shares among
+    all rows, not those in the balanced sample. A document whose repeated labels disagree counts as a 1.
     """
-    labelled = labelled.where(F.col("label").isNotNull() & F.col("text").isNotNull()).select(
-        F.col(key).alias("key"), "text", F.col("label").cast("int").alias("label"))
-    sizes = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    labels = labels.where(F.col("label").isNotNull()).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    sizes = {r["label"]: r["n"] for r in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
     positives, negatives = sizes.get(1, 0), sizes.get(0, 0)
     prior = float(np.log((positives + 0.5) / (negatives + 0.5)))
     empty = FactorizationMachine(np.zeros(0, np.uint64), np.zeros(0, np.float32), np.zeros((0, factors), np.float32),
                                  prior)
     if not positives or not negatives:
         return empty
-    shares = {1: min(1.0, max_rows / 2 / positives), 0: min(1.0, max_rows / 2 / negatives)}
-    sample = labelled.where(sampled(F.col("key"), F.when(F.col("label") == 1, shares[1]).otherwise(shares[0])))
+    shares = F.when(F.col("label") == 1, min(1.0, max_rows / 2 / positives)).otherwise(min(1.0, max_rows / 2 / negatives))
+    chosen = labels.where(sampled(F.col("doc_id"), shares))
+    sample = materialize(documents.select("doc_id", "text").where(F.col("text").isNotNull())
+                         .join(F.broadcast(chosen), "doc_id").select("text", "label"), "labelled")
     drawn = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    terms = choose_terms(sample, drawn.get(1, 0), drawn.get(0, 0), max_terms) if len(drawn) == 2 else empty.terms
+    terms = choose_terms(sample, drawn[1], drawn[0], max_terms) if len(drawn) == 2 else empty.terms
     if not terms.size:
         return empty
     machine = FactorizationMachine(terms, np.zeros(terms.size, np.float32),
                                    np.zeros((terms.size, factors), np.float32), 0.0)
     places = F.pandas_udf(lambda texts: texts.map(machine.present), "array<int>")
-    rows = sample.select("label", places("text").alias("at")).toPandas()
+    rows = collected(sample.select("label", places("text").alias("at")))
     train(machine, list(rows["at"]), rows["label"].to_numpy(np.float32), steps, penalty)
     machine.bias += prior - float(np.log(drawn[1] / drawn[0]))
     return machine
@@ -149,15 +151,6 @@ def score(machine: FactorizationMachine, text: Column) -> Column:
     return F.pandas_udf(lambda texts: texts.map(machine.score).astype("float64"), "double")(text)
 
 
-def with_label(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the documents that have a label.
-
-    A document whose repeated label rows disagree counts as its larger label.
-    """
-    known = labels.groupBy("doc_id").agg(F.max(label).alias("label"))
-    return documents.select("doc_id", "text").join(known, "doc_id")
-
-
 def toxicity(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
     """Toxicity score of every document, learned from labelled documents of three folds out of four.
 
@@ -166,6 +159,7 @@ def toxicity(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFram
     """
     documents = read_table(spark, root, "documents")
     held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
-    machine = fit(with_label(documents.where(~held_out), read_table(spark, root, "labels"), "toxic"))
+    labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    machine = fit(documents, labels)
     return (documents.select("doc_id", held_out.alias("held_out"), score(machine, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
