@@ -153,12 +153,11 @@ def score_texts(texts: DataFrame, keys: list[str], text: str | Column, lexicon:
 
     ``keys`` must identify a row; ``lexicon`` is a map literal from
     ``lexicon_map``. Null, empty or blank text scores 0.0. Texts are hash
-    partitioned by ``keys`` into a fixed number of tasks (``task_spread``); the
+    partitioned by ``keys``; the
     per-text gathering after the token rules reuses that partitioning, so the
     scoring itself adds one exchange of the texts and nothing else.
     """
-    from marketlens.session import task_spread
-    spread = texts.repartition(task_spread(texts.sparkSession), *keys)
+    spread = texts.repartition(*keys)
     per_text = spread.select(*keys, F.coalesce(col_of(text), F.lit("")).alias("_t")).selectExpr(
         *[f"`{k}`" for k in keys],
         f"transform(array_remove(split(_t, {SPLIT_SQL}), ''), x -> CASE WHEN length(regexp_replace(x, {PUNCT_SQL}, '')) <= 2 "

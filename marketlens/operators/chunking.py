@@ -7,6 +7,11 @@ are then exploded back into rows by Spark.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import pairwise
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,59 +23,50 @@ CHUNK_OVERLAP = 75
 SEPARATORS = ("\n\n", "\n", " ", "")
 
 
-def _pieces(text: str, separator: str) -> list[str]:
-    """Cut before each occurrence of ``separator`` (it starts the next piece); drop empty pieces."""
+def _cuts(text: str, start: int, end: int, separator: str) -> list[int]:
+    """Offsets that bound the pieces of ``text[start:end]``: its ends and every occurrence of ``separator``."""
     if not separator:
-        return list(text)
-    parts = text.split(separator)
-    pieces = [parts[0]] + [separator + p for p in parts[1:]]
-    return [p for p in pieces if p]
-
-
-def _merge(pieces: list[str], size: int, overlap: int) -> list[str]:
-    """Pack pieces greedily up to ``size``, carrying a tail of at most ``overlap`` into the next chunk."""
-    chunks, current, total = [], [], 0
-    for piece in pieces:
-        n = len(piece)
-        if total + n > size:
-            if current:
-                text = "".join(current).strip()
-                if text:
-                    chunks.append(text)
-                while total > overlap or (total + n > size and total > 0):
-                    total -= len(current[0])
-                    current = current[1:]
-        current.append(piece)
-        total += n
-    text = "".join(current).strip()
-    if text:
-        chunks.append(text)
-    return chunks
-
-
-def split_text(text: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
-               separators: tuple[str, ...] = SEPARATORS) -> list[str]:
-    """Chunks of at most ``size`` characters (whole-piece overlap up to ``overlap``)."""
-    separator, rest = separators[-1], ()
-    for i, sep in enumerate(separators):
-        if sep == "":
-            separator = sep
-            break
-        if sep in text:
-            separator, rest = sep, separators[i + 1:]
-            break
-    out, good = [], []
-    for piece in _pieces(text, separator):
-        if len(piece) < size:
-            good.append(piece)
+        return list(range(start, end + 1))
+    found = [m.start() for m in re.finditer(re.escape(separator), text[start:end])]
+    return sorted({start, end, *(start + k for k in found)})
+
+
+def _packed(cuts: list[int], size: int, overlap: int) -> Iterator[tuple[int, int]]:
+    """Spans of at most ``size`` between the given cuts, each as long as it can be.
+
+    A span starts at the first cut that leaves it at most ``overlap`` in common with the one before and
+    room for the piece that didn't fit there.
+    """
+    first = 0
+    for k in range(1, len(cuts)):
+        if cuts[k] - cuts[first] > size:
+            yield cuts[first], cuts[k - 1]
+            first = bisect_left(cuts, max(cuts[k - 1] - overlap, cuts[k] - size))
+    yield cuts[first], cuts[-1]
+
+
+def _spans(text: str, start: int, end: int, separators: tuple[str, ...], size: int,
+           overlap: int) -> Iterator[tuple[int, int]]:
+    """Chunk spans of ``text[start:end]``; pieces too long for a chunk are cut at the later separators."""
+    level = next(k for k, s in enumerate(separators) if text.find(s, start, end) >= 0)
+    short = [start]  # cuts of the pieces since the last long one
+    for left, right in pairwise(_cuts(text, start, end, separators[level])):
+        if right - left < size:
+            short.append(right)
             continue
-        if good:
-            out.extend(_merge(good, size, overlap))
-            good = []
-        out.extend(split_text(piece, size, overlap, rest) if rest else [piece])
-    if good:
-        out.extend(_merge(good, size, overlap))
-    return out
+        yield from _packed(short, size, overlap)
+        if separators[level + 1:]:
+            yield from _spans(text, left, right, separators[level + 1:], size, overlap)
+        else:
+            yield left, right
+        short = [right]
+    yield from _packed(short, size, overlap)
+
+
+def split_text(text: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> list[str]:
+    """Chunks of at most ``size`` characters that share up to ``overlap``, without outer white space."""
+    chunks = (text[left:right].strip() for left, right in _spans(text, 0, len(text), SEPARATORS, size, overlap))
+    return [chunk for chunk in chunks if chunk]
 
 
 @F.pandas_udf(ArrayType(StringType()))

@@ -140,14 +140,11 @@ def _fitter(with_arima: bool, with_sarima: bool):
 def model_series(daily: DataFrame) -> DataFrame:
     """Daily closes ready to fit: non-null close, tickers with at least two points.
 
-    The series are spread by ticker over a fixed number of tasks here, so the
-    history count and the per-symbol fits share one exchange that adaptive
-    execution does not merge into a few tasks.
+    The history count and the per-symbol fits share one exchange by ticker.
     """
     from marketlens.operators.prices import min_history
-    from marketlens.session import task_spread
     closes = daily.where(F.col("close").isNotNull()).select("ticker", "date", "close")
-    return min_history(closes.repartition(task_spread(daily.sparkSession), "ticker"), 2)
+    return min_history(closes, 2)
 
 
 def forecast_all(series: DataFrame, arima: bool = True, sarima: bool = True) -> DataFrame:
@@ -157,10 +154,8 @@ def forecast_all(series: DataFrame, arima: bool = True, sarima: bool = True) ->
     or calendar window, so even the symbol with the most intraday bars yields a
     small group. Symbols whose fit fails are skipped.
     """
-    from marketlens.session import task_spread
     fit, schema = _fitter(arima, sarima)
-    spread = series.select("ticker", "date", "close").repartition(task_spread(series.sparkSession), "ticker")
-    return spread.groupBy("ticker").applyInPandas(fit, schema)
+    return series.select("ticker", "date", "close").groupBy("ticker").applyInPandas(fit, schema)
 
 
 def latest_forecast(forecasts: DataFrame) -> DataFrame:

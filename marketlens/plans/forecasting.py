@@ -48,10 +48,12 @@ def run_forecasts(spark: SparkSession, root: str, as_of: str = "2025-01-01", cre
     """
     wh = warehouse or T.fresh_warehouse(spark, "forecasts")
     path = T.ensure_tables(spark, wh, ["forecasts"])["forecasts"]
+    staged = f"{T.fresh_warehouse(spark, 'new-forecasts')}/rows"
     rows = _with_run_time(FC.forecast_all(trailing_series(spark, root, as_of)), created_at)
-    rows.write.mode("append").parquet(path)
-    stored = T.read_table(spark, path, T.TARGET_SCHEMAS["forecasts"])
-    return stored.where(F.col("created_at") == F.lit(created_at).cast("timestamp_ntz"))
+    FC.finite_forecasts(rows).write.parquet(staged)
+    new_rows = T.read_table(spark, staged, T.TARGET_SCHEMAS["forecasts"])
+    new_rows.write.mode("append").parquet(path)
+    return new_rows
 
 
 def _copy_log(spark: SparkSession, root: str, wh: str) -> str:

@@ -24,9 +24,8 @@ def filing_chunks(texts: DataFrame) -> DataFrame:
     Texts are spread over tasks before the Python chunker runs, so one large
     filing never shares a task's Arrow batch with all the others.
     """
-    from marketlens.session import task_spread
     plain = FL.with_plain_spaces(texts)
-    return chunk_texts(plain.repartition(task_spread(texts.sparkSession), *FILING_KEY), FILING_KEY, "text")
+    return chunk_texts(plain.repartition(*FILING_KEY), FILING_KEY, "text")
 
 
 def chunk_records(chunks: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,20 +124,22 @@ def forecast_date(spark: SparkSession, root: str) -> DataFrame:
 def row_counts(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
     """Per-symbol load audit: landed bars, staged and promoted price rows, headlines and filings.
 
-    Each count is a partial aggregation by ticker; the five small per-ticker
-    results are combined with full outer joins on ticker.
+    Each count is a partial aggregation by ticker; the small per-ticker results are
+    joined to all tickers found in any landed table, also those with nothing staged yet.
     """
     bars = read_landed(spark, root, "price_bars", ["ticker"]).groupBy("ticker").agg(
         F.count(F.lit(1)).alias("landed_bars"))
+    known = reduce(DataFrame.union, [read_landed(spark, root, t, ["ticker"]).distinct()
+                                     for t in ("price_bars", "news_feed", "filing_sections")]).distinct()
     raw = staged_prices(spark, root).select("ticker", "time").distinct().groupBy("ticker").agg(
         F.count(F.lit(1)).alias("raw_prices"))
     daily = daily_from_landed(spark, root).groupBy("ticker").agg(F.count(F.lit(1)).alias("daily_rows"))
     heads = distinct_headlines(staged_news(spark, root)).groupBy("ticker").agg(F.count(F.lit(1)).alias("headlines"))
     files = staged_filings(spark, root, as_of).groupBy(F.col("business").alias("ticker")).agg(
         F.count(F.lit(1)).alias("filings"))
-    out = bars
-    for part in (raw, daily, heads, files):
-        out = out.join(part, "ticker", "full_outer")
+    out = known
+    for part in (bars, raw, daily, heads, files):
+        out = out.join(part, "ticker", "left")
     counts = ["landed_bars", "raw_prices", "daily_rows", "headlines", "filings"]
     return out.select("ticker", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
 

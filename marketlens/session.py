@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,21 +63,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run's tables."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
-
-
-def task_spread(spark: SparkSession) -> int:
-    """Partition count for CPU-heavy per-row work (text rules, chunking, model fits).
-
-    Such work is repartitioned by its key to this many partitions explicitly:
-    adaptive execution sizes partitions by bytes, and would otherwise merge rows
-    that are small but expensive to process into very few tasks.
-    """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    cores = spark.sparkContext.defaultParallelism
-    # Two to four tasks per core balance uneven rows; never more than the shuffle width.
-    return max(2 * cores, min(shuffle, 4 * cores))
+    """A fresh, unique folder under the checkpoint root for one run's tables; the first write creates it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

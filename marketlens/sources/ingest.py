@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import clean_filing_text, from_epoch_seconds, utc_wall, wall_time
-from marketlens.session import task_spread
 
 
 def ingest_prices(bars: DataFrame, keep_landed_at: bool = False) -> DataFrame:
@@ -60,9 +59,8 @@ def ingest_filings(sections: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     dropped when the text is null or empty after cleaning. Output:
     (business, date, finan_cond_result_op) with ``date`` the four-digit year.
 
-    Only 10-K item-7 rows of the years in range reach the shuffle, which is
-    spread by (ticker, year) over a fixed number of tasks so the per-text
-    cleaning runs in parallel.
+    Only 10-K item-7 rows of the years in range reach the shuffle, by
+    (ticker, year).
     """
     year_now = dt.date.fromisoformat(as_of).year
     staged = (
@@ -71,10 +69,7 @@ def ingest_filings(sections: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
         .where(F.col("year").between(year_now - 6, year_now))
     )
     newest = Window.partitionBy("ticker", "year").orderBy(F.col("filed_at").desc(), F.col("link").desc_nulls_last())
-    # Spread by key over a fixed number of tasks: the chosen texts are then decoded
-    # in parallel instead of in the few tasks adaptive execution would merge them into.
-    spread = staged.repartition(task_spread(sections.sparkSession), "ticker", "year")
-    chosen = spread.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
+    chosen = staged.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
     cleaned = chosen.select(
         F.col("ticker").alias("business"),
         F.format_string("%04d", F.col("year")).alias("date"),

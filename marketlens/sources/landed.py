@@ -31,6 +31,12 @@ FORECAST_LOG = (
 QUESTIONS = "query_id BIGINT, text STRING"
 SENTIMENT_LEXICON = "token STRING, valence DOUBLE"
 
+SOURCE_DOCUMENTS = (
+    "doc_id BIGINT, business STRING, date STRING, title STRING, content_source STRING, content_text STRING"
+)
+DOCUMENT_TAGS = "doc_id BIGINT, term STRING"
+DOCUMENT_TRIPLES = "doc_id BIGINT, response STRING"
+
 SCHEMAS = {
     "price_bars": PRICE_BARS,
     "news_feed": NEWS_FEED,
@@ -40,6 +46,9 @@ SCHEMAS = {
     "forecast_log": FORECAST_LOG,
     "questions": QUESTIONS,
     "sentiment_lexicon": SENTIMENT_LEXICON,
+    "source_documents": SOURCE_DOCUMENTS,
+    "document_tags": DOCUMENT_TAGS,
+    "document_triples": DOCUMENT_TRIPLES,
 }
 
 

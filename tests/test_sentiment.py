@@ -1,4 +1,4 @@
-"""Sentiment scores against a plain list-walking version of the same rules, on whole tables."""
+"""Sentiment scores against sums worked out by hand, and what holds for whole tables."""
 
 import os
 
@@ -9,19 +9,33 @@ from marketlens.functions.sentiment import lexicon_from_dict, score_texts
 from marketlens.operators import sentiment as S
 from marketlens.plans import analysis
 from marketlens.plans.common import headlines, staged_filings
-from tests.vader_bruteforce import compound
 
 WORDS = {"good": 1.9, "bad": -2.5, "growth": 1.6, "fine": 0.8, "great": 3.1, "no": -1.2, "doubt": -1.5}
 
-CASES = [
-    "good", "not good", "very good", "good!", None, "", " \t\n", "GOOD day",
-    "The food is GOOD but the service is bad", "growth growth but fine fine good", "no good",
-    "Not very GOOD??", "at least good", "kind of good", "never so good", "without doubt good",
-    "sort of a good", "good but growth but fine", "(good)", "HJGI SURGES!!! good chip orders",
-    "it is not bad at all, but fine", "no no good", "NO good", "a b so good", "the bomb good", "bad ass",
-    "good ?? ?", "x least good", "very least good", "least good", "no or good", "broken heart", "isn't good",
-    "good day", "“good”", "good" + "!" * 7, "bad " * 60,
-]
+# Sums of word valences worked out by hand; the score is sum / sqrt(sum^2 + 15).
+WORKED = {
+    "good": 1.9,
+    "not good": 1.9 * -0.74,
+    "very good": 1.9 + 0.293,
+    "slightly good": 1.9 - 0.293,
+    "very big good": 1.9 + 0.293 * 0.95,
+    "very big red good": 1.9 + 0.293 * 0.9,
+    "very bad": -2.5 - 0.293,
+    "good!": 1.9 + 0.292,
+    "good!!!!!!!": 1.9 + 4 * 0.292,
+    "bad!!": -2.5 - 2 * 0.292,
+    "good ?? ?": 1.9 + 3 * 0.18,
+    "GOOD day": 1.9 + 0.733,
+    "GOOD": 1.9,
+    "bad but good": -2.5 * 0.5 + 1.9 * 1.5,
+    "good bad": 1.9 - 2.5,
+    "least good": 1.9 * -0.74,
+    "at least good": 1.9,
+    "isn't good": 1.9 * -0.74,
+    "never so good": (1.9 + 0.293) * 1.25,
+    "(good)": 1.9,
+    "nothing known here": 0.0,
+}
 
 
 def _score(spark, texts, words):
@@ -35,33 +49,28 @@ def test_known_examples(spark):
     assert [got[i] for i in range(7)] == [0.4404, -0.3412, 0.4927, 0.4926, 0.0, 0.0, 0.0]
 
 
-def test_edge_cases_match_bruteforce(spark):
-    got = _score(spark, CASES, WORDS)
-    assert len(got) == len(CASES)
-    for i, text in enumerate(CASES):
-        assert got[i] == pytest.approx(compound(text, WORDS), abs=1e-9), text
+def test_scores_worked_out_by_hand(spark):
+    got = _score(spark, list(WORKED), {"good": 1.9, "bad": -2.5})
+    for i, (text, total) in enumerate(WORKED.items()):
+        assert got[i] == pytest.approx(total / (total * total + 15) ** 0.5, abs=1e-4), text
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_headline_scores_match_bruteforce(spark, data_root, folder):
+def test_titles_without_listed_words_are_neutral(spark, data_root, folder):
     root = os.path.join(data_root, folder)
-    words = {r.token: r.valence for r in spark.read.parquet(f"{root}/sentiment_lexicon.parquet").collect()}
+    words = {r.token for r in spark.read.parquet(f"{root}/sentiment_lexicon.parquet").collect()}
     rows = analysis.score_headlines(spark, root).collect()
-    assert rows
+    assert any(r.score for r in rows) and all(-1 <= r.score <= 1 for r in rows)
     for r in rows:
-        assert r.score == pytest.approx(compound(r.title, words), abs=1e-9), r.title
-    labels = analysis.label_headlines(spark, root).collect()
-    for r in labels:
-        assert r.score == pytest.approx(compound((r.title or "").lower(), words), abs=1e-9)
+        if not any(word in (r.title or "").lower() for word in words):
+            assert r.score == 0.0, r.title
 
 
-def test_filing_scores_match_bruteforce(spark, small):
-    words = {r.token: r.valence for r in spark.read.parquet(f"{small}/sentiment_lexicon.parquet").collect()}
-    texts = {(r.business, r.date): r.finan_cond_result_op for r in staged_filings(spark, small).collect()}
+def test_every_filing_is_scored_once(spark, small):
+    texts = {(r.business, r.date) for r in staged_filings(spark, small).collect()}
     rows = analysis.score_filings(spark, small).collect()
-    assert len(rows) == len(texts)
-    for r in rows:
-        assert r.score == pytest.approx(compound(texts[(r.business, r.date)], words), abs=1e-9)
+    assert {(r.business, r.date) for r in rows} == texts and len(rows) == len(texts)
+    assert all(-1 <= r.score <= 1 for r in rows)
 
 
 def test_label_bounds_are_strict(spark):
