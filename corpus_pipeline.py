@@ -16,7 +16,7 @@ from marketlens.llm import bpe, decontamination, language_id, pseudonyms, simhas
 from marketlens.llm.corpus import materialize, read_table
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, min_score: float = 0.5) -> DataFrame:
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, min_score: float = 0.4) -> DataFrame:
     """Keep documents written in one of the languages that ``lang`` names, at a probability of ``min_score``."""
     found = language_id.predict(language_id.fit(docs), F.col("text"))
     kept = (found["lang_pred"] != language_id.UNKNOWN) & (found["score"] >= min_score)
