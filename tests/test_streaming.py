@@ -35,6 +35,7 @@ def test_daily_prices_stream_equals_batch_after_restart(spark, small):
     folder = f"{landing}/price_bars.parquet"
     later = _move_parts(landing, "price_bars", 2)
     hold = new_work_dir(spark, "held")
+    os.makedirs(hold)
     for name in later:
         os.rename(f"{folder}/{name}", f"{hold}/{name}")
     work = new_work_dir(spark, "stream-daily-test")
