@@ -1,45 +1,75 @@
 """Hashed bag-of-words text vectors, comparable between document chunks and questions.
 
-Words are maximal runs of Unicode word characters, lower-cased; each word adds 1
-to bucket ``md5(word) mod dim`` and the vector is scaled to unit length. Text
-without words gets the zero vector. Document and query modes use the same map,
-so a question and a chunk sharing words point the same way.
+Words are runs of letters, digits and underscores of the lower-cased text; each word adds 1 to bucket
+``md5(word) mod 768`` and the vector is scaled to unit length. Text without words gets the zero vector.
+Document and query modes use the same map, so a question and a chunk sharing words point the same way.
+
+An encoder is any function of (text column, mode) that gives a vector column; jobs that embed texts accept one
+in place of ``hashed_words``, for example a pandas UDF around a sentence model.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+
+from marketlens.functions.columns import col_of
 
 DIM = 768
-_WORD = re.compile(r"\w+")
+WORD = "[\\p{L}\\p{N}_]+"
+
+Encoder = Callable[[str | Column, str], Column]
+
+
+def _bucket(word: Column) -> Column:
+    """md5(word) mod 768, from the digest's four 32-bit parts.
+
+    2^32 mod 768 is 256, and so is every higher power of it, so the three upper parts count 256 times their sum.
+    """
+    digest = F.md5(word)
+    part = [F.conv(F.substring(digest, 1 + 8 * i, 8), 16, 10).cast("bigint") for i in range(4)]
+    return ((part[0] + part[1] + part[2]) * 256 + part[3]) % DIM
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _unit_counts(buckets: Column) -> Column:
+    """Sorted bucket numbers as a unit vector of how often each occurs, zeros in between."""
+    def vector(b: Column, distinct: Column) -> Column:
+        def count(i: Column) -> Column:
+            end = F.when(i + 1 < F.size(distinct), F.array_position(b, F.get(distinct, i + 1)))
+            return F.coalesce(end, F.size(b) + 1) - F.array_position(b, F.get(distinct, i))
+
+        def filled(counts: Column) -> Column:
+            norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda total, n: total + n * n))
+
+            def up_to(bucket: Column, i: Column) -> Column:
+                gap = bucket - F.coalesce(F.get(distinct, i - 1), F.lit(-1)) - 1
+                return F.concat(_zeros(gap), F.array((F.get(counts, i) / norm).cast("float")))
+
+            return F.concat(F.flatten(F.transform(distinct, up_to)), _zeros(DIM - 1 - F.array_max(distinct)))
 
+        counts = F.transform(distinct, lambda _, i: count(i).cast("double"))
+        return _bound(counts, filled)
 
-def hash_vector(text: str | None, dim: int = DIM) -> np.ndarray:
-    counts = np.zeros(dim, dtype=np.float64)
-    if text:
-        for word in _WORD.findall(text.lower()):
-            bucket = int.from_bytes(hashlib.md5(word.encode("utf-8")).digest(), "big") % dim
-            counts[bucket] += 1.0
-    norm = np.sqrt(counts @ counts)
-    if norm > 0:
-        counts /= norm
-    return counts.astype(np.float32)
+    filled = _bound(buckets, lambda b: _bound(F.array_distinct(b), lambda distinct: vector(b, distinct)))
+    return F.coalesce(filled, _zeros(F.lit(DIM)))
 
 
-@F.pandas_udf(ArrayType(FloatType()))
-def _embed_768(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: hash_vector(t, DIM))
+def _zeros(n: Column) -> Column:
+    return F.array_repeat(F.lit(0.0).cast("float"), n.cast("int"))
 
 
-def embed(text: str | Column, mode: str = "document") -> Column:
-    """768-dimensional unit vector of a text column (``mode`` is 'document' or 'query')."""
+def hashed_words(text: str | Column, mode: str = "document") -> Column:
+    """768-dimensional unit vector of a text column (``mode`` is 'document' or 'query'), in built-in expressions."""
     if mode not in ("document", "query"):
         raise ValueError("mode must be 'document' or 'query'")
-    return _embed_768(F.col(text) if isinstance(text, str) else text)
+    words = F.regexp_extract_all(F.lower(F.coalesce(col_of(text), F.lit(""))), F.lit(WORD), F.lit(0))
+    # Sorted, equal buckets stand together: a bucket's count is the distance between its ends.
+    buckets = F.array_sort(F.transform(words, _bucket))
+    return _unit_counts(buckets)

@@ -9,8 +9,8 @@ Tokens are exploded to rows carrying their neighbouring words, so every
 per-token rule is an ordinary column expression inside whole-stage code
 generation, and only the few valence-bearing tokens of each text are gathered
 back (map-side: a text's tokens never leave the task that exploded them). The
-word list is a caller's table (token, valence); it is a fixed-size reference
-table, so it is read once behind a size check and inlined as a map literal. Emoji are not expanded into their
+word list is a caller's table (token, valence) with each token once; tokens are
+joined to it, and Spark chooses the join by its size. Emoji are not expanded into their
 descriptions (the rule set's emoji dictionary is not bundled); an emoji token
 scores 0 like any other unknown token.
 """
@@ -73,10 +73,6 @@ SPECIAL_CASES = {
     "beating heart": 3.1, "broken heart": -2.9,
 }
 
-# Largest word list accepted for inlining as a map literal (the published
-# English list has about 7,500 entries).
-MAX_LEXICON_ENTRIES = 50_000
-
 # ASCII punctuation (Python's string.punctuation) as a regex class.
 _PUNCT = "[!-/:-@\\[-`{-~]"
 
@@ -108,11 +104,6 @@ class WordMap:
             return "CAST(NULL AS DOUBLE)"
         return f"CASE WHEN {word} IN {self.keys_sql} THEN try_element_at({self.map_sql}, {word}) END"
 
-    def has(self, word: str) -> str:
-        if self.keys_sql is None:
-            return "false"
-        return f"coalesce({word} IN {self.keys_sql}, false)"
-
 
 BOOST = WordMap(BOOSTER_DICT)
 SPECIAL = WordMap(SPECIAL_CASES)
@@ -121,18 +112,10 @@ PUNCT_SQL = _sql_string(f"^{_PUNCT}+|{_PUNCT}+$")
 SPLIT_SQL = _sql_string(WHITESPACE_CLASS + "+")
 
 
-def lexicon_map(lexicon: DataFrame) -> WordMap:
-    """The (token, valence) table as a SQL lookup, after checking its size."""
-    rows = lexicon.select("token", "valence").where(F.col("token").isNotNull()) \
-        .limit(MAX_LEXICON_ENTRIES + 1).collect()
-    if len(rows) > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"word list exceeds {MAX_LEXICON_ENTRIES} entries")
-    return WordMap({r["token"]: r["valence"] for r in rows})
-
-
-def lexicon_from_dict(words: dict) -> WordMap:
-    """A word list given in code, as a SQL lookup."""
-    return WordMap(words)
+def with_listed_valence(df: DataFrame, lexicon: DataFrame, word: str, out: str) -> DataFrame:
+    """Add ``out``: the listed valence of the expression ``word``, null when it is not in the word list."""
+    listed = lexicon.select(F.col("token").alias("_listed"), F.col("valence").alias(out))
+    return df.join(listed, F.expr(word) == F.col("_listed"), "left").drop("_listed")
 
 
 def _shift_right(arr: str, k: int, pad: str) -> str:
@@ -147,13 +130,12 @@ def _shift_left(arr: str, k: int, pad: str) -> str:
     return f"slice(concat(slice({arr}, {k + 1}, greatest(size({arr}), 1)), array({pads})), 1, size({arr}))"
 
 
-def score_texts(texts: DataFrame, keys: list[str], text: str | Column, lexicon: WordMap,
+def score_texts(texts: DataFrame, keys: list[str], text: str | Column, lexicon: DataFrame,
                 out: str = "score") -> DataFrame:
     """Compound score of one text per key: (keys..., out).
 
-    ``keys`` must identify a row; ``lexicon`` is a map literal from
-    ``lexicon_map``. Null, empty or blank text scores 0.0. Texts are hash
-    partitioned by ``keys``; the
+    ``keys`` must identify a row; ``lexicon`` has (token, valence), each token
+    once. Null, empty or blank text scores 0.0. Texts are hash partitioned by ``keys``; the
     per-text gathering after the token rules reuses that partitioning, so the
     scoring itself adds one exchange of the texts and nothing else.
     """
@@ -196,7 +178,7 @@ def score_texts(texts: DataFrame, keys: list[str], text: str | Column, lexicon:
     return scored.withColumnRenamed("_score", out)
 
 
-def _with_valence(tokens: DataFrame, keys: list[str], lex: WordMap) -> DataFrame:
+def _with_valence(tokens: DataFrame, keys: list[str], lexicon: DataFrame) -> DataFrame:
     """Add ``_v``: each token's valence after the negation, all-caps, booster, idiom and "least" rules.
 
     Null for tokens that carry none (not in the word list, or a modifier word).
@@ -207,9 +189,6 @@ def _with_valence(tokens: DataFrame, keys: list[str], lex: WordMap) -> DataFrame
     carry = ks + ["_amp", "_n", "_cap", "_bi", "_i", "_tok"]
     me, p1, p2, p3, n1, n2 = "_tok.lw", "_tok.p1", "_tok.p2", "_tok.p3", "_tok.n1", "_tok.n2"
 
-    def in_lex(w):
-        return lex.has(w)
-
     def negated(w):
         return f"(coalesce({w} IN {NEGATE_SQL}, false) OR instr({w}, 'n\\'t') > 0)"
 
@@ -221,15 +200,16 @@ def _with_valence(tokens: DataFrame, keys: list[str], lex: WordMap) -> DataFrame
 
     # Only word-list tokens can carry valence; other tokens are dropped before the
     # neighbour rules, except each text's first token, which keeps every text present.
-    df = tokens.selectExpr(*carry, f"{lex.get(me)} AS _lexv") \
-        .where("_lexv IS NOT NULL OR coalesce(_i = 0, true)")
+    df = with_listed_valence(tokens, lexicon, me, "_lexv").where("_lexv IS NOT NULL OR coalesce(_i = 0, true)")
+    for word, out in ((p1, "_l1"), (p2, "_l2"), (p3, "_l3"), (n1, "_ln")):
+        df = with_listed_valence(df, lexicon, word, out)
     seqs = [f"concat_ws(' ', {p1}, {me})", f"concat_ws(' ', {p2}, {p1}, {me})", f"concat_ws(' ', {p2}, {p1})",
             f"concat_ws(' ', {p3}, {p2}, {p1})", f"concat_ws(' ', {p3}, {p2})"]
     look = carry + ["_lexv", "_lx1", "_lx2", "_lx3", "_b1", "_b2", "_b3", "_neg1", "_neg2", "_neg3",
                     "_sc", "_sc01", "_sc012", "_bg"]
     df = df.selectExpr(
         *carry, "_lexv",
-        f"{in_lex(p1)} AS _lx1", f"{in_lex(p2)} AS _lx2", f"{in_lex(p3)} AS _lx3",
+        "_l1 IS NOT NULL AS _lx1", "_l2 IS NOT NULL AS _lx2", "_l3 IS NOT NULL AS _lx3",
         f"{boost(p1)} AS _b1", f"{boost(p2)} AS _b2", f"{boost(p3)} AS _b3",
         f"{negated(p1)} AS _neg1", f"{negated(p2)} AS _neg2", f"{negated(p3)} AS _neg3",
         "coalesce(" + ", ".join(special(q) for q in seqs) + ") AS _sc",
@@ -237,7 +217,7 @@ def _with_valence(tokens: DataFrame, keys: list[str], lex: WordMap) -> DataFrame
         f"{special(f'concat_ws(chr(32), {me}, {n1}, {n2})')} AS _sc012",
         " + ".join(f"coalesce({boost(q)}, 0.0D)" for q in (seqs[3], seqs[4], seqs[2])) + " AS _bg",
         f"_lexv IS NOT NULL AND {boost(me)} IS NULL AND NOT ({me} = 'kind' AND {n1} = 'of') AS _cand",
-        f"CASE WHEN {me} = 'no' AND _i != _n - 1 AND {in_lex(n1)} THEN 0.0D ELSE _lexv END AS _base",
+        f"CASE WHEN {me} = 'no' AND _i != _n - 1 AND _ln IS NOT NULL THEN 0.0D ELSE _lexv END AS _base",
     )
 
     def step(frame, *exprs):

@@ -63,19 +63,17 @@ def backfill_window(raw: DataFrame, as_of: str = "2025-01-01", from_days: int =
 
 
 def backfill_slices(raw: DataFrame, as_of: str = "2025-01-01", n_slices: int = 13, width: int = 180) -> DataFrame:
-    """Concatenate ``n_slices`` backfill windows [width*i, width*(i+1)] days back, duplicates kept.
+    """Number each row with the backfill windows [width*i, width*(i+1)] days back that hold it, i from 1.
 
-    Each slice is a filtered scan of the same input; a row on a shared bound appears
-    in both slices.
+    Both bounds belong to a window, so a row at the midnight that two windows share comes twice. Repeated rows
+    stay. The input is scanned once.
     """
-    parts = [
-        backfill_window(raw, as_of, width * i, width * (i + 1)).select(F.lit(i).alias("slice"), *RAW_COLUMNS)
-        for i in range(1, n_slices + 1)
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    days_back = F.date_diff(F.lit(as_of).cast("date"), F.to_date("time"))
+    first = F.floor((days_back - 1) / width).cast("int")
+    at_midnight = F.col("time") == F.to_date("time").cast("timestamp_ntz")
+    last = F.when(at_midnight, F.floor(days_back / width).cast("int")).otherwise(first)
+    numbered = raw.select(F.explode(F.sequence(first, last)).alias("slice"), *RAW_COLUMNS)
+    return numbered.where(F.col("slice").between(1, n_slices))
 
 
 def calendar_tail(daily: DataFrame, years: int = 2) -> DataFrame:
@@ -204,9 +202,21 @@ def new_rows(batch: DataFrame, existing: DataFrame, keys: list[str]) -> DataFram
     return batch.join(existing.select(*keys), on=keys, how="left_anti")
 
 
-def combine(*dfs: DataFrame) -> DataFrame:
-    """Concatenate by column name, duplicates kept."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
+def market_summary(daily: DataFrame) -> DataFrame:
+    """Per date over all tickers: rises, falls, mean return, total volume, best and worst ticker.
+
+    A row's return compares its close with the ticker's latest earlier close, however old; it is missing without
+    one above 0. Ties for best and worst go to the smaller ticker.
+    """
+    earlier = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last("close", ignorenulls=True).over(earlier)
+    rows = daily.withColumn("_previous", previous).select(
+        "ticker", "date", "volume", F.when(F.col("_previous") > 0, F.col("close") / F.col("_previous") - 1).alias("r"))
+    known = F.col("r").isNotNull()
+    return rows.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_symbols"),
+        F.count_if(F.col("r") > 0).alias("n_up"), F.count_if(F.col("r") < 0).alias("n_down"),
+        F.count_if(F.col("r") == 0).alias("n_flat"), F.avg("r").alias("mean_return"),
+        F.sum("volume").alias("total_volume"),
+        F.min(F.when(known, F.struct((-F.col("r")).alias("by"), "ticker")))["ticker"].alias("best_ticker"),
+        F.min(F.when(known, F.struct(F.col("r").alias("by"), "ticker")))["ticker"].alias("worst_ticker"))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import format_two_decimals, normalize_title
-from marketlens.functions.sentiment import WordMap
 from marketlens.functions.sentiment import score_texts as _score_texts
 
 
@@ -18,10 +17,8 @@ def distinct_headlines(news: DataFrame) -> DataFrame:
 HEADLINE_KEY = ["ticker", "news_time", "title"]
 
 
-def score_headlines(headlines: DataFrame, lexicon: WordMap) -> DataFrame:
-    """Compound score of each distinct headline's title as written.
-
-    """
+def score_headlines(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Compound score of each distinct headline's title as written."""
     return _score_texts(headlines, HEADLINE_KEY, "title", lexicon)
 
 
@@ -31,7 +28,7 @@ def label_from_score(score: str | Column) -> Column:
     return F.when(s > 0.05, "Positive").when(s < -0.05, "Negative").otherwise("Neutral")
 
 
-def label_headlines(headlines: DataFrame, lexicon: WordMap) -> DataFrame:
+def label_headlines(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score the lower-cased title (null as '') and label it; all-caps emphasis never applies."""
     scored = _score_texts(headlines, HEADLINE_KEY, normalize_title("title"), lexicon)
     return scored.withColumn("label", label_from_score("score"))
@@ -105,11 +102,52 @@ def impact_report(impact: DataFrame) -> DataFrame:
     )
 
 
-def score_texts(texts: DataFrame, keys: list[str], text_col: str, lexicon: WordMap, out: str = "score") -> DataFrame:
+def score_texts(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame, out: str = "score") -> DataFrame:
     """Compound score of a text column, one row per key."""
     return _score_texts(texts, keys, text_col, lexicon, out)
 
 
+def next_day_changes(daily: DataFrame) -> DataFrame:
+    """Daily rows with ``return`` and ``volume_change`` to the ticker's next row, however much later.
+
+    A change is null without a next row, with a null on either side, or when the earlier value is not above 0.
+    """
+    following = Window.partitionBy("ticker").orderBy("date")
+
+    def change(column: str) -> Column:
+        return F.when(F.col(column) > 0, F.lead(column).over(following) / F.col(column) - 1)
+
+    return daily.select("ticker", "date", change("close").alias("return"), change("volume").alias("volume_change"))
+
+
+def sentiment_impact_on_changes(sentiment: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per ticker: days with news and a price, and the slopes of next-day return and volume change on sentiment."""
+    joined = sentiment.select("ticker", "date", "sentiment").join(changes, ["ticker", "date"])
+    x = F.col("sentiment")
+    return joined.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        _slope(F.col("return"), x).alias("return_slope"),
+        _slope(F.col("volume_change"), x).alias("volume_slope"))
+
+
+def yearly_changes(trends: DataFrame) -> DataFrame:
+    """Change of filing sentiment and of average price from the year before; no row after a gap year."""
+    by_year = Window.partitionBy("ticker").orderBy("year")
+    before = {c: F.lag(c).over(by_year) for c in ("year", "sentiment", "avg_price")}
+    paired = trends.select(
+        "ticker", "year", before["year"].alias("_year_before"),
+        (F.col("sentiment") - before["sentiment"]).alias("sentiment_change"),
+        F.when(before["avg_price"] > 0, F.col("avg_price") / before["avg_price"] - 1).alias("price_change"))
+    return paired.where(F.col("_year_before") == F.col("year") - 1).drop("_year_before")
+
+
+def sentiment_by_publisher(scored: DataFrame) -> DataFrame:
+    """Mean score and number of headlines per publisher (``source``, kept exactly) and month."""
+    month = F.to_date(F.date_trunc("month", F.col("news_time")))
+    return scored.groupBy(F.col("source").alias("publisher"), month.alias("month")).agg(
+        F.avg("score").alias("sentiment"), F.count(F.lit(1)).alias("n_headlines"))
+
+
 def join_yearly_sentiment(sentiment: DataFrame, stats: DataFrame) -> DataFrame:
     """Yearly filing sentiment next to yearly price stats where business = ticker and the years match.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import prices as P
 from marketlens.operators import sentiment as S
-from marketlens.plans.common import daily_from_landed, headlines, lexicon, staged_filings
+from marketlens.plans.common import daily_from_landed, headlines, lexicon, staged_filings, staged_news
+from marketlens.sources.ingest import first_polled
 
 
 def score_headlines(spark: SparkSession, root: str) -> DataFrame:
@@ -40,26 +41,52 @@ def join_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return S.join_daily_sentiment(daily_from_landed(spark, root), daily_sentiment(spark, root))
 
 
-def news_impact(spark: SparkSession, root: str) -> DataFrame:
+def _rounded_daily_sentiment(spark: SparkSession, root: str, symbols: list[str] | None) -> DataFrame:
+    scored = S.score_headlines(headlines(spark, root, symbols), lexicon(spark, root))
+    return S.daily_sentiment(scored, digits=6)
+
+
+def news_impact(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
     """Per symbol: days with both news and a price, and the slopes of close and volume on sentiment.
 
     One lazy plan: flatten and dedupe headlines, score them on the executors,
     average per day (rounded to 6 places), join to the first bar of each day and
     fit both slopes with one partial aggregation.
     """
-    scored = S.score_headlines(headlines(spark, root), lexicon(spark, root))
-    joined = S.join_daily_sentiment(daily_from_landed(spark, root), S.daily_sentiment(scored, digits=6))
+    joined = S.join_daily_sentiment(daily_from_landed(spark, root, symbols),
+                                    _rounded_daily_sentiment(spark, root, symbols))
     return S.sentiment_impact(joined)
 
 
+def news_impact_returns(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+    """Per symbol: slopes of the next trading day's return and volume change on a day's headline sentiment.
+
+    Unlike ``news_impact``, the slopes do not depend on a symbol's price level, so symbols can be compared.
+    """
+    changes = S.next_day_changes(daily_from_landed(spark, root, symbols))
+    return S.sentiment_impact_on_changes(_rounded_daily_sentiment(spark, root, symbols), changes)
+
+
 def impact_report(spark: SparkSession, root: str) -> DataFrame:
     """News-impact slopes printed with two decimals."""
     return S.impact_report(news_impact(spark, root))
 
 
-def score_filings(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
+def sentiment_by_publisher(spark: SparkSession, root: str) -> DataFrame:
+    """Mean headline sentiment and number of headlines per publisher and month."""
+    first = first_polled(staged_news(spark, root, keep_polled_at=True))
+    return S.sentiment_by_publisher(S.score_texts(first, [*S.HEADLINE_KEY, "source"], "title", lexicon(spark, root)))
+
+
+def market_summary(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+    """Per day over all symbols: rises and falls, mean return, total volume, best and worst symbol."""
+    return P.market_summary(daily_from_landed(spark, root, symbols))
+
+
+def score_filings(spark: SparkSession, root: str, as_of: str = "2025-01-01",
+                  symbols: list[str] | None = None) -> DataFrame:
     """Compound score of each staged annual-report discussion text."""
-    texts = staged_filings(spark, root, as_of)
+    texts = staged_filings(spark, root, as_of, symbols)
     return S.score_texts(texts, ["business", "date"], "finan_cond_result_op", lexicon(spark, root))
 
 
@@ -73,11 +100,16 @@ def yearly_price_stats(spark: SparkSession, root: str) -> DataFrame:
     return P.yearly_price_stats(daily_from_landed(spark, root))
 
 
-def filing_trends(spark: SparkSession, root: str) -> DataFrame:
+def filing_trends(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
     """Per symbol and year: filing sentiment next to average close and total volume.
 
     Both sides are reduced to (symbol, year) before the join.
     """
-    sent = S.yearly_sentiment(score_filings(spark, root))
-    stats = P.yearly_price_stats(daily_from_landed(spark, root))
+    sent = S.yearly_sentiment(score_filings(spark, root, symbols=symbols))
+    stats = P.yearly_price_stats(daily_from_landed(spark, root, symbols))
     return S.join_yearly_sentiment(sent, stats).select("ticker", "year", "sentiment", "avg_price", "total_volume")
+
+
+def filing_sentiment_change(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+    """Year-over-year change of each company's report sentiment next to that of its average price."""
+    return S.yearly_changes(filing_trends(spark, root, symbols))

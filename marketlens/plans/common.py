@@ -1,23 +1,44 @@
-"""Shared building blocks of the jobs: the staged views every job starts from."""
+"""Shared building blocks of the jobs: the staged views every job starts from.
+
+``symbols`` restricts a view to some tickers; the filter is part of the scan.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.functions.sentiment import WordMap, lexicon_map
 from marketlens.operators import prices as P
 from marketlens.operators import sentiment as S
 from marketlens.sources.ingest import ingest_filings, ingest_news, ingest_prices
-from marketlens.sources.landed import read_landed, table_path
+from marketlens.sources.landed import read_landed
+
+
+def _landed(spark: SparkSession, root: str, name: str, symbols: list[str] | None) -> DataFrame:
+    return P.for_symbols(read_landed(spark, root, name), symbols)
 
 
-def staged_prices(spark: SparkSession, root: str, keep_landed_at: bool = False) -> DataFrame:
-    return ingest_prices(read_landed(spark, root, "price_bars"), keep_landed_at=keep_landed_at)
+def staged_prices(spark: SparkSession, root: str, keep_landed_at: bool = False, symbols: list[str] | None = None,
+                  first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+    """Staged price rows, of the days from ``first_day`` to ``last_day`` where given.
 
+    Bar times are text that starts with the ISO date, so the day bounds are plain text comparisons that Parquet
+    can check against its statistics before any time is parsed.
+    """
+    bars = _landed(spark, root, "price_bars", symbols)
+    if first_day is not None:
+        bars = bars.where(F.col("bar_time") >= first_day.isoformat())
+    if last_day is not None:
+        bars = bars.where(F.col("bar_time") < (last_day + dt.timedelta(days=1)).isoformat())
+    return ingest_prices(bars, keep_landed_at=keep_landed_at)
 
-def daily_from_landed(spark: SparkSession, root: str) -> DataFrame:
+
+def daily_from_landed(spark: SparkSession, root: str, symbols: list[str] | None = None,
+                      first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
     """Daily prices over every landed bar: the first bar of each (ticker, day)."""
-    return P.daily_prices(staged_prices(spark, root))
+    return P.daily_prices(staged_prices(spark, root, symbols=symbols, first_day=first_day, last_day=last_day))
 
 
 def raw_from_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -25,34 +46,24 @@ def raw_from_landed(spark: SparkSession, root: str) -> DataFrame:
     return P.raw_prices(staged_prices(spark, root, keep_landed_at=True))
 
 
-def staged_news(spark: SparkSession, root: str, keep_polled_at: bool = False) -> DataFrame:
-    return ingest_news(read_landed(spark, root, "news_feed"), keep_polled_at=keep_polled_at)
-
-
-def headlines(spark: SparkSession, root: str) -> DataFrame:
-    return S.distinct_headlines(staged_news(spark, root))
+def staged_news(spark: SparkSession, root: str, keep_polled_at: bool = False,
+                symbols: list[str] | None = None) -> DataFrame:
+    return ingest_news(_landed(spark, root, "news_feed", symbols), keep_polled_at=keep_polled_at)
 
 
-_LEXICONS: dict = {}
+def headlines(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+    return S.distinct_headlines(staged_news(spark, root, symbols=symbols))
 
 
-def _file_version(spark: SparkSession, path: str) -> tuple:
-    """(length, modification time) of a file or folder, to notice a changed table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
+def lexicon(spark: SparkSession, root: str) -> DataFrame:
+    """The sentiment word list: (token, valence)."""
+    return read_landed(spark, root, "sentiment_lexicon")
 
 
-def lexicon(spark: SparkSession, root: str) -> WordMap:
-    """The sentiment word list of ``root``; read once per version of its files."""
-    path = table_path(root, "sentiment_lexicon")
-    key = (path, _file_version(spark, path))
-    if key not in _LEXICONS:
-        _LEXICONS[key] = lexicon_map(read_landed(spark, root, "sentiment_lexicon"))
-    return _LEXICONS[key]
+def staged_filings(spark: SparkSession, root: str, as_of: str = "2025-01-01",
+                   symbols: list[str] | None = None) -> DataFrame:
+    return ingest_filings(_landed(spark, root, "filing_sections", symbols), as_of)
 
 
-def staged_filings(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
-    return ingest_filings(read_landed(spark, root, "filing_sections"), as_of)
+def days_before(as_of: str, days: int) -> dt.date:
+    return dt.date.fromisoformat(as_of) - dt.timedelta(days=days)

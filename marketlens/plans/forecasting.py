@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import forecast as FC
 from marketlens.operators import prices as P
-from marketlens.plans.common import daily_from_landed
+from marketlens.plans.common import daily_from_landed, days_before
 from marketlens.sources import tables as T
 from marketlens.sources.landed import read_landed
 
 RUN_TIME = "2025-01-01 06:00:00"
 
 
-def trailing_series(spark: SparkSession, root: str, as_of: str = "2025-01-01", days: int = 730) -> DataFrame:
+def trailing_series(spark: SparkSession, root: str, as_of: str = "2025-01-01", days: int = 730,
+                    symbols: list[str] | None = None) -> DataFrame:
     """Daily closes of the last ``days`` days, non-null, symbols with two or more points."""
-    daily = daily_from_landed(spark, root).where(F.col("close").isNotNull())
+    daily = daily_from_landed(spark, root, symbols, first_day=days_before(as_of, days)) \
+        .where(F.col("close").isNotNull())
     return FC.model_series(P.trailing_window(daily, as_of, days))
 
 
@@ -41,7 +43,7 @@ def _with_run_time(df: DataFrame, created_at: str) -> DataFrame:
 
 
 def run_forecasts(spark: SparkSession, root: str, as_of: str = "2025-01-01", created_at: str = RUN_TIME,
-                  warehouse: str | None = None) -> DataFrame:
+                  warehouse: str | None = None, symbols: list[str] | None = None) -> DataFrame:
     """Fit every symbol's last 730 days and append the forecasts with their run time; returns the rows appended.
 
     No duplicate check: a rerun appends a second row per symbol.
@@ -49,7 +51,7 @@ def run_forecasts(spark: SparkSession, root: str, as_of: str = "2025-01-01", cre
     wh = warehouse or T.fresh_warehouse(spark, "forecasts")
     path = T.ensure_tables(spark, wh, ["forecasts"])["forecasts"]
     staged = f"{T.fresh_warehouse(spark, 'new-forecasts')}/rows"
-    rows = _with_run_time(FC.forecast_all(trailing_series(spark, root, as_of)), created_at)
+    rows = _with_run_time(FC.forecast_all(trailing_series(spark, root, as_of, symbols=symbols)), created_at)
     FC.finite_forecasts(rows).write.parquet(staged)
     new_rows = T.read_table(spark, staged, T.TARGET_SCHEMAS["forecasts"])
     new_rows.write.mode("append").parquet(path)

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import utc_midnight
 from marketlens.operators import prices as P
-from marketlens.operators.prices import keep_first
-from marketlens.plans.common import staged_news, staged_prices
+from marketlens.plans.common import days_before, staged_news, staged_prices
 from marketlens.sources import tables as T
-from marketlens.sources.ingest import ingest_filings
+from marketlens.sources.ingest import first_polled, ingest_filings
 from marketlens.sources.landed import read_landed
 
 PRICE_KEY = ["ticker", "time"]
@@ -26,12 +25,6 @@ DAILY_KEY = ["ticker", "date"]
 FILING_KEY = ["business", "date"]
 
 
-def _news_first(news: DataFrame) -> DataFrame:
-    """One row per headline key: earliest poll, ties by smaller url then source."""
-    order = [F.col("polled_at").asc_nulls_last(), F.col("url").asc_nulls_last(), F.col("source").asc_nulls_last()]
-    return keep_first(news, NEWS_KEY, order).select(*NEWS_KEY, "url", "source")
-
-
 def _midnight(day: str, days_back: int) -> F.Column:
     return F.lit((dt.date.fromisoformat(day) - dt.timedelta(days=days_back)).isoformat()).cast("timestamp_ntz")
 
@@ -52,7 +45,7 @@ def daily_load(spark: SparkSession, root: str, as_of: str = "2025-01-01", wareho
 
     news = staged_news(spark, root, keep_polled_at=True)
     recent_news = news.where(F.col("news_time") >= _midnight(as_of, 2555))
-    added["raw_news"] = T.append_new(spark, _news_first(recent_news), paths["raw_news"], NEWS_KEY)
+    added["raw_news"] = T.append_new(spark, first_polled(recent_news), paths["raw_news"], NEWS_KEY)
 
     stored_raw = T.read_target(spark, paths["raw_prices"], "raw_prices")
     promoted = P.daily_prices(stored_raw.where(F.col("time") >= _midnight(as_of, 7)))
@@ -83,8 +76,8 @@ def append_new_news(spark: SparkSession, root: str, cutoff: str = "2024-07-01",
     path = T.ensure_tables(spark, wh, ["raw_news"])["raw_news"]
     news = staged_news(spark, root, keep_polled_at=True)
     before = F.col("polled_at") < utc_midnight(cutoff)
-    T.append_new(spark, _news_first(news.where(before)), path, NEWS_KEY)
-    T.append_new(spark, _news_first(news.where(~before)), path, NEWS_KEY)
+    T.append_new(spark, first_polled(news.where(before)), path, NEWS_KEY)
+    T.append_new(spark, first_polled(news.where(~before)), path, NEWS_KEY)
     return T.read_table(spark, path, T.TARGET_SCHEMAS["raw_news"])
 
 
@@ -108,7 +101,8 @@ def backfill_prices(spark: SparkSession, root: str, as_of: str = "2025-01-01", f
     """
     wh = warehouse or T.fresh_warehouse(spark, "backfill")
     paths = T.ensure_tables(spark, wh, ["raw_prices", "daily_prices"])
-    staged = staged_prices(spark, root, keep_landed_at=True)
+    staged = staged_prices(spark, root, keep_landed_at=True, first_day=days_before(as_of, to_days),
+                           last_day=days_before(as_of, from_days))
     window = P.backfill_window(staged, as_of, from_days, to_days)
     T.append_new(spark, P.raw_prices(window), paths["raw_prices"], PRICE_KEY, "raw_prices")
     stored_raw = T.read_target(spark, paths["raw_prices"], "raw_prices")

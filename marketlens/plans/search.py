@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import chunk_id, year_to_epoch_ns
-from marketlens.functions.embedding import embed
+from marketlens.functions.embedding import Encoder, hashed_words
 from marketlens.operators import filings as FL
 from marketlens.operators import retrieval as R
 from marketlens.operators.chunking import chunk_texts
 from marketlens.plans.common import staged_filings
 from marketlens.sources import snapshots as SN
 from marketlens.sources import tables as T
+from marketlens.sources.ingest import cleaned_filings, newest_filings
 from marketlens.sources.landed import read_landed
 
 FILING_KEY = ["business", "date"]
@@ -21,26 +22,29 @@ FILING_KEY = ["business", "date"]
 def filing_chunks(texts: DataFrame) -> DataFrame:
     """Chunks of staged filing texts (no-break spaces made plain): business, date, chunk_index, chunk_text.
 
-    Texts are spread over tasks before the Python chunker runs, so one large
-    filing never shares a task's Arrow batch with all the others.
+    Staged texts are already spread by company and year, so they are chunked where they are.
     """
-    plain = FL.with_plain_spaces(texts)
-    return chunk_texts(plain.repartition(*FILING_KEY), FILING_KEY, "text")
+    return chunk_texts(FL.with_plain_spaces(texts), FILING_KEY, "text")
 
 
-def chunk_records(chunks: DataFrame) -> DataFrame:
+def filing_records(newest: DataFrame, encoder: Encoder = hashed_words) -> DataFrame:
+    """Vector records of newest filings as landed: cleaned, chunked and embedded."""
+    return chunk_records(filing_chunks(cleaned_filings(newest)), encoder)
+
+
+def chunk_records(chunks: DataFrame, encoder: Encoder = hashed_words) -> DataFrame:
     """Vector records: id, values, metadata{published_timestamp, chunk_index, chunk_text}, business, date."""
     return chunks.select(
         chunk_id("business", "date", "chunk_index").alias("id"),
-        embed("chunk_text", "document").alias("values"),
+        encoder("chunk_text", "document").alias("values"),
         F.struct(year_to_epoch_ns("date").alias("published_timestamp"), F.col("chunk_index"),
                  F.col("chunk_text")).alias("metadata"),
         "business", "date",
     )
 
 
-def question_vectors(questions: DataFrame) -> DataFrame:
-    return questions.select("query_id", embed("text", "query").alias("values"))
+def question_vectors(questions: DataFrame, encoder: Encoder = hashed_words) -> DataFrame:
+    return questions.select("query_id", encoder("text", "query").alias("values"))
 
 
 def chunk_text(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +55,7 @@ def chunk_text(spark: SparkSession, root: str) -> DataFrame:
 def embed_chunks(spark: SparkSession, root: str) -> DataFrame:
     """One document-mode vector per chunk."""
     chunks = filing_chunks(staged_filings(spark, root))
-    return chunks.select("business", "date", "chunk_index", embed("chunk_text", "document").alias("values"))
+    return chunks.select("business", "date", "chunk_index", hashed_words("chunk_text", "document").alias("values"))
 
 
 def embed_questions(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +68,7 @@ def chunk_records_job(spark: SparkSession, root: str) -> DataFrame:
     return chunk_records(filing_chunks(staged_filings(spark, root)))
 
 
-def _flat(records: DataFrame) -> DataFrame:
+def flat_records(records: DataFrame) -> DataFrame:
     return records.select("id", "business", "date", F.col("metadata.chunk_index").alias("chunk_index"),
                           F.col("metadata.chunk_text").alias("chunk_text"))
 
@@ -75,31 +79,22 @@ def upsert_chunks(spark: SparkSession, root: str, warehouse: str | None = None)
     store = T.table_dir(wh, "chunk_store")
     SN.write_snapshot(spark, store, read_landed(spark, root, "chunk_store"))
     SN.upsert(spark, store, chunk_records(filing_chunks(staged_filings(spark, root))), "id")
-    return _flat(SN.read_current(spark, store))
-
-
-def _pending_chunks(spark: SparkSession, root: str, ledger: DataFrame) -> DataFrame:
-    staged = staged_filings(spark, root)
-    pending = FL.pending_filings(staged, ledger)
-    return filing_chunks(staged.join(pending, FILING_KEY, "left_semi"))
+    return flat_records(SN.read_current(spark, store))
 
 
 def mark_indexed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Append to a copy of the ledger the pending keys that yield at least one chunk."""
+    """Write the vectors of pending filings, then add the written keys to a copy of the ledger; returns the ledger."""
     wh = warehouse or T.fresh_warehouse(spark, "mark-indexed")
-    ledger_path = T.table_dir(wh, "filing_ledger")
-    read_landed(spark, root, "filing_ledger").select(*FILING_KEY).write.parquet(ledger_path)
-    ledger = spark.read.parquet(ledger_path)
-    keys = _pending_chunks(spark, root, ledger).select(*FILING_KEY).distinct()
-    T.append_new(spark, keys, ledger_path, FILING_KEY)
-    return spark.read.parquet(ledger_path)
+    index_filings(spark, root, wh)
+    return spark.read.parquet(T.table_dir(wh, "filing_ledger"))
 
 
-def index_filings(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def index_filings(spark: SparkSession, root: str, warehouse: str | None = None,
+                  encoder: Encoder = hashed_words) -> DataFrame:
     """Index filings not yet in the ledger: chunk, embed, upsert vectors, then record the keys.
 
-    Vectors are written (as a new index snapshot) before the ledger rows, so a
-    crash in between repeats work on the next run instead of losing filings.
+    Keys in the ledger are left out before any text is cleaned. Vectors are written (as a new index snapshot)
+    before the ledger rows, so a crash in between repeats work on the next run instead of losing filings.
     Returns the records written; a rerun writes nothing.
     """
     wh = warehouse or T.fresh_warehouse(spark, "index")
@@ -109,22 +104,11 @@ def index_filings(spark: SparkSession, root: str, warehouse: str | None = None)
         SN.write_snapshot(spark, store, read_landed(spark, root, "chunk_store"))
     if not T._exists(spark, ledger_path):
         read_landed(spark, root, "filing_ledger").select(*FILING_KEY).write.parquet(ledger_path)
-    written = index_pending(spark, root, store, ledger_path, wh)
-    return written
-
-
-def index_pending(spark: SparkSession, root: str, store: str, ledger_path: str, work: str,
-                  staged: DataFrame | None = None) -> DataFrame:
-    """Chunk and embed staged filings missing from the ledger, upsert them, then append their keys."""
-    from pyspark import StorageLevel
-    staged = (staged if staged is not None else staged_filings(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     ledger = spark.read.parquet(ledger_path)
-    pending = FL.pending_filings(staged, ledger)
-    chunks = filing_chunks(staged.join(pending, FILING_KEY, "left_semi"))
-    batch_path = f"{work.rstrip('/')}/batch-{SN.new_version_name()}"
-    n = T.write_counted(chunk_records(chunks), batch_path, "overwrite")
-    records = spark.read.parquet(batch_path)
-    staged.unpersist()
+    pending = newest_filings(read_landed(spark, root, "filing_sections")).join(ledger, FILING_KEY, "left_anti")
+    batch_path = f"{wh.rstrip('/')}/batch-{SN.new_version_name()}"
+    n = T.write_counted(filing_records(pending, encoder), batch_path)
+    records = T.read_table(spark, batch_path, T.TARGET_SCHEMAS["chunks"])
     if n > 0:
         SN.upsert(spark, store, records, "id")
         T.append_new(spark, records.select(*FILING_KEY).distinct(), ledger_path, FILING_KEY)
@@ -133,6 +117,29 @@ def index_pending(spark: SparkSession, root: str, store: str, ledger_path: str,
                           F.col("metadata.published_timestamp").alias("published_timestamp"), "values")
 
 
+def reembed_index(spark: SparkSession, root: str, encoder: Encoder = hashed_words,
+                  warehouse: str | None = None) -> DataFrame:
+    """Encode every stored chunk again with ``encoder`` and replace the index by the new vectors.
+
+    The new version becomes current only once all its vectors are written and found to have one length; otherwise
+    the job fails and the old index stays.
+    """
+    store = T.table_dir(warehouse or T.fresh_warehouse(spark, "reembed"), "chunk_store")
+    if not SN.exists(spark, store):
+        SN.write_snapshot(spark, store, read_landed(spark, root, "chunk_store"))
+    old = SN.read_current(spark, store)
+    new = old.withColumn("values", encoder("metadata.chunk_text", "document").cast("array<float>"))
+    SN.write_snapshot(spark, store, new.select(*old.columns), check=_one_vector_length)
+    return SN.read_current(spark, store).select(
+        "id", "business", "date", "metadata.chunk_index", "metadata.chunk_text", "values")
+
+
+def _one_vector_length(records: DataFrame) -> None:
+    found = records.agg(F.min(F.size("values")), F.max(F.size("values")), F.count_if(F.col("values").isNull())).first()
+    if found[0] != found[1] or found[2]:
+        raise ValueError(f"the encoder gave vectors of {found[0]} to {found[1]} numbers and {found[2]} nulls")
+
+
 def _hits(spark: SparkSession, root: str, k: int) -> DataFrame:
     questions = question_vectors(read_landed(spark, root, "questions"))
     chunks = read_landed(spark, root, "chunk_store")

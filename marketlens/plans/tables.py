@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from marketlens.functions.columns import utc_midnight
 from marketlens.operators import filings as FL
 from marketlens.operators import prices as P
 from marketlens.operators.sentiment import distinct_headlines
-from marketlens.plans.common import daily_from_landed, raw_from_landed, staged_filings, staged_news, staged_prices
+from marketlens.plans.common import (daily_from_landed, days_before, raw_from_landed, staged_filings, staged_news,
+                                     staged_prices)
 from marketlens.sources.landed import read_landed
 
 
@@ -43,7 +45,9 @@ def yearly_price_means(spark: SparkSession, root: str) -> DataFrame:
 def backfill_window(spark: SparkSession, root: str, as_of: str = "2025-01-01", from_days: int = 1095,
                     to_days: int = 2190) -> DataFrame:
     """Staged rows from a past range of days, closed at both ends."""
-    return P.backfill_window(staged_prices(spark, root), as_of, from_days, to_days)
+    return P.backfill_window(staged_prices(
+        spark, root, first_day=days_before(as_of, to_days), last_day=days_before(as_of, from_days)),
+        as_of, from_days, to_days)
 
 
 def combine_backfill_slices(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
@@ -53,7 +57,7 @@ def combine_backfill_slices(spark: SparkSession, root: str, as_of: str = "2025-0
 
 def trailing_window(spark: SparkSession, root: str, as_of: str = "2025-01-01", days: int = 730) -> DataFrame:
     """Daily prices from ``days`` before ``as_of`` on."""
-    return P.trailing_window(daily_from_landed(spark, root), as_of, days)
+    return P.trailing_window(daily_from_landed(spark, root, first_day=days_before(as_of, days)), as_of, days)
 
 
 def new_rows(spark: SparkSession, root: str, cutoff: str = "2024-12-01") -> DataFrame:
@@ -71,7 +75,7 @@ def page_rows(spark: SparkSession, root: str, size: int = 500, offset: int = 0)
 
 def for_symbols(spark: SparkSession, root: str, symbols: list[str] | None = ("QVZ",)) -> DataFrame:
     """Daily prices of the listed symbols (all when None)."""
-    return P.for_symbols(daily_from_landed(spark, root), None if symbols is None else list(symbols))
+    return daily_from_landed(spark, root, None if symbols is None else list(symbols))
 
 
 def calendar_filter(spark: SparkSession, root: str, year: int | None = 2021, quarter: int | None = None,
@@ -93,7 +97,8 @@ def period_rollup(spark: SparkSession, root: str, grain: str = "month") -> DataF
 
 def average_price_by_year(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     """Average daily close by company for one year, ordered by ticker."""
-    return P.average_price_by_year(daily_from_landed(spark, root), year).orderBy("ticker")
+    daily = daily_from_landed(spark, root, first_day=dt.date(year, 1, 1), last_day=dt.date(year, 12, 31))
+    return P.average_price_by_year(daily, year).orderBy("ticker")
 
 
 def distinct_symbols(spark: SparkSession, root: str) -> DataFrame:

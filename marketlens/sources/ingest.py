@@ -50,29 +50,38 @@ def filing_year(filed_at: str = "filed_at"):
     return F.year(utc_wall(filed_at))
 
 
-def ingest_filings(sections: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
-    """Newest 10-K management discussion (item 7) per company and filing year, cleaned.
+def first_polled(news: DataFrame) -> DataFrame:
+    """One row per headline (ticker, news_time, title): the earliest poll's, ties by smaller url then source."""
+    key = ["ticker", "news_time", "title"]
+    order = [F.col(c).asc_nulls_last() for c in ("polled_at", "url", "source")]
+    ranked = news.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    return ranked.where(F.col("_rank") == 1).select(*key, "url", "source")
+
 
-    Years ``year(as_of) - 6`` to ``year(as_of)`` are kept. Per (ticker, year) the row
-    with the latest ``filed_at`` wins, ties by larger ``link``; its text is cleaned
-    (entities decoded, table markers removed, blank lines collapsed) and the pair is
-    dropped when the text is null or empty after cleaning. Output:
-    (business, date, finan_cond_result_op) with ``date`` the four-digit year.
+def newest_filings(sections: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
+    """Newest 10-K management discussion (item 7) per company and filing year, as landed.
 
-    Only 10-K item-7 rows of the years in range reach the shuffle, by
-    (ticker, year).
+    Years ``year(as_of) - 6`` to ``year(as_of)`` are kept. Per (ticker, year) the row with the latest ``filed_at``
+    wins, ties by larger ``link``. Output: (business, date, filed_at, link, text) with ``date`` the four-digit
+    year. Only 10-K item-7 rows of the years in range reach the shuffle.
     """
     year_now = dt.date.fromisoformat(as_of).year
     staged = (
         sections.where((F.col("form_type") == "10-K") & (F.col("item") == "7"))
-        .select("ticker", "filed_at", "link", "text", filing_year().alias("year"))
-        .where(F.col("year").between(year_now - 6, year_now))
-    )
-    newest = Window.partitionBy("ticker", "year").orderBy(F.col("filed_at").desc(), F.col("link").desc_nulls_last())
-    chosen = staged.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
-    cleaned = chosen.select(
-        F.col("ticker").alias("business"),
-        F.format_string("%04d", F.col("year")).alias("date"),
-        clean_filing_text(F.col("text")).alias("finan_cond_result_op"),
+        .where(filing_year().between(year_now - 6, year_now))
+        .select(F.col("ticker").alias("business"), F.format_string("%04d", filing_year()).alias("date"),
+                "filed_at", "link", "text")
     )
+    newest = Window.partitionBy("business", "date").orderBy(F.col("filed_at").desc(), F.col("link").desc_nulls_last())
+    return staged.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def cleaned_filings(newest: DataFrame) -> DataFrame:
+    """(business, date, finan_cond_result_op): cleaned texts of newest filings, without those left null or empty."""
+    cleaned = newest.select("business", "date", clean_filing_text("text").alias("finan_cond_result_op"))
     return cleaned.where(F.length("finan_cond_result_op") > 0)
+
+
+def ingest_filings(sections: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
+    """Cleaned text of the newest 10-K discussion per company and filing year (see ``newest_filings``)."""
+    return cleaned_filings(newest_filings(sections, as_of))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,10 +52,16 @@ def _switch(spark: SparkSession, table: str, name: str) -> None:
     fs.create(marker, False).close()
 
 
-def write_snapshot(spark: SparkSession, table: str, df: DataFrame) -> str:
-    """Write ``df`` as a new version and make it current; returns the version path."""
+def write_snapshot(spark: SparkSession, table: str, df: DataFrame,
+                   check: Callable[[DataFrame], None] | None = None) -> str:
+    """Write ``df`` as a new version and make it current; returns the version path.
+
+    ``check`` reads the written version first and may raise, which leaves the previous version current.
+    """
     name = new_version_name()
     df.write.parquet(f"{table}/{name}")
+    if check:
+        check(spark.read.parquet(f"{table}/{name}"))
     _switch(spark, table, name)
     return f"{table}/{name}"
 
@@ -63,6 +70,11 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, table))
 
 
+def read_first(spark: SparkSession, table: str) -> DataFrame:
+    """The oldest committed version: what the table held before anything was added."""
+    return spark.read.parquet(f"{table}/{_markers(spark, table)[0]}")
+
+
 def upsert(spark: SparkSession, table: str, records: DataFrame, key: str) -> str:
     """New version = current rows whose ``key`` is not among ``records``, plus ``records``."""
     old = read_current(spark, table)

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.sentiment import score_texts
+from marketlens.plans import search
 from marketlens.plans.common import lexicon
+from marketlens.sources import snapshots as SN
 from marketlens.sources import tables as T
-from marketlens.sources.ingest import ingest_filings, ingest_news, ingest_prices
+from marketlens.sources.ingest import ingest_news, ingest_prices, newest_filings
 from marketlens.sources.landed import read_landed, stream_landed
 from marketlens.streaming.deltas import latest_per_key, read_deltas, write_delta
 
@@ -139,35 +141,51 @@ def stream_daily_sentiment(spark: SparkSession, root: str, work: str | None = No
         F.sum("n_headlines").cast("bigint").alias("n_headlines"))
 
 
+CHUNK_KEY = ["business", "date"]
+FILING_DELTA_SCHEMA = "business STRING, date STRING, filed_at TIMESTAMP, link STRING"
+
+
+def _current_records(spark: SparkSession, filings: str, records: str, record_schema: str) -> DataFrame:
+    """Chunk records of each key's newest filing over all batches; a filing landed twice counts from its first batch."""
+    order = F.struct("filed_at", "link", -F.col("batch_id"))
+    newest = read_deltas(spark, filings, FILING_DELTA_SCHEMA).groupBy(*CHUNK_KEY).agg(
+        F.max_by("batch_id", order).alias("batch_id"))
+    return read_deltas(spark, records, record_schema).join(newest, [*CHUNK_KEY, "batch_id"], "left_semi") \
+        .drop("batch_id")
+
+
 def stream_index(spark: SparkSession, root: str, work: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Chunk, embed and store only newly landed filing texts; returns the chunk rows the stream wrote.
+    """Chunk, embed and store newly landed filing texts; returns the chunk rows as they finally stand in the store.
 
-    Each micro-batch stages its sections, skips keys already in the ledger, then
-    upserts vectors before appending ledger keys, so a restart never re-records a
-    ledger row and never leaves an indexed filing unrecorded for long.
+    The landed store and ledger are the first versions of two snapshot tables. Each micro-batch writes its newest
+    filings and their chunk records under its own number, whatever earlier attempts left there. The store is then
+    the landed rows with the records of each key's newest filing put in, and the ledger the landed keys plus the
+    keys of those records, written in this order. So replays, restarts and newer filings in later batches give
+    what one batch run over all sections gives. Keys in the landed ledger are never chunked.
     """
-    from marketlens.plans import search
-    from marketlens.sources import snapshots as SN
-
     folder = work or T.fresh_warehouse(spark, "stream-index")
-    store = f"{folder}/chunk_store"
-    ledger_path = f"{folder}/filing_ledger"
-    written = f"{folder}/written"
+    store, ledger = f"{folder}/chunk_store", f"{folder}/filing_ledger"
+    filings, records = f"{folder}/batch_filings", f"{folder}/batch_records"
+    record_schema = T.TARGET_SCHEMAS["chunks"]
     if not SN.exists(spark, store):
         SN.write_snapshot(spark, store, read_landed(spark, root, "chunk_store"))
-    if not T._exists(spark, ledger_path):
-        read_landed(spark, root, "filing_ledger").select("business", "date").write.parquet(ledger_path)
-
-    def index_batch(df: DataFrame, batch_id: int) -> None:
-        staged = ingest_filings(df)
-        records = search.index_pending(spark, root, store, ledger_path, folder, staged=staged)
-        write_delta(records.select("id", "business", "date", "chunk_index", "chunk_text"), written, batch_id)
+    if not SN.exists(spark, ledger):
+        SN.write_snapshot(spark, ledger, read_landed(spark, root, "filing_ledger").select(*CHUNK_KEY))
+
+    def index_batch(sections: DataFrame, batch_id: int) -> None:
+        session = sections.sparkSession
+        landed_keys = SN.read_first(session, ledger)
+        newest = newest_filings(sections).join(landed_keys, CHUNK_KEY, "left_anti")
+        write_delta(search.filing_records(newest), records, batch_id)
+        write_delta(newest.select(*CHUNK_KEY, "filed_at", "link"), filings, batch_id)
+        current = _current_records(session, filings, records, record_schema)
+        untouched = SN.read_first(session, store).join(current.select("id"), "id", "left_anti")
+        SN.write_snapshot(session, store, untouched.unionByName(current))
+        SN.write_snapshot(session, ledger, landed_keys.unionByName(current.select(*CHUNK_KEY).distinct()))
 
     def builder(mfpt):
-        sections = stream_landed(spark, root, "filing_sections", mfpt)
-        return sections.writeStream.foreachBatch(index_batch)
+        return stream_landed(spark, root, "filing_sections", mfpt).writeStream.foreachBatch(index_batch)
 
     run(builder, f"{folder}/checkpoint", max_files_per_trigger)
-    return read_deltas(spark, written, "id STRING, business STRING, date STRING, chunk_index INT, chunk_text STRING") \
-        .drop("batch_id")
+    return search.flat_records(_current_records(spark, filings, records, record_schema))

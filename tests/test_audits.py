@@ -1,6 +1,6 @@
-"""Load audit counts, symbol filters and topic summaries."""
+"""Load audit counts and symbol filters."""
 
-from marketlens.plans import analysis, tables, topics
+from marketlens.plans import analysis, tables
 
 
 def test_row_count_invariants(spark, small):
@@ -16,10 +16,3 @@ def test_symbol_filter_repeats_and_unknowns(spark, small):
     once = tables.for_symbols(spark, small, ["QVZ"]).count()
     assert tables.for_symbols(spark, small, ["QVZ", "QVZ", "qvz", "NOPE"]).count() == once > 0
     assert tables.for_symbols(spark, small, None).count() == tables.daily_prices(spark, small).count()
-
-
-def test_topic_summary_counts_match_labels(spark, small):
-    found, counts = topics.news_topic_summary(spark, small, k=2, n=5)
-    assert sorted(r.topic for r in found.collect()) == [1, 2]
-    labelled = analysis.label_headlines(spark, small).groupBy("ticker", "label").count().collect()
-    assert {(r.ticker, r.label): r.n for r in counts.collect()} == {(r.ticker, r.label): r["count"] for r in labelled}

@@ -1,6 +1,6 @@
 """Physical plans: filters reach the scan, the flagship stays on the JVM, windows are keyed."""
 
-from marketlens.plans import analysis, tables
+from marketlens.plans import analysis, search, tables
 
 
 def _plan(df):
@@ -20,6 +20,14 @@ def test_flagship_has_no_python_step(spark, small):
 
 def test_windows_have_partition_keys(spark, small):
     for df in (tables.daily_prices(spark, small), tables.calendar_tail(spark, small), tables.ordered_series(spark, small)):
-        for line in _plan(df).splitlines():
-            if "Window [" in line:
-                assert "partitionBy" not in line or "[]" not in line.split("partitionBy")[-1][:4]
+        plan = _plan(df)
+        assert "Window [" in plan and "Exchange SinglePartition" not in plan
+
+
+def test_slices_scan_once_and_day_bounds_reach_the_scan(spark, small):
+    assert _plan(tables.combine_backfill_slices(spark, small)).count("FileScan") == 1
+    assert "GreaterThanOrEqual(bar_time,2019-01-03)" in _plan(tables.backfill_window(spark, small))
+
+
+def test_filing_texts_are_shuffled_once_for_chunking(spark, small):
+    assert _plan(search.chunk_text(spark, small)).count("Exchange hashpartitioning") == 1

@@ -1,13 +1,18 @@
 """Chunking, embeddings and nearest-chunk search."""
 
+import hashlib
+import re
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from marketlens.functions.embedding import hash_vector
+from marketlens.functions.embedding import hashed_words
 from marketlens.operators import retrieval as R
 from marketlens.operators.chunking import split_text
 from marketlens.plans import search
 from marketlens.session import new_work_dir
+from marketlens.sources import snapshots
 
 
 def test_split_without_separators():
@@ -25,10 +30,18 @@ def test_blank_text_gives_no_chunks():
     assert split_text("   \n\n  ") == []
 
 
-def test_hash_vectors():
-    a, b = hash_vector("Margins fell, Margins!"), hash_vector("margins FELL margins")
-    assert np.allclose(a, b) and abs(np.linalg.norm(a) - 1) < 1e-6
-    assert not hash_vector("   ").any() and not hash_vector(None).any()
+def _word_vector(text):
+    vector = np.zeros(768)
+    for word in re.findall(r"\w+", (text or "").lower()):
+        vector[int(hashlib.md5(word.encode()).hexdigest(), 16) % 768] += 1
+    return vector / (np.linalg.norm(vector) or 1)
+
+
+def test_hashed_word_vectors(spark):
+    texts = ["Margins fell, Margins!", "margins FELL margins", "a café_2024 b b b", "   ", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    for r in df.select("i", hashed_words("t").alias("v")).collect():
+        assert np.allclose(r.v, _word_vector(texts[r.i]), atol=1e-6) and len(r.v) == 768
 
 
 def test_top_k_scores(spark):
@@ -47,6 +60,7 @@ def test_top_k_matches_bruteforce_across_blocks(spark):
     got = R.top_k_similar(q, c, 5, chunks_per_group=40, questions_per_block=10).collect()
     q32, c32 = qv.astype(np.float32).astype(float), cv.astype(np.float32).astype(float)
     sims = (q32 / np.linalg.norm(q32, axis=1)[:, None]) @ (c32 / np.linalg.norm(c32, axis=1)[:, None]).T
+    assert len({(r.query_id, r.rank) for r in got}) == len(got) == 37 * 5
     for r in got:
         order = sorted(range(len(cv)), key=lambda j: (-round(sims[r.query_id, j], 6), f"c{j:03d}"))
         assert r.id == f"c{order[r.rank - 1]:03d}"
@@ -60,7 +74,7 @@ def test_approximate_recall(spark):
     q = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(qv)], "query_id long, values array<float>")
     c = spark.createDataFrame([(f"c{i:03d}", v.tolist()) for i, v in enumerate(cv)], "id string, values array<float>")
     exact = {(r.query_id, r.id) for r in R.top_k_similar(q, c, 5).collect()}
-    approx = R.approx_top_k_similar(q, c, 5, list_size=50, n_probe=4).collect()
+    approx = R.approx_top_k_similar(q, c, 5, n_lists=12, n_probe=4).collect()
     assert len({(r.query_id, r.id) for r in approx} & exact) / len(exact) >= 0.9
 
 
@@ -87,3 +101,48 @@ def test_context_in_rank_order(spark, small, k):
     for qid, r in ctx.items():
         texts = [h.chunk_text for h in sorted(hits.where(f"query_id = {qid}").collect(), key=lambda h: h.rank)]
         assert r.context == "\n".join(texts) and r.n_hits == len(texts) <= k
+
+
+def test_marked_filings_have_vectors(spark, small):
+    wh = new_work_dir(spark, "test-mark")
+    before = spark.read.parquet(f"{small}/filing_ledger.parquet").select("business", "date").collect()
+    after = search.mark_indexed(spark, small, warehouse=wh).collect()
+    added = set(after) - set(before)
+    assert len(after) == len(before) + len(added) and added
+    stored = {(r.business, r.date) for r in snapshots.read_current(spark, f"{wh}/chunk_store").collect()}
+    assert {tuple(r) for r in added} <= stored
+
+
+def test_upsert_replaces_by_id(spark):
+    table = new_work_dir(spark, "test-upsert")
+    frame = lambda rows: spark.createDataFrame(rows, "id string, v int")
+    snapshots.write_snapshot(spark, table, frame([("a", 1), ("b", 1)]))
+    snapshots.upsert(spark, table, frame([("b", 2), ("c", 2)]), "id")
+    assert sorted(map(tuple, snapshots.read_current(spark, table).collect())) == [("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_reembedding_takes_a_callers_encoder(spark, small):
+    def text_length(text, mode):
+        return F.array(F.length(text).cast("float"), F.lit(float(mode == "document")).cast("float"))
+
+    wh = new_work_dir(spark, "test-reembed")
+    rows = search.reembed_index(spark, small, text_length, wh).collect()
+    assert rows and all(r["values"] == [len(r.chunk_text), 1.0] for r in rows)
+
+    def uneven(text, mode):
+        return F.array_repeat(F.lit(1.0), F.length(text))
+
+    with pytest.raises(ValueError):
+        search.reembed_index(spark, small, uneven, wh)
+    kept = snapshots.read_current(spark, f"{wh}/chunk_store").collect()
+    assert {len(r["values"]) for r in kept} == {2}
+
+
+def test_prompts_hold_context_and_question(spark, small):
+    texts = {r.query_id: r.text for r in spark.read.parquet(f"{small}/questions.parquet").collect()}
+    contexts = {r.query_id: r.context for r in search.build_context(spark, small).collect()}
+    rows = search.retrieve_context(spark, small).collect()
+    assert {r.query_id for r in rows} == contexts.keys() and rows
+    for r in rows:
+        assert r.context == contexts[r.query_id]
+        assert r.context in r.prompt and f"Question: {texts[r.query_id] or ''}\n" in r.prompt

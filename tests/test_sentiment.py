@@ -5,12 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.functions.sentiment import lexicon_from_dict, score_texts
+from marketlens.functions.sentiment import score_texts
 from marketlens.operators import sentiment as S
 from marketlens.plans import analysis
-from marketlens.plans.common import headlines, staged_filings
+from marketlens.plans.common import headlines, lexicon, staged_filings
 
-WORDS = {"good": 1.9, "bad": -2.5, "growth": 1.6, "fine": 0.8, "great": 3.1, "no": -1.2, "doubt": -1.5}
 
 # Sums of word valences worked out by hand; the score is sum / sqrt(sum^2 + 15).
 WORKED = {
@@ -38,9 +37,13 @@ WORKED = {
 }
 
 
+def _word_list(spark, words):
+    return spark.createDataFrame(list(words.items()), "token string, valence double")
+
+
 def _score(spark, texts, words):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
-    rows = score_texts(df, ["id"], "t", lexicon_from_dict(words)).collect()
+    rows = score_texts(df, ["id"], "t", _word_list(spark, words)).collect()
     return {r.id: r.score for r in rows}
 
 
@@ -103,7 +106,7 @@ def test_news_on_non_trading_day_is_dropped(spark):
 
 
 def test_scoring_adds_no_shuffle_after_headline_dedupe(spark, small):
-    scored = S.score_headlines(headlines(spark, small), lexicon_from_dict(WORDS))
+    scored = S.score_headlines(headlines(spark, small), lexicon(spark, small))
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan

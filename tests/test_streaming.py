@@ -5,10 +5,11 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.plans import analysis
+from marketlens.plans import analysis, search
 from marketlens.operators import prices as P
 from marketlens.plans.common import staged_prices
 from marketlens.session import new_work_dir
+from marketlens.sources import snapshots
 from marketlens.streaming import jobs
 
 
@@ -52,9 +53,9 @@ def test_daily_prices_stream_equals_batch_after_restart(spark, small):
 def test_news_stream_equals_batch(spark, small):
     landing = _split_landing(spark, small, "news_feed", 3, "polled_at")
     streamed = jobs.stream_news(spark, landing, max_files_per_trigger=1)
-    from marketlens.plans.loads import _news_first
+    from marketlens.sources.ingest import first_polled
     from marketlens.plans.common import staged_news
-    batch = _news_first(staged_news(spark, small, keep_polled_at=True))
+    batch = first_polled(staged_news(spark, small, keep_polled_at=True))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
@@ -67,3 +68,39 @@ def test_sentiment_stream_equals_batch(spark, small):
     batch = {(r.ticker, r.date): (round(r.sentiment, 9), r.n_headlines)
              for r in analysis.daily_sentiment(spark, small).collect()}
     assert streamed == batch
+
+
+def _index_state(spark, rows, store, ledger):
+    """Returned rows, store and ledger in comparable form."""
+    keep = ["id", "business", "date", "chunk_index", "chunk_text"]
+    stored = store.select("id", "metadata.chunk_text", "values").collect()
+    return (sorted(tuple(r[c] for c in keep) for r in rows.collect()),
+            sorted((r.id, r.chunk_text, tuple(r["values"])) for r in stored), sorted(map(tuple, ledger.collect())))
+
+
+def test_index_stream_survives_replays_and_newer_filings(spark, small):
+    # Made-up sections: a company's second report of the year lands in a later file and is shorter than the first.
+    landing = new_work_dir(spark, "landing-index")
+    for table in ("chunk_store", "filing_ledger"):
+        spark.read.parquet(f"{small}/{table}.parquet").write.parquet(f"{landing}/{table}.parquet")
+    sections = spark.read.parquet(f"{small}/filing_sections.parquet")
+    made_up = [("NEWCO", "10-K", "2023-02-01", "a", "7", "Revenue grew. " * 90), ("NEWCO", "10-K", "2023-05-01", "b", "7", "Revised."),
+               ("GONE", "10-K", "2023-02-01", "c", "7", "Margins fell."), ("GONE", "10-K", "2023-05-01", "d", "7", "")]
+    later = spark.createDataFrame(made_up, "ticker string, form_type string, day string, link string, item string, text string") \
+        .select("ticker", "form_type", F.to_timestamp("day").alias("filed_at"), "link", "item", "text")
+    folder = f"{landing}/filing_sections.parquet"
+    sections.unionByName(later.where("link IN ('a', 'c')")).coalesce(1).write.parquet(f"{folder}/part=1")
+    work = new_work_dir(spark, "stream-index-test")
+    jobs.stream_index(spark, landing, work=work, max_files_per_trigger=1)
+    # A lost commit makes the restarted stream run its last batch again.
+    last = max((name for name in os.listdir(f"{work}/checkpoint/commits") if name.isdigit()), key=int)
+    os.remove(f"{work}/checkpoint/commits/{last}")
+    later.where("link IN ('b', 'd')").coalesce(1).write.parquet(f"{folder}/part=2")
+    rows = jobs.stream_index(spark, landing, work=work, max_files_per_trigger=1)
+    streamed = _index_state(spark, rows, snapshots.read_current(spark, f"{work}/chunk_store"),
+                            snapshots.read_current(spark, f"{work}/filing_ledger"))
+    wh = new_work_dir(spark, "batch-index")
+    batch = search.index_filings(spark, landing, warehouse=wh)
+    assert streamed == _index_state(spark, batch, snapshots.read_current(spark, f"{wh}/chunk_store"),
+                                    spark.read.parquet(f"{wh}/filing_ledger"))
+    assert [r[4] for r in streamed[0] if r[1] in ("NEWCO", "GONE")] == ["Revised."]
