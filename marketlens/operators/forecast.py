@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 AR_LAGS = 5
@@ -158,6 +158,58 @@ def forecast_all(series: DataFrame, arima: bool = True, sarima: bool = True) ->
     return series.select("ticker", "date", "close").groupBy("ticker").applyInPandas(fit, schema)
 
 
+def monthly_origins(closes: DataFrame) -> DataFrame:
+    """Each series' last row of a calendar month that has a later row: (ticker, origin, target_date, last_close, actual_close)."""
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    following = closes.select("ticker", F.col("date").alias("origin"), F.lead("date").over(by_date).alias("target_date"),
+                              F.col("close").alias("last_close"), F.lead("close").over(by_date).alias("actual_close"))
+    return following.where(F.trunc("target_date", "month") > F.trunc("origin", "month"))
+
+
+def backtest(closes: DataFrame, days: int = 730, on_error: str = "skip") -> DataFrame:
+    """Forecast the close after each month's last row from the ``days`` days up to it, with both models.
+
+    ``closes`` has (ticker, date, close) without nulls. Every (ticker, origin) is a group of its own, bounded by the
+    trading days of its window. Rows reach the origins of their own and the following months by an equality join.
+    With ``on_error='raise'`` a failed fit ends the job; otherwise its row is left out.
+    """
+    if on_error not in ("skip", "raise"):
+        raise ValueError("on_error must be 'skip' or 'raise'")
+    origins = monthly_origins(closes)
+    months = F.sequence(F.trunc(F.date_sub("origin", days), "month"), F.trunc("origin", "month"), F.expr("INTERVAL 1 MONTH"))
+    windows = origins.select("ticker", "origin", F.explode(months).alias("_month"))
+    points = closes.withColumn("_month", F.trunc("date", "month")).join(windows, ["ticker", "_month"]).where(
+        F.col("date").between(F.date_sub("origin", days), F.col("origin")))
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        y = pdf.sort_values("date")["close"].to_numpy(dtype=float)
+        row = {"ticker": pdf["ticker"].iloc[:1], "origin": pdf["origin"].iloc[:1]}
+        try:
+            both = [arima_forecast(y), sarima_forecast(y)] if len(y) > 1 else []
+            if both and not np.isfinite(both).all():
+                raise ValueError(f"no finite forecast for {row['ticker'].iloc[0]} at {row['origin'].iloc[0]}")
+        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+            if on_error == "raise":
+                raise
+            both = []
+        if not both:
+            return pd.DataFrame(columns=["ticker", "origin", "arima_forecast", "sarima_forecast"])
+        return pd.DataFrame({**row, "arima_forecast": both[0], "sarima_forecast": both[1]})
+
+    fitted = points.select("ticker", "origin", "date", "close").groupBy("ticker", "origin").applyInPandas(
+        fit, "ticker string, origin date, arima_forecast double, sarima_forecast double")
+    return origins.join(fitted, ["ticker", "origin"]).select(
+        "ticker", "origin", "target_date", "last_close", "arima_forecast", "sarima_forecast", "actual_close")
+
+
+def backtest_errors(backtested: DataFrame) -> DataFrame:
+    """Per ticker: mean absolute error of both models and of repeating the last close."""
+    errors = {"arima_mae": "arima_forecast", "sarima_mae": "sarima_forecast", "last_close_mae": "last_close"}
+    return backtested.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_origins"),
+        *[F.avg(F.abs(F.col(column) - F.col("actual_close"))).alias(name) for name, column in errors.items()])
+
+
 def latest_forecast(forecasts: DataFrame) -> DataFrame:
     """Newest forecast per ticker: latest date, then latest created_at (nulls oldest), then larger forecasts."""
     from marketlens.operators.prices import keep_first

@@ -102,3 +102,18 @@ def latest_forecast(spark: SparkSession, root: str) -> DataFrame:
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """How close stored forecasts came to the realised close, per symbol and model."""
     return FC.forecast_accuracy(read_landed(spark, root, "forecast_log"), daily_from_landed(spark, root))
+
+
+def backtest_forecasts(spark: SparkSession, root: str, on_error: str = "skip", warehouse: str | None = None,
+                       symbols: list[str] | None = None) -> DataFrame:
+    """Month by month over each symbol's history: both models' next-close forecasts and what the close became.
+
+    The mean absolute errors per symbol, also of repeating the last close, are written to the table
+    ``backtest_errors`` under ``warehouse``.
+    """
+    wh = warehouse or T.fresh_warehouse(spark, "backtest")
+    closes = daily_from_landed(spark, root, symbols).where(F.col("close").isNotNull()).select("ticker", "date", "close")
+    FC.backtest(closes, on_error=on_error).write.parquet(f"{wh}/backtest")
+    rows = spark.read.parquet(f"{wh}/backtest")
+    FC.backtest_errors(rows).write.parquet(f"{wh}/backtest_errors")
+    return rows

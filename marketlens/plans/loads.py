@@ -96,7 +96,7 @@ def backfill_prices(spark: SparkSession, root: str, as_of: str = "2025-01-01", f
                     to_days: int = 2555, warehouse: str | None = None) -> DataFrame:
     """Append a past range of bars to raw_prices, then rebuild daily_prices from all of raw_prices.
 
-    One job with no paging: the range filter is pushed into the scan, the dedupe
+    One job with no paging: the day range is checked in the scan, the dedupe
     is one shuffle, and the daily table is rewritten from full history.
     """
     wh = warehouse or T.fresh_warehouse(spark, "backfill")

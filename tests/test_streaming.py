@@ -94,7 +94,8 @@ def test_index_stream_survives_replays_and_newer_filings(spark, small):
     jobs.stream_index(spark, landing, work=work, max_files_per_trigger=1)
     # A lost commit makes the restarted stream run its last batch again.
     last = max((name for name in os.listdir(f"{work}/checkpoint/commits") if name.isdigit()), key=int)
-    os.remove(f"{work}/checkpoint/commits/{last}")
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{work}/checkpoint/commits/{name}")
     later.where("link IN ('b', 'd')").coalesce(1).write.parquet(f"{folder}/part=2")
     rows = jobs.stream_index(spark, landing, work=work, max_files_per_trigger=1)
     streamed = _index_state(spark, rows, snapshots.read_current(spark, f"{work}/chunk_store"),
