@@ -48,23 +48,17 @@ def _residuals(w: np.ndarray, params: np.ndarray, s: int = SEASON) -> np.ndarray
 
     Returns an array of shape (batch, L) with column 0 (pre-sample) zero.
     """
-    a, A, m, M = (params[:, j][:, None] for j in range(4))
-    n = len(w)
-    e = np.zeros((params.shape[0], n))
-    wpad = np.concatenate([np.zeros(s + 1), w])  # wpad[k + s + 1] = w[k]
-
-    def wl(k):
-        return wpad[k + s + 1]
-
+    a, A, m, M = params.T
+    n, start = len(w), s + 1
+    padded = np.concatenate([np.zeros(start), w])
+    now, last, season, both = (padded[start - lag:start - lag + n, None] for lag in (0, 1, s, s + 1))
+    explained = now - a * last - A * season + a * A * both
+    # One row per time step, after the zeros that stand before the series.
+    e, mM = np.zeros((start + n, len(params))), m * M
     for k in range(1, n):
-        ar = w[k] - a[:, 0] * wl(k - 1) - A[:, 0] * wl(k - s) + a[:, 0] * A[:, 0] * wl(k - s - 1)
-        ma = m[:, 0] * e[:, k - 1]
-        if k - s >= 0:
-            ma = ma + M[:, 0] * e[:, k - s]
-        if k - s - 1 >= 0:
-            ma = ma + m[:, 0] * M[:, 0] * e[:, k - s - 1]
-        e[:, k] = ar - ma
-    return e
+        at = start + k
+        e[at] = explained[k] - (m * e[at - 1] + M * e[at - s] + mM * e[at - s - 1])
+    return e[start:].T
 
 
 def _css(w: np.ndarray, params: np.ndarray) -> np.ndarray:
