@@ -190,7 +190,10 @@ def backtest(closes: DataFrame, days: int = 730, on_error: str = "skip") -> Data
             return pd.DataFrame(columns=["ticker", "origin", "arima_forecast", "sarima_forecast"])
         return pd.DataFrame({**row, "arima_forecast": both[0], "sarima_forecast": both[1]})
 
-    fitted = points.select("ticker", "origin", "date", "close").groupBy("ticker", "origin").applyInPandas(
+    # A series is small but slow to fit, so the session's number of shuffle partitions holds: Spark would merge them.
+    spread = points.select("ticker", "origin", "date", "close").repartition(
+        int(closes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ticker", "origin")
+    fitted = spread.groupBy("ticker", "origin").applyInPandas(
         fit, "ticker string, origin date, arima_forecast double, sarima_forecast double")
     return origins.join(fitted, ["ticker", "origin"]).select(
         "ticker", "origin", "target_date", "last_close", "arima_forecast", "sarima_forecast", "actual_close")

@@ -187,14 +187,20 @@ def distinct_symbols(df: DataFrame, column: str = "ticker") -> DataFrame:
     return symbols.select(F.row_number().over(Window.orderBy("ticker")).alias("position"), "ticker")
 
 
-def page(daily: DataFrame, size: int = 500, offset: int = 0, order: tuple[str, ...] = ("ticker", "date")) -> DataFrame:
-    """Rows ``offset+1 .. offset+size`` of the table in a total order, with their position.
+def page(daily: DataFrame, size: int = 500, offset: int = 0) -> DataFrame:
+    """Rows ``offset+1 .. offset+size`` of the table by ticker, then date, with their position.
 
-    Uses a top-(offset+size) per partition and one merge, never a full sort.
+    Each ticker's row count says at which position it starts, so however deep a page lies, only the tickers on it
+    are sorted. The counts are one row per listed symbol.
     """
-    window = daily.orderBy(*order).offset(offset).limit(size)
-    pos = F.row_number().over(Window.orderBy(*order)) + F.lit(offset)
-    return window.select(pos.cast("bigint").alias("row_num"), *daily.columns)
+    ends = F.sum("n").over(Window.orderBy("of").rowsBetween(Window.unboundedPreceding, 0))
+    tickers = daily.groupBy(F.col("ticker").alias("of")).agg(F.count(F.lit(1)).alias("n")) \
+        .select("of", (ends - F.col("n")).alias("start"), ends.alias("end"))
+    on_page = tickers.where((F.col("end") > offset) & (F.col("start") < offset + size))
+    rows = daily.join(on_page, F.col("ticker").eqNullSafe(F.col("of")))
+    position = F.col("start") + F.row_number().over(Window.partitionBy("ticker").orderBy("date"))
+    return rows.select(position.alias("row_num"), *daily.columns).where(
+        F.col("row_num").between(offset + 1, offset + size))
 
 
 def new_rows(batch: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:

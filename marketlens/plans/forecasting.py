@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import clean_filing_text, utc_wall
+from marketlens.operators import direction as D
 from marketlens.operators import forecast as FC
 from marketlens.operators import prices as P
-from marketlens.plans.common import daily_from_landed, days_before
+from marketlens.operators import sentiment as S
+from marketlens.plans.common import daily_from_landed, days_before, lexicon, staged_news
+from marketlens.sources import snapshots as SN
 from marketlens.sources import tables as T
 from marketlens.sources.landed import read_landed
 
 RUN_TIME = "2025-01-01 06:00:00"
+FORECAST = ["ticker", "date", "arima_forecast", "sarima_forecast"]
 
 
 def trailing_series(spark: SparkSession, root: str, as_of: str = "2025-01-01", days: int = 730,
@@ -58,40 +63,35 @@ def run_forecasts(spark: SparkSession, root: str, as_of: str = "2025-01-01", cre
     return new_rows
 
 
-def _copy_log(spark: SparkSession, root: str, wh: str) -> str:
-    path = T.table_dir(wh, "forecasts")
-    read_landed(spark, root, "forecast_log").write.mode("overwrite").parquet(path)
-    return path
-
-
 def append_forecasts(spark: SparkSession, root: str, as_of: str = "2025-01-01", created_at: str = RUN_TIME,
                      warehouse: str | None = None) -> DataFrame:
     """Append a run's finite forecasts to a copy of the forecast log; old rows stay untouched."""
-    wh = warehouse or T.fresh_warehouse(spark, "append-forecasts")
-    path = _copy_log(spark, root, wh)
+    path = T.table_dir(warehouse or T.fresh_warehouse(spark, "append-forecasts"), "forecasts")
+    read_landed(spark, root, "forecast_log").write.mode("overwrite").parquet(path)
     rows = _with_run_time(FC.forecast_all(trailing_series(spark, root, as_of)), created_at)
     FC.finite_forecasts(rows).write.mode("append").parquet(path)
     return T.read_table(spark, path, T.TARGET_SCHEMAS["forecasts"])
 
 
+def _replaced_log(spark: SparkSession, root: str, fresh: DataFrame, warehouse: str) -> DataFrame:
+    """A copy of the forecast log, as a snapshot table, after its replacement by ``fresh`` unless that is empty."""
+    table = T.table_dir(warehouse, "forecast_versions")
+    SN.write_snapshot(spark, table, read_landed(spark, root, "forecast_log").select(*FORECAST))
+    SN.replace_unless_empty(spark, table, fresh.select(*FORECAST))
+    return SN.read_current(spark, table)
+
+
 def replace_forecasts(spark: SparkSession, root: str, cutoff: str = "2024-12-20",
                       warehouse: str | None = None) -> DataFrame:
     """Replace a copy of the forecast log with its rows created since ``cutoff``, unless there are none."""
-    wh = warehouse or T.fresh_warehouse(spark, "replace-forecasts")
-    path = _copy_log(spark, root, wh)
-    table = T.read_table(spark, path, T.TARGET_SCHEMAS["forecasts"])
-    fresh = table.where(F.col("created_at") >= F.lit(cutoff).cast("timestamp_ntz"))
-    T.replace_unless_empty(spark, fresh, path, wh)
-    return T.read_table(spark, path).select("ticker", "date", "arima_forecast", "sarima_forecast")
+    fresh = read_landed(spark, root, "forecast_log").where(F.col("created_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return _replaced_log(spark, root, fresh, warehouse or T.fresh_warehouse(spark, "replace-forecasts"))
 
 
 def retrain_forecasts(spark: SparkSession, root: str, years: int = 2, warehouse: str | None = None) -> DataFrame:
     """Fit every symbol's last two calendar years and replace the forecast table unless nothing came out."""
-    wh = warehouse or T.fresh_warehouse(spark, "retrain")
-    path = _copy_log(spark, root, wh)
     fresh = FC.finite_forecasts(FC.forecast_all(calendar_series(spark, root, years)))
-    T.replace_unless_empty(spark, fresh, path, wh)
-    return T.read_table(spark, path).select("ticker", "date", "arima_forecast", "sarima_forecast")
+    return _replaced_log(spark, root, fresh, warehouse or T.fresh_warehouse(spark, "retrain"))
 
 
 def latest_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -117,3 +117,45 @@ def backtest_forecasts(spark: SparkSession, root: str, on_error: str = "skip", w
     rows = spark.read.parquet(f"{wh}/backtest")
     FC.backtest_errors(rows).write.parquet(f"{wh}/backtest_errors")
     return rows
+
+
+def _scored_headlines(spark: SparkSession, root: str, symbols: list[str] | None) -> DataFrame:
+    """Headline scores by the day a headline was both published and first polled."""
+    first = staged_news(spark, root, keep_polled_at=True, symbols=symbols).groupBy(*S.HEADLINE_KEY).agg(
+        F.min("polled_at").alias("polled_at"))
+    scored = S.score_texts(first, [*S.HEADLINE_KEY, "polled_at"], "title", lexicon(spark, root))
+    known = F.greatest(F.to_date("news_time"), F.to_date(utc_wall("polled_at")))
+    return scored.select("ticker", known.alias("date"), "score")
+
+
+def _scored_reports(spark: SparkSession, root: str, symbols: list[str] | None) -> DataFrame:
+    """Scores of all annual-report discussions by filing day, amended and replaced ones included."""
+    sections = P.for_symbols(read_landed(spark, root, "filing_sections"), symbols)
+    reports = sections.where((F.col("form_type") == "10-K") & (F.col("item") == "7")).groupBy(
+        "ticker", "filed_at", "link").agg(F.max("text").alias("text")).withColumn("text", clean_filing_text("text"))
+    scored = S.score_texts(reports.where(F.length("text") > 0), ["ticker", "filed_at", "link"], "text", lexicon(spark, root))
+    return scored.select("ticker", F.to_date(utc_wall("filed_at")).alias("date"), "score")
+
+
+def predict_direction(spark: SparkSession, root: str, cutoff: str = "2024-07-01", model: str = "logistic",
+                      warehouse: str | None = None, symbols: list[str] | None = None) -> DataFrame:
+    """Probability that each symbol's next close is higher, for every day from ``cutoff`` on.
+
+    ``model`` is ``logistic`` or ``boosted trees``. Both learn from the days whose next close is older than
+    ``cutoff``, and how well each did afterwards is written to the table ``direction_accuracy`` under ``warehouse``.
+    """
+    if model not in D.MODELS:
+        raise ValueError(f"model must be one of {list(D.MODELS)}")
+    wh = warehouse or T.fresh_warehouse(spark, "direction")
+    D.known_features(daily_from_landed(spark, root, symbols), _scored_headlines(spark, root, symbols),
+                     _scored_reports(spark, root, symbols)).write.parquet(f"{wh}/direction_features")
+    known = spark.read.parquet(f"{wh}/direction_features")
+    day = F.lit(cutoff).cast("date")
+    training, scored = known.where(F.col("next_date") < day), known.where(F.col("date") >= day)
+    probabilities = {name: f"p_{k}" for k, name in enumerate(D.MODELS)}
+    for name, column in probabilities.items():
+        scored = D.rise_probability(scored, training, name, column)
+    scored.select("ticker", "date", "up", *probabilities.values()).write.parquet(f"{wh}/direction")
+    rows = spark.read.parquet(f"{wh}/direction")
+    D.direction_accuracy(rows, probabilities).write.parquet(f"{wh}/direction_accuracy")
+    return rows.select("ticker", "date", F.col(probabilities[model]).alias("probability"), "up")

@@ -15,6 +15,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.sources.tables import write_counted
+
 MARKERS = "_committed"
 
 
@@ -66,6 +68,15 @@ def write_snapshot(spark: SparkSession, table: str, df: DataFrame,
     return f"{table}/{name}"
 
 
+def replace_unless_empty(spark: SparkSession, table: str, df: DataFrame) -> int:
+    """Make ``df`` the table's current version unless it has no rows; returns its number of rows."""
+    name = new_version_name()
+    n = write_counted(df, f"{table}/{name}")
+    if n > 0:
+        _switch(spark, table, name)
+    return n
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, table))
 

@@ -8,8 +8,6 @@ stored (one anti join), so a rerun after a failure adds nothing twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,19 +132,6 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]
     return int(obs.get["n"])
 
 
-def replace_unless_empty(spark: SparkSession, new_rows: DataFrame, path: str, staging_root: str) -> int:
-    """Replace the table at ``path`` with ``new_rows`` unless they are empty; returns rows written.
-
-    The new rows are first written to a staging folder, so an overwrite never reads
-    the table it replaces, and a crash leaves either the old table or the staged copy.
-    """
-    staged = f"{staging_root.rstrip('/')}/staged-{os.path.basename(path.rstrip('/'))}"
-    n = write_counted(new_rows, staged, "overwrite")
-    if n > 0:
-        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-    return n
-
-
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV files with one header line; fields with commas, quotes or line breaks are quoted, quotes doubled."""
     (df.write.mode("overwrite")

@@ -84,3 +84,12 @@ def test_one_row_symbol_is_skipped(spark):
     got = forecast_all(model_series(df.withColumn("volume", F.lit(1)))).collect()
     assert [r.ticker for r in got] == ["GOOD"]
     assert got[0].date == dt.date(2024, 2, 10)
+
+
+def test_pages_cover_every_row_once_in_order(spark):
+    rows = [(t, dt.date(2024, 1, 1) + dt.timedelta(days=i), float(i), i) for t in ("B", None, "A", "C") for i in range(7)]
+    daily = spark.createDataFrame(rows, "ticker string, date date, close double, volume bigint")
+    pages = [sorted(map(tuple, P.page(daily, 5, offset).collect())) for offset in range(0, 30, 5)]
+    expected = sorted(rows, key=lambda r: (r[0] or "", r[1]))
+    assert [len(p) for p in pages] == [5, 5, 5, 5, 5, 3]
+    assert [r for p in pages for r in p] == [(n + 1, *row) for n, row in enumerate(expected)]
