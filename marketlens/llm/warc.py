@@ -2,7 +2,7 @@
 
 Each archive opens with a skippable Zstandard frame that holds a dictionary built from sampled records;
 every record is a frame of its own compressed with it, so any record can be read alone and small pages
-still compress well. Archives go through Spark's text writer, which commits whole tasks to any file
+still compress well. An archive holds a limited number of records, because a reader takes it whole. Archives go through Spark's text writer, which commits whole tasks to any file
 system; the separator it puts behind each record is an empty skippable frame, which readers pass over.
 Pages whose payload another record holds are written as revisits that refer to it.
 """
@@ -81,26 +81,25 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000) -> None:
-    """Write ``pages`` (``page_id``, ``url``, ``html``) as archives under ``path``, one for each task."""
+def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, archive_records: int = 5000) -> None:
+    """Write ``pages`` (``page_id``, ``url``, ``html``) under ``path``, in archives of up to ``archive_records`` records."""
     dictionary = build_dictionary(pages)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-        compressor, first = zstandard.ZstdCompressor(level=3, dict_data=shared), True
+        compressor, written = zstandard.ZstdCompressor(level=3, dict_data=shared), 0
+        opening = struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary
         for batch in batches:
-            found = [compressor.compress(record(page_id, url, payload, digest, refers_to, date))
-                     for page_id, url, payload, digest, refers_to in
-                     batch.astype({"page_id": "Int64", "refers_to": "Int64"}).astype(object)
-                     .where(lambda b: b.notna(), None).itertuples(index=False)]
-            if first and found:
-                found.insert(0, struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
-                first = False
+            rows = batch.astype({"page_id": "Int64", "refers_to": "Int64"}).astype(object).where(lambda b: b.notna(), None)
+            found = [compressor.compress(record(*row, date)) for row in rows.itertuples(index=False)]
+            for k in range(-written % archive_records, len(found), archive_records):
+                found[k] = opening + found[k]
+            written += len(found)
             yield pd.DataFrame({"frame": found})
 
-    (with_originals(pages, min_revisit_bytes).mapInPandas(frames, "frame binary")
-     .select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path))
+    (with_originals(pages, min_revisit_bytes).mapInPandas(frames, "frame binary").select(F.col("frame").cast("string"))
+     .write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", archive_records).text(path))
 
 
 def records_of(archive: bytes, payloads: bool = True) -> Iterator[tuple]:

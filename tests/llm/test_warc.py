@@ -33,7 +33,15 @@ def test_archives_are_plain_zstandard_with_an_embedded_dictionary(spark, tmp_pat
     archive = next((tmp_path / "archives").glob("part-*")).read_bytes()
     size = int.from_bytes(archive[4:8], "little")
     shared = zstandard.ZstdCompressionDict(archive[8:8 + size])
-    first = zstandard.ZstdDecompressor(dict_data=shared).decompressobj().decompress(archive[8 + size + len(warc.SEPARATOR):])
+    first = zstandard.ZstdDecompressor(dict_data=shared).decompressobj().decompress(archive[8 + size:])
     assert first.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and first.endswith(b"</html>\r\n\r\n")
     texts = {r.page_id: bytes(r.payload).decode() for r in warc.read_archives(spark, str(tmp_path / "archives")).collect()}
     assert texts == {i: f"<html>{i}</html>" * 9 for i in range(50)}
+
+
+def test_a_task_writes_as_many_archives_as_its_records_need(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://e/", f"<html>{i}</html>") for i in range(25)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "archives"), archive_records=4)
+    counts = [len(list(warc.records_of(p.read_bytes()))) for p in (tmp_path / "archives").glob("part-*") if p.stat().st_size]
+    assert sum(counts) == 25 and max(counts) == 4
+    assert {r.page_id for r in warc.read_archives(spark, str(tmp_path / "archives")).collect()} == set(range(25))
