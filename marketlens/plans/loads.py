@@ -29,6 +29,10 @@ def _midnight(day: str, days_back: int) -> F.Column:
     return F.lit((dt.date.fromisoformat(day) - dt.timedelta(days=days_back)).isoformat()).cast("timestamp_ntz")
 
 
+def _append_prices(spark: SparkSession, staged: DataFrame, path: str) -> int:
+    return T.append_new(spark, P.raw_prices(staged), path, PRICE_KEY, "raw_prices", source=staged)
+
+
 def daily_load(spark: SparkSession, root: str, as_of: str = "2025-01-01", warehouse: str | None = None) -> DataFrame:
     """Stage landed prices, headlines and filings and promote the last week of prices.
 
@@ -40,8 +44,8 @@ def daily_load(spark: SparkSession, root: str, as_of: str = "2025-01-01", wareho
     wh = warehouse or T.fresh_warehouse(spark, "daily-load")
     paths = T.ensure_tables(spark, wh, ["raw_prices", "raw_news", "daily_prices", "raw_filings"])
     added = {}
-    raw = P.raw_prices(staged_prices(spark, root, keep_landed_at=True))
-    added["raw_prices"] = T.append_new(spark, raw, paths["raw_prices"], PRICE_KEY, "raw_prices")
+    staged = staged_prices(spark, root, keep_landed_at=True)
+    added["raw_prices"] = _append_prices(spark, staged, paths["raw_prices"])
 
     news = staged_news(spark, root, keep_polled_at=True)
     recent_news = news.where(F.col("news_time") >= _midnight(as_of, 2555))
@@ -64,8 +68,8 @@ def append_new_prices(spark: SparkSession, root: str, cutoff: str = "2024-12-01"
     path = T.ensure_tables(spark, wh, ["raw_prices"])["raw_prices"]
     staged = staged_prices(spark, root, keep_landed_at=True)
     before = F.col("landed_at") < utc_midnight(cutoff)
-    T.append_new(spark, P.raw_prices(staged.where(before)), path, PRICE_KEY, "raw_prices")
-    T.append_new(spark, P.raw_prices(staged.where(~before)), path, PRICE_KEY, "raw_prices")
+    _append_prices(spark, staged.where(before), path)
+    _append_prices(spark, staged.where(~before), path)
     return T.read_target(spark, path, "raw_prices")
 
 
@@ -104,7 +108,7 @@ def backfill_prices(spark: SparkSession, root: str, as_of: str = "2025-01-01", f
     staged = staged_prices(spark, root, keep_landed_at=True, first_day=days_before(as_of, to_days),
                            last_day=days_before(as_of, from_days))
     window = P.backfill_window(staged, as_of, from_days, to_days)
-    T.append_new(spark, P.raw_prices(window), paths["raw_prices"], PRICE_KEY, "raw_prices")
+    _append_prices(spark, window, paths["raw_prices"])
     stored_raw = T.read_target(spark, paths["raw_prices"], "raw_prices")
     T.write_target(P.daily_prices(stored_raw), paths["daily_prices"], "daily_prices", "overwrite")
     return T.read_target(spark, paths["daily_prices"], "daily_prices")

@@ -108,27 +108,24 @@ def write_counted(df: DataFrame, path: str, mode: str = "append") -> int:
     return int(obs.get["n"])
 
 
-def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], name: str | None = None) -> int:
+def append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], name: str | None = None,
+               source: DataFrame | None = None) -> int:
     """Append batch rows whose key is not yet stored at ``path``; never updates. Returns rows added.
 
     The batch must already hold one row per key. Null key parts never match, as in
     SQL equality. For a year-partitioned target (``name`` in ``YEAR_PARTITIONED``)
-    the batch is materialised once, its years are read (a handful of values), and
-    only the stored partitions of those years are scanned for existing keys.
+    only the stored partitions of the batch's years are scanned for existing keys. The years are read from
+    ``source``, the rows that the batch was picked from, where given: that takes one column and no shuffle of rows.
     """
     if name not in YEAR_PARTITIONED:
         existing = spark.read.parquet(path).select(*keys)
-        fresh = batch.join(existing, keys, "left_anti")
-        return write_counted(fresh, path, "append")
-    from pyspark import StorageLevel
-
-    staged = with_partition(batch, name).persist(StorageLevel.MEMORY_AND_DISK)
-    years = [r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None]
+        return write_counted(batch.join(existing, keys, "left_anti"), path, "append")
+    dated = with_partition(batch if source is None else source, name)
+    years = [r[0] for r in dated.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None]
     existing = stored_keys(spark, path, name, keys, years)
-    fresh = staged.join(existing, [*keys, PARTITION_COLUMN], "left_anti")
+    fresh = with_partition(batch, name).join(existing, [*keys, PARTITION_COLUMN], "left_anti")
     obs = Observation("rows_written")
     fresh.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
-    staged.unpersist()
     return int(obs.get["n"])
 
 
