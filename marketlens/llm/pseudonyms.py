@@ -20,13 +20,18 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,9}+",
     "address": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)",
-    "date": r"(?<![\w./-])(?:\d{4}([-/])[01]\d\1[0-3]\d|[0-3]\d([./])[01]\d\2\d{4})(?!\d|[./-]\d)",
+    "date": r"(?<![\w./-])(?:\d{4}(?:-[01]\d-|/[01]\d/)[0-3]\d|[0-3]\d(?:\.[01]\d\.|/[01]\d/)\d{4})(?!\d|[./-]\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}+(?!\w)",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\w)"
              r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}+(?!\w)",
     "key": r"(?<!\w)(?=[a-f]*\d)[0-9a-f]{32,64}(?!\w)",
 }
+# Neighbouring numbers, of which some may be cards; they end where another kind of value starts.
+PATTERNS["cards"] = (r"(?<![\w.+-])(?=\d(?:[ -]?\d){12})\d{1,19}+(?!\w)"
+                     rf"(?:[ -](?!{'|'.join(PATTERNS.values())})\d{{1,19}}+(?!\w))*+")
+# How cards are written: in one piece or in groups that don't start with a year; the longer form last.
+CARDS = [r"^(?:\d{13,19}|(?!1[5-9]|2[01])\d{4}(?:([ -])\d{4}\1\d{4}\1\d{4}|([ -])\d{6}\2\d{4,5}))(?!\d)",
+         r"^(?!1[5-9]|2[01])\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{3}(?!\d)"]
 ANY = "|".join(PATTERNS.values())
 ROUNDS = 8
 FIRST_DAY, BLOCK_DAYS, BLOCKS = "1900-01-01", 30 * 487, 5  # dates stay within their block of forty years
@@ -112,14 +117,55 @@ def check_digit(digits: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _valid_card(value: Column) -> Column:
+    return _let(_bare(value), lambda d: F.length(d).between(13, 19) & (
+        check_digit(F.substr(d, F.lit(1), F.length(d) - 1)) == F.substr(d, F.length(d))))
+
+
 def _card(value: Column, key: str) -> Column:
-    def replaced(digits: Column) -> Column:
-        body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-        fresh = _let(permuted_text(body, key), lambda b: F.concat(b, check_digit(b)))
-        return F.when(check_digit(body) == F.substr(digits, F.length(digits)), _let(fresh, lambda f: _dressed(value, f))) \
-            .otherwise(value)
+    body = _let(_bare(value), lambda d: F.substr(d, F.lit(1), F.length(d) - 1))
+    fresh = _let(_let(body, lambda b: permuted_text(b, key)), lambda b: F.concat(b, check_digit(b)))
+    return _let(fresh, lambda f: _dressed(value, f))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """Neighbouring numbers with every card among them replaced, and how many, as a struct of ``new`` and ``changed``.
+
+    Where none is written in a usual form, all numbers together may be one card in groups of other sizes.
+    """
+    def card_at(groups: Column, k: Column) -> Column:
+        ahead = F.array_join(F.slice(groups, k + 1, F.lit(5)), "")
+        written = _let(ahead, lambda text: F.array(*[F.regexp_extract(text, form, 0) for form in CARDS]))
+        valid = F.filter(written, lambda c: F.when(c != "", _valid_card(c)).otherwise(False))
+        return F.transform(valid, lambda c: F.struct(
+            c.alias("card"), k.alias("start"), (k + F.size(F.split(c, "[ -]"))).alias("end")))
+
+    def apart(taken: Column, cards: Column) -> Column:
+        """Of cards that overlap, the first."""
+        free = (F.size(cards) > 0) & (F.coalesce(F.try_element_at(taken, F.lit(-1))["end"], F.lit(0)) <= cards[0]["start"])
+        return F.when(free, F.concat(taken, F.slice(cards, 1, 1))).otherwise(taken)
+
+    def replaced(groups: Column, taken: Column) -> Column:
+        def up_to(card: Column, k: Column) -> Column:
+            start = F.when(k > 0, F.get(taken, k - 1)["end"]).otherwise(0)
+            behind = F.regexp_extract(F.get(groups, card["end"] - 1), "[ -]?$", 0)
+            return F.concat(F.array_join(F.slice(groups, start + 1, card["start"] - start), ""), _card(card["card"], key), behind)
+
+        rest = F.slice(groups, F.element_at(taken, -1)["end"] + 1, F.size(groups))
+        return F.concat(F.array_join(F.transform(taken, up_to), ""), F.array_join(rest, ""))
+
+    def changed(groups: Column) -> Column:
+        cards = F.transform(groups, lambda _, k: card_at(groups, k))
+        none = F.array().cast("array<struct<card: string, start: int, end: int>>")
+        return _let(F.aggregate(cards, none, apart), lambda taken: (
+            F.when(F.size(taken) > 0, _change(replaced(groups, taken), F.size(taken)))
+            .when(_valid_card(value), _change(_card(value, key), F.lit(1))).otherwise(_change(value, F.lit(0)))))
+
+    return _let(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), changed)
+
 
-    return _let(_bare(value), replaced)
+def _change(new: Column, changed: Column) -> Column:
+    return F.struct(new.alias("new"), changed.cast("int").alias("changed"))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -152,15 +198,16 @@ def _email(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value; a value that fails its check stays."""
+    """What replaces a found value (``new``) and how many values changed in it; what fails its check stays."""
     digits = _let(permuted_text(_bare(value), key), lambda f: _dressed(value, f))
-    return (F.when(value.contains("@"), _email(value, key))
-            .when(value.rlike(rf"^(?:{OCTET}\.){{3}}{OCTET}$"), _address(value, key))
-            .when(value.rlike(r"^(\d{4}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]\d{4})$"), _date(value, key))
-            .when(value.rlike(r"^[0-9a-f]{32,}$"), permuted_text(value, key, alphabet=6))
-            .when(value.rlike(r"^\d([ -]?\d){12,}$"), _card(value, key))
-            .when(value.rlike(r"^(000|666|9\d\d)-\d\d-\d{4}$"), value)
-            .otherwise(digits))
+    one = (F.when(value.contains("@"), _email(value, key))
+           .when(value.rlike(rf"^(?:{OCTET}\.){{3}}{OCTET}$"), _address(value, key))
+           .when(value.rlike(r"^(\d{4}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]\d{4})$"), _date(value, key))
+           .when(value.rlike(r"^[0-9a-f]{32,}$"), permuted_text(value, key, alphabet=6))
+           .when(value.rlike(r"^(000|666|9\d\d)-\d\d-\d{4}$"), value)
+           .otherwise(digits))
+    cards = value.rlike(r"^\d[\d -]*$") & ~value.rlike(r"^(\d{4}-\d\d-\d\d|\d{3}-\d\d-\d{4}|\d{3}-\d{3}[ -]?\d{4}|\d{32,})$")
+    return F.when(cards, _cards(value, key)).otherwise(_let(one, lambda new: _change(new, new != value)))
 
 
 def pseudonymized(text: Column, key: str) -> Column:
@@ -168,13 +215,11 @@ def pseudonymized(text: Column, key: str) -> Column:
 
     Null texts stay null with a count of 0; texts without personal values stay as they are.
     """
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    changed = _let(found, lambda values: F.struct(values.alias("old"), F.transform(
-        values, lambda v: pseudonym(v, key)).alias("new")))
-    joined = _let(changed, lambda c: F.struct(
+    changes = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda v: pseudonym(v, key))
+    joined = _let(changes, lambda c: F.struct(
         F.array_join(F.zip_with(F.split(text, ANY, -1), c["new"], lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
         .alias("text"),
-        F.size(F.filter(F.zip_with(c["old"], c["new"], lambda a, b: a != b), lambda x: x)).alias("replaced")))
+        F.aggregate(c["changed"], F.lit(0), lambda a, b: a + b).alias("replaced")))
     return F.when(text.rlike("[0-9@]"), joined).otherwise(F.struct(text.alias("text"), F.lit(0).alias("replaced")))
 
 

@@ -52,3 +52,24 @@ def test_character_counts_follow_the_text(spark):
     row = p.pseudonymize(documents, "k").first()
     assert row.n_chars == len(row.text) and row.p == "k"
     assert p.pseudonymize(documents.limit(0), "k").count() == 0
+
+
+def test_cards_beside_other_numbers(spark):
+    """Numbers next to a card neither hide it nor change. All values are made up for the test."""
+    card, grouped, short = "4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"
+    texts = {f"{card} {card}": 2, f"{grouped} {grouped}": 2, f"{card} 12/27": 1, f"{grouped} 12/27 123": 1,
+             f"2024 {grouped} 123": 1, f"12 {short} {grouped}, {card} 2nd": 3, "41111111 11111111": 1,
+             f"{card} 078-05-1120": 2, f"{card} 10.20.30.40": 2, f"{card} 1985-02-28": 2, f"555-123-4567 {card}": 2,
+             "1990 1991 1992 1993 1994 1995 1996": 0, "1234567890123456789012 1": 0}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", p.pseudonymized(F.col("t"), "k").alias("p"))
+    found = {r.t: r.p for r in rows.collect()}
+    fresh = found[f"{card} {card}"].text.split()[0]
+    assert valid_card(fresh) and found[f"{card} 12/27"].text == f"{fresh} 12/27"
+    for text, count in texts.items():
+        new = found[text].text
+        assert found[text].replaced == count, (text, new)
+        assert "10.20" in text or shape(new) == shape(text)  # parts of addresses have one to three digits
+        assert card not in new and grouped not in new and short not in new
+    spaced = " ".join(fresh[k:k + 4] for k in range(0, 16, 4))
+    assert found[f"2024 {grouped} 123"].text == f"2024 {spaced} 123"
+    assert found[f"{grouped} 12/27 123"].text == f"{spaced} 12/27 123"
