@@ -20,13 +20,14 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,9}+",
     "address": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)",
-    "date": r"(?<![\w./-])(?:\d{4}(?:-[01]\d-|/[01]\d/)[0-3]\d|[0-3]\d(?:\.[01]\d\.|/[01]\d/)\d{4})(?!\d|[./-]\d)",
+    "date": r"(?<![\w./-])(?:\d{4}(?:-[01]\d-|/[01]\d/)[0-3]\d|[0-3]\d(?:\.[01]\d\.|/[0-3]\d/)\d{4})(?!\d|[./-]\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\w)"
-             r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}+(?!\w)",
-    "key": r"(?<!\w)(?=[a-f]*\d)[0-9a-f]{32,64}(?!\w)",
+    "key": r"(?<!\w)(?=[a-fA-F]*\d)[0-9a-fA-F]{32,64}(?!\w)",
 }
-# Neighbouring numbers, of which some may be cards; they end where another kind of value starts.
+# Phone numbers, of seven to fifteen digits after a plus, and neighbouring numbers, of which some may be cards.
+# Both end where another kind of value starts.
+PATTERNS["phone"] = (r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\w)"
+                     rf"|(?<!\w)\+\d(?:\)?(?:[ .-](?!{'|'.join(PATTERNS.values())}))?\(?\d){{6,14}}(?!\w)")
 PATTERNS["cards"] = (r"(?<![\w.+-])(?=\d(?:[ -]?\d){12})\d{1,19}+(?!\w)"
                      rf"(?:[ -](?!{'|'.join(PATTERNS.values())})\d{{1,19}}+(?!\w))*+")
 # How cards are written: in one piece or in groups that don't start with a year; the longer form last.
@@ -176,18 +177,35 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Dates from 1900 to 2099; others, and days that the calendar lacks, stay."""
-    def replaced(layout: str) -> Column:
-        day = F.try_to_timestamp(value, F.lit(layout)).cast("date")
-        number = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
+    """Dates from 1900 to 2099; others, and days that the calendar lacks, stay.
+
+    With slashes the day comes first, or the month where only that is a date. Dates of the second kind stay
+    of that kind: their day is after the twelfth, and the permutation is repeated until it is again.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def moved(number: Column) -> Column:
         within = F.pmod(number, F.lit(BLOCK_DAYS))
-        moved = permuted_pair(F.floor(within / 487), within % 487, (BLOCK_DAYS // 487, 487), key)
-        fresh = _let(moved, lambda m: F.date_format(
-            F.date_add(F.lit(FIRST_DAY).cast("date"), (number - within + m["left"] * 487 + m["right"]).cast("int")), layout))
-        return F.when((number >= 0) & (number < BLOCKS * BLOCK_DAYS), fresh).otherwise(value)
+        pair = permuted_pair(F.floor(within / 487), within % 487, (BLOCK_DAYS // 487, 487), key)
+        return _let(pair, lambda m: (number - within + m["left"] * 487 + m["right"]).cast("int"))
+
+    def late(number: Column) -> Column:
+        return F.dayofmonth(F.date_add(first, number)) > 12
+
+    def repeated(number: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(99)), moved(number), lambda n, _: F.when(late(n), n).otherwise(moved(n)))
+
+    def replaced(layout: str, move: Callable = moved, otherwise: Column = value) -> Column:
+        def fresh(number: Column) -> Column:
+            known = (number >= 0) & (number < BLOCKS * BLOCK_DAYS)
+            return F.when(number.isNull(), otherwise).when(known, F.date_format(F.date_add(first, move(number)), layout)) \
+                .otherwise(value)
+
+        return _let(F.datediff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), first), fresh)
 
     return (F.when(value.rlike(r"^\d{4}-"), replaced("yyyy-MM-dd")).when(value.rlike(r"^\d{4}/"), replaced("yyyy/MM/dd"))
-            .when(value.contains("."), replaced("dd.MM.yyyy")).otherwise(replaced("dd/MM/yyyy")))
+            .when(value.contains("."), replaced("dd.MM.yyyy"))
+            .otherwise(replaced("dd/MM/yyyy", otherwise=replaced("MM/dd/yyyy", repeated))))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -203,7 +221,7 @@ def pseudonym(value: Column, key: str) -> Column:
     one = (F.when(value.contains("@"), _email(value, key))
            .when(value.rlike(rf"^(?:{OCTET}\.){{3}}{OCTET}$"), _address(value, key))
            .when(value.rlike(r"^(\d{4}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]\d{4})$"), _date(value, key))
-           .when(value.rlike(r"^[0-9a-f]{32,}$"), permuted_text(value, key, alphabet=6))
+           .when(value.rlike(r"^[0-9a-fA-F]{32,}$"), permuted_text(value, key, alphabet=6))
            .when(value.rlike(r"^(000|666|9\d\d)-\d\d-\d{4}$"), value)
            .otherwise(digits))
     cards = value.rlike(r"^\d[\d -]*$") & ~value.rlike(r"^(\d{4}-\d\d-\d\d|\d{3}-\d\d-\d{4}|\d{3}-\d{3}[ -]?\d{4}|\d{32,})$")

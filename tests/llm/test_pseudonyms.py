@@ -1,4 +1,5 @@
 import re
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -73,3 +74,20 @@ def test_cards_beside_other_numbers(spark):
     spaced = " ".join(fresh[k:k + 4] for k in range(0, 16, 4))
     assert found[f"2024 {grouped} 123"].text == f"2024 {spaced} 123"
     assert found[f"{grouped} 12/27 123"].text == f"{spaced} 12/27 123"
+
+
+def test_month_first_dates_upper_case_keys_and_foreign_phones(spark):
+    """All values are made up for the test."""
+    values = ["12/31/1999", "12/15/1999", "0F3A" * 9, "+33 6 12 34 56 78", "+34 612345678", "+44 (0)20 7946 0958"]
+    same = ["31/31/1999", "02/30/1999", "+12 345", "+1234567890123456"]
+    days = [f"{m:02}/{d:02}/{y}" for y in (1999, 2000) for m in range(1, 13) for d in range(13, 29)]
+    beside = ["+33 6 12 34 56 78 12/31/1999"]
+    rows = spark.createDataFrame([(t,) for t in values + same + days + beside], "t string")
+    found = {r.t: r.p for r in rows.select("t", p.pseudonymized(F.col("t"), "k").alias("p")).collect()}
+    for value in values:
+        assert found[value].replaced == 1 and found[value].text != value
+        assert re.sub("[A-F]", "A", shape(found[value].text)) == re.sub("[A-F]", "A", shape(value))
+    assert [found[v].text for v in same] == same
+    fresh = [datetime.strptime(found[v].text, "%m/%d/%Y") for v in days]
+    assert len(set(fresh)) == len(days) and all(d.day > 12 for d in fresh)
+    assert found[beside[0]].text == f"{found[values[3]].text} {found[values[0]].text}"
