@@ -11,8 +11,8 @@ of its answer.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.characters import tally, word_hashes
-from marketlens.llm.corpus import read_table
+from marketlens.llm.corpus import collected, materialize, read_table
 
 BLOCK = 16  # items in a block
 FLAGS = 1 << 18  # hash values that a first look at a passage's terms tells apart
@@ -49,23 +49,37 @@ class Postings:
         return pairs, np.bincount(places, self.parts[at], pairs.size)
 
 
+@dataclass
+class Statistics:
+    """What scores depend on besides an item itself: figures over the whole benchmark."""
+
+    items: int
+    mean_length: float
+    longest: int
+    frequency: np.ndarray  # how many items have each term of an index, by ascending term
+
+
 class ItemIndex:
-    """Inverted index of items given as (id, question, answer)."""
+    """Inverted index of items given as (id, question, answer).
 
-    def __init__(self, items: list[tuple], threshold: float, k1: float = 1.2, b: float = 0.75):
+    An index of a part of the benchmark needs the ``whole`` one's statistics, so that scores don't depend on the part.
+    """
+
+    def __init__(self, items: list[tuple], threshold: float, k1: float = 1.2, b: float = 0.75,
+                 whole: Statistics | None = None):
         self.ids, self.threshold = [i for i, _, _ in items], threshold
         halves = [(word_hashes(q), word_hashes(a)) for _, q, a in items]
         self.words = [tuple(np.unique(half) for half in both) for both in halves]
         texts = [word_pairs(np.concatenate(both)) for both in halves]
         lengths = np.array([t.size for t in texts])
-        self.stride = max(64, int(lengths.max()))
         self.vocabulary, places = np.unique(np.concatenate(texts), return_inverse=True)
         size, self.cells = self.vocabulary.size, len(items) // BLOCK + 1
         keys, often = np.unique(np.repeat(np.arange(len(items)), lengths) * size + places, return_counts=True)
         targets, terms = np.divmod(keys, size)
-        frequency = np.bincount(terms, minlength=size)
-        rarity = np.log1p((len(items) - frequency + 0.5) / (frequency + 0.5))
-        room = k1 * (1 - b + b * lengths / lengths.mean())
+        whole = whole or Statistics(len(items), lengths.mean(), int(lengths.max()), np.bincount(terms, minlength=size))
+        self.stride, frequency = max(64, whole.longest), whole.frequency
+        rarity = np.log1p((whole.items - frequency + 0.5) / (frequency + 0.5))
+        room = k1 * (1 - b + b * lengths / whole.mean_length)
         parts = rarity[terms] * often * (k1 + 1) / (often + room[targets])
         parts /= np.bincount(targets, parts, len(items))[targets]
         self.items = Postings.build(terms, targets, parts, size)
@@ -159,31 +173,62 @@ def with_answers(items: DataFrame) -> DataFrame:
                         F.array_join(F.slice(words, half + 1, F.size(words)), " ").alias("answer"))
 
 
-def indexes(items: DataFrame, threshold: float, max_items: int) -> list[ItemIndex]:
-    """Indexes over all items (``item_id``, ``question``, ``answer``), each of about ``max_items`` at most."""
-    count = items.count()
-    parts = -(-count // max_items)
-    found = []
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == part).collect()
-        rows = [(r["item_id"], r["question"], r["answer"]) for r in rows if word_hashes(r["question"]).size]
-        if rows:
-            found.append(ItemIndex(rows, threshold))
-    return found
+def item_terms(questions: pd.Series, answers: pd.Series) -> pd.Series:
+    """All terms of each item as an index sees them; null without a word in the question."""
+    def terms(question: str | None, answer: str | None) -> np.ndarray | None:
+        words = word_hashes(question)
+        return word_pairs(np.concatenate([words, word_hashes(answer)])).view(np.int64) if words.size else None
+
+    return pd.Series([terms(*both) for both in zip(questions, answers)], dtype=object)
+
+
+def indexes(items: DataFrame, threshold: float, max_items: int) -> Iterator[ItemIndex]:
+    """Indexes over all items (``item_id``, ``question``, ``answer``), one by one, each of about ``max_items`` at most."""
+    def rows_of(part: DataFrame) -> list[tuple]:
+        rows = part.select("item_id", "question", "answer").collect()
+        return [tuple(r) for r in rows if word_hashes(r["question"]).size]
+
+    parts = -(-items.count() // max_items)
+    if parts <= 1:
+        if rows := rows_of(items):
+            yield ItemIndex(rows, threshold)
+        return
+    part = F.pmod(F.xxhash64("item_id", "question"), F.lit(parts))
+    known = materialize(items.select("item_id", "question", "answer", part.alias("part"), F.pandas_udf(item_terms, "array<long>")(
+        "question", "answer").alias("terms")).where("terms is not null"), "benchmark-items")
+    often = materialize(known.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count(),
+                        "benchmark-terms")
+    whole = known.agg(F.count("*"), F.avg(F.size("terms")), F.max(F.size("terms"))).first()
+    for k in range(parts):
+        own = known.where(F.col("part") == k)
+        if rows := rows_of(own):
+            terms = collected(often.join(own.select(F.explode("terms").alias("term")), "term", "left_semi"))
+            order = np.argsort(terms["term"].to_numpy(np.int64).view(np.uint64))
+            yield ItemIndex(rows, threshold, whole=Statistics(*whole, terms["count"].to_numpy(np.int64)[order]))
 
 
 def leaked_items(text: Column, items: DataFrame, threshold: float = 0.6, overlap: float = 0.7,
                  max_items: int = 20_000) -> Column:
     """An array of the benchmark items that each text holds; empty for clean, null and empty texts.
 
-    ``max_items`` bounds what is sent to the tasks at once: a larger benchmark is searched index by index.
-    Items without a word can't be held, and one of a single word only by a text of that word alone; repeated
-    items are reported as often as they occur.
+    ``max_items`` bounds what a process holds at once: a larger benchmark is indexed, sent and searched part by
+    part, with the same scores. Items without a word can't be held, and one of a single word only by a text of
+    that word alone; repeated items are reported as often as they occur.
     """
-    def search(index: ItemIndex) -> Column:
-        return F.pandas_udf(lambda texts: texts.map(lambda t: index.leaks(t, overlap)), LEAK)(text)
-
-    return reduce(F.concat, map(search, indexes(items, threshold, max_items)), F.array().cast(LEAK))
+    context = SparkSession.active().sparkContext
+    parts = [context.broadcast(index) for index in indexes(items, threshold, max_items)]
+
+    def search(texts: pd.Series) -> pd.Series:
+        found = [[] for _ in texts]
+        for part in parts:
+            index = part.value
+            for leaks, t in zip(found, texts):
+                leaks += index.leaks(t, overlap)
+            if len(parts) > 1 and part._path:
+                del index, part._value  # read again for the next texts
+        return pd.Series(found, dtype=object)
+
+    return F.pandas_udf(search, LEAK)(text) if parts else F.array().cast(LEAK)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -57,3 +57,21 @@ def test_large_benchmarks_are_searched_in_parts(spark):
     found = texts.select(d.leaked_items(texts.text, items, max_items=7).alias("leaks")).collect()
     assert [[leak.item_id for leak in r.leaks] for r in found] == [[i] for i in range(30)]
     assert texts.select(d.leaked_items(texts.text, items.limit(0)).alias("x")).where("size(x) > 0").count() == 0
+
+
+def test_scores_do_not_depend_on_the_parts(spark):
+    rng = random.Random(3)
+    items = [(i, " ".join(f"w{rng.randrange(40)}" for _ in range(rng.randint(8, 90))), f"so it is {i % 4}") for i in range(40)]
+    texts = []
+    for _, question, answer in items:  # copies altered so much that some are near the threshold
+        words = f"{question} {answer}".split()
+        texts.append((" ".join("x" if rng.random() < 0.15 else w for w in words),))
+    benchmark = spark.createDataFrame(items, "item_id long, question string, answer string")
+    documents = spark.createDataFrame(texts, "text string")
+
+    def found(max_items):
+        leaks = d.leaked_items(documents.text, benchmark, overlap=0.5, max_items=max_items)
+        return [sorted(map(tuple, r.leaks)) for r in documents.select(leaks.alias("leaks")).collect()]
+
+    whole = found(100)
+    assert 0 < sum(map(bool, whole)) < len(items) and found(9) == whole
