@@ -40,10 +40,12 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str, key: str = "
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and how many characters they decode to."""
+    """Token ids of every document, and the length and SHA-256 digest of the text that they decode to."""
     content = bpe.tokenizer_content()
     tokens = docs.select("doc_id", bpe.encoded(F.col("text"), content).alias("token_ids"))
-    return tokens.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids")
+    texts = tokens.select("*", bpe.decoded(F.col("token_ids"), content).alias("decoded"))
+    return texts.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
+                        F.length("decoded").alias("decoded_chars"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -1,4 +1,7 @@
+from hashlib import sha256
+
 import corpus_pipeline
+from marketlens.llm import bpe
 from tests.llm.tables import write
 
 
@@ -17,3 +20,11 @@ def test_stages_keep_clean_documents_and_act_on_the_rest(spark, tmp_path):
     ids = set(range(40))
     assert kept == [ids | {100, 101, 104}, ids | {101, 104}, ids | {104}, ids | {104}, ids | {104}]
     assert corpus_pipeline.run(spark, root).count() == 41
+
+
+def test_tokens_are_decoded(spark):
+    documents = spark.createDataFrame([(1, "The tide rose at the harbour."), (2, "")], "doc_id long, text string")
+    encoder = bpe.encoder(bpe.tokenizer_content())
+    for row in corpus_pipeline.tokenize(spark, documents, "").collect():
+        text = encoder.decode(row.token_ids)
+        assert (row.decoded_chars, row.decoded_sha256) == (len(text), sha256(text.encode()).hexdigest())
