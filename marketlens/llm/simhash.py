@@ -127,10 +127,12 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 def keep_first(documents: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest ``doc_id``, with all its columns.
 
-    Rows that repeat a ``doc_id`` count as one document. Rows without an id stay, once for each text.
+    A row is known by its id and its text, so different texts under one id, and rows without an id, are
+    documents of their own; rows without an id come after all others.
     """
-    found = near_duplicates(documents, words, max_bits)
-    others = found.where("doc_id <> component_id").select("doc_id").distinct()
-    nameless = F.when(F.col("doc_id").isNull(), F.coalesce("text", F.lit("")))
-    return (documents.join(others, "doc_id", "left_anti").withColumn("nameless text", nameless)
-            .dropDuplicates(["doc_id", "nameless text"]).select(*documents.columns))
+    text = F.coalesce("text", F.lit(""))
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.unhex(F.md5(text)).alias("digest"))
+    found = near_duplicates(documents.select(row.alias("doc_id"), "text"), words, max_bits)
+    others = found.where("doc_id <> component_id").select(F.col("doc_id").alias("row key")).distinct()
+    return (documents.withColumn("row key", row).join(others, "row key", "left_anti")
+            .dropDuplicates(["row key"]).select(*documents.columns))

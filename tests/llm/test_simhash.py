@@ -63,3 +63,12 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == documents.columns
     assert sorted(map(str, kept.select("doc_id").toPandas()["doc_id"].astype("Int64"))) == ["2", "9", "<NA>"]
     assert simhash.keep_first(documents.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    tide = " ".join(f"tide{k}" for k in range(60))
+    ship = " ".join(f"ship{k}" for k in range(60))
+    town = " ".join(f"town{k}" for k in range(60))
+    rows = [(1, tide), (2, tide.upper()), (2, ship), (None, town), (None, town.upper()), (None, ship.upper())]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, town), (1, tide), (2, ship)]
