@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.corpus import read_table
 
 END = "\n"  # marks a word's end inside the encoder; byte symbols never include it
-CACHED_PIECES = 500_000
+CACHED_PIECES, CACHED_LENGTH = 250_000, 32  # how many pieces are remembered, and up to how many characters
 OTHER_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, symbols to the vocabulary's pattern
 
 
@@ -39,7 +39,7 @@ def byte_symbols() -> dict[int, str]:
 class KnownTokens(dict):
     """Tokens (32-bit ids in a row) of the pieces of text met so far; others are encoded on first use.
 
-    Emptied when full, so that it stays small however many different pieces there are.
+    Emptied when full and closed to long pieces, so that it stays small whatever the texts.
     """
 
     def __init__(self, encode):
@@ -47,9 +47,11 @@ class KnownTokens(dict):
         self.encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        tokens = self[piece] = array("i", self.encode(piece)).tobytes()
+        tokens = array("i", self.encode(piece)).tobytes()
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = tokens
         return tokens
 
 
@@ -196,8 +198,25 @@ def decoded(ids: Column, content: str) -> Column:
     return F.pandas_udf(lambda rows: rows.map(lambda r: encoder(shared.value).decode(r), na_action="ignore"), "string")(ids)
 
 
+def tokenized(text: Column, content: str) -> Column:
+    """``token_ids`` of each text, with the length and SHA-256 digest of the text that they decode to, as a struct."""
+    shared = SparkSession.active().sparkContext.broadcast(content)
+
+    def tokens(text: str | None) -> tuple[np.ndarray, int, str]:
+        ids = encoder(shared.value).encode(text)
+        decoded_text = encoder(shared.value).decode(ids)
+        return ids, len(decoded_text), sha256(decoded_text.encode()).hexdigest()
+
+    names = ["token_ids", "decoded_chars", "decoded_sha256"]
+    return F.pandas_udf(lambda texts: pd.DataFrame([tokens(t) for t in texts], columns=names),
+                        "struct<token_ids: array<int>, decoded_chars: int, decoded_sha256: string>")(text)
+
+
 def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
-    """Number of tokens of every document, and SHA-256 digests of its ids and of the text decoded from them."""
+    """Number of tokens of every document, and SHA-256 digests of its ids and of the text decoded from them.
+
+    Null and empty texts have no tokens; repeated rows are encoded each, and an empty table gives no rows.
+    """
     shared = spark.sparkContext.broadcast(tokenizer_content(tokenizer))
 
     @F.pandas_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")

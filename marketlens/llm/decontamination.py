@@ -1,12 +1,13 @@
-"""Training documents that hold benchmark items, found by BM25 over an inverted index of the items.
-
-Terms are pairs of neighbouring words, and every passage of every document is a query. A term's part of an item's score is divided by the item's
-score against itself, so 1 means that a passage has all of an item's terms and one threshold fits all
-items. Items lie in blocks, and the index keeps each term's greatest part over all items and in each
-block. A passage's scores are summed only if bounds on them reach the threshold: first its rare terms'
-greatest parts plus the most that common terms can give any item, then the block maxima of all its terms
-(the weak-AND rule). Nothing above the threshold is missed. What is retrieved must then hold enough of the item's question and enough
-of its answer.
+"""Training documents that hold benchmark items, found by BM25 over inverted indexes of the items.
+
+Terms are pairs of neighbouring words, and every passage of every document is a query. Items of similar length share an
+index, whose passages are as long as they need, so a short item is looked for in short passages whatever else the
+benchmark holds. A term's part of an item's score is divided by the item's score against itself, so 1 means that a
+passage has all of an item's terms and one threshold fits all items. Items lie in blocks, and the index keeps each
+term's greatest part over all items and in each block. A passage's scores are summed only if bounds on them reach the
+threshold: first its rare terms' greatest parts plus the most that common terms can give any item, then the block maxima
+of all its terms (the weak-AND rule). Nothing above the threshold is missed. Some stretch of the passage of twice the
+item's length must then hold enough of the item's question and enough of its answer.
 """
 
 from __future__ import annotations
@@ -55,20 +56,28 @@ class Statistics:
 
     items: int
     mean_length: float
-    longest: int
-    frequency: np.ndarray  # how many items have each term of an index, by ascending term
+    terms: np.ndarray  # in ascending order
+    frequency: np.ndarray  # how many items have each term
 
+    @classmethod
+    def over(cls, texts: list[np.ndarray]) -> Statistics:
+        """Of items given by their terms."""
+        found = np.unique(np.concatenate([np.unique(t) for t in texts]), return_counts=True)
+        return cls(len(texts), float(np.mean([t.size for t in texts])), *found)
 
-class ItemIndex:
-    """Inverted index of items given as (id, question, answer).
 
-    An index of a part of the benchmark needs the ``whole`` one's statistics, so that scores don't depend on the part.
-    """
+def stride_of(size: int) -> int:
+    """The least power of two, from 16 on, that an item of ``size`` terms fits into."""
+    return max(16, 1 << (size - 1).bit_length())
+
 
-    def __init__(self, items: list[tuple], threshold: float, k1: float = 1.2, b: float = 0.75,
-                 whole: Statistics | None = None):
-        self.ids, self.threshold = [i for i, _, _ in items], threshold
+class ItemIndex:
+    """Inverted index of items given as (id, question, answer), none with more terms than ``stride``."""
+
+    def __init__(self, items: list[tuple], threshold: float, stride: int, whole: Statistics, k1: float = 1.2, b: float = 0.75):
+        self.ids, self.threshold, self.stride = [i for i, _, _ in items], threshold, stride
         halves = [(word_hashes(q), word_hashes(a)) for _, q, a in items]
+        self.lengths = [sum(half.size for half in both) for both in halves]
         self.words = [tuple(np.unique(half) for half in both) for both in halves]
         texts = [word_pairs(np.concatenate(both)) for both in halves]
         lengths = np.array([t.size for t in texts])
@@ -76,8 +85,7 @@ class ItemIndex:
         size, self.cells = self.vocabulary.size, len(items) // BLOCK + 1
         keys, often = np.unique(np.repeat(np.arange(len(items)), lengths) * size + places, return_counts=True)
         targets, terms = np.divmod(keys, size)
-        whole = whole or Statistics(len(items), lengths.mean(), int(lengths.max()), np.bincount(terms, minlength=size))
-        self.stride, frequency = max(64, whole.longest), whole.frequency
+        frequency = whole.frequency[np.searchsorted(whole.terms, self.vocabulary)]
         rarity = np.log1p((whole.items - frequency + 0.5) / (frequency + 0.5))
         room = k1 * (1 - b + b * lengths / whole.mean_length)
         parts = rarity[terms] * often * (k1 + 1) / (often + room[targets])
@@ -147,18 +155,38 @@ class ItemIndex:
         return [(*map(int, divmod(found[k], len(self.ids))), float(scores[k]))
                 for k in np.flatnonzero(scores >= self.threshold - 1e-9)]
 
-    def leaks(self, text: str | None, overlap: float) -> list[tuple]:
+    def leaks(self, words: np.ndarray, pairs: np.ndarray, overlap: float) -> list[tuple]:
         """Items held by a text: id, best score, and the shares of the question's and the answer's words found."""
-        words = word_hashes(text)
         best: dict[int, tuple] = {}
-        for passage, item, score in self.retrieve(word_pairs(words)) if words.size else []:
+        for passage, item, score in self.retrieve(pairs):
             start = passage * self.stride
-            there = words[start:start + 2 * self.stride + 1]
-            shares = [float(np.isin(half, there).mean()) if half.size else 1.0 for half in self.words[item]]
+            shares = self.shares(item, words[start:start + 2 * self.stride + 1])
             if min(shares) >= overlap:
                 best[item] = max(best.get(item, (0.0,)), (min(score, 1.0), *shares))
         return [(self.ids[item], *found) for item, found in sorted(best.items())]
 
+    def shares(self, item: int, passage: np.ndarray) -> tuple[float, ...]:
+        """The shares of the question's and the answer's words in the stretch of twice the item's length that has most."""
+        length = self.lengths[item]
+        stretches = [passage[k:k + 2 * length] for k in range(0, max(passage.size - length, 1), length)]
+        return max((tuple(float(np.isin(half, there).mean()) if half.size else 1.0 for half in self.words[item])
+                    for there in stretches), key=min)
+
+
+def item_indexes(items: list[tuple], threshold: float, whole: Statistics) -> list[ItemIndex]:
+    """An index for each length of passages that ``items`` (id, question, answer) need."""
+    by_stride: dict[int, list[tuple]] = {}
+    for item in items:
+        by_stride.setdefault(stride_of(terms_in(*item[1:]).size), []).append(item)
+    return [ItemIndex(group, threshold, stride, whole) for stride, group in sorted(by_stride.items())]
+
+
+def held_items(indexes: list[ItemIndex], text: str | None, overlap: float) -> list[tuple]:
+    """What all ``indexes`` find in a text."""
+    words = word_hashes(text)
+    pairs = word_pairs(words)
+    return [leak for index in indexes for leak in index.leaks(words, pairs, overlap)] if words.size else []
+
 
 def word_pairs(words: np.ndarray) -> np.ndarray:
     """Hashes of neighbouring words; of the word alone where there is only one."""
@@ -173,17 +201,19 @@ def with_answers(items: DataFrame) -> DataFrame:
                         F.array_join(F.slice(words, half + 1, F.size(words)), " ").alias("answer"))
 
 
-def item_terms(questions: pd.Series, answers: pd.Series) -> pd.Series:
-    """All terms of each item as an index sees them; null without a word in the question."""
-    def terms(question: str | None, answer: str | None) -> np.ndarray | None:
-        words = word_hashes(question)
-        return word_pairs(np.concatenate([words, word_hashes(answer)])).view(np.int64) if words.size else None
+def terms_in(question: str | None, answer: str | None) -> np.ndarray:
+    """All terms of an item as an index sees them; none without a word in the question."""
+    words = word_hashes(question)
+    return word_pairs(np.concatenate([words, word_hashes(answer)])) if words.size else words
+
 
-    return pd.Series([terms(*both) for both in zip(questions, answers)], dtype=object)
+def item_terms(questions: pd.Series, answers: pd.Series) -> pd.Series:
+    found = [terms_in(*both).view(np.int64) for both in zip(questions, answers)]
+    return pd.Series([terms if terms.size else None for terms in found], dtype=object)
 
 
-def indexes(items: DataFrame, threshold: float, max_items: int) -> Iterator[ItemIndex]:
-    """Indexes over all items (``item_id``, ``question``, ``answer``), one by one, each of about ``max_items`` at most."""
+def indexes(items: DataFrame, threshold: float, max_items: int) -> Iterator[list[ItemIndex]]:
+    """Indexes over all items (``item_id``, ``question``, ``answer``), for about ``max_items`` at most at a time."""
     def rows_of(part: DataFrame) -> list[tuple]:
         rows = part.select("item_id", "question", "answer").collect()
         return [tuple(r) for r in rows if word_hashes(r["question"]).size]
@@ -191,20 +221,21 @@ def indexes(items: DataFrame, threshold: float, max_items: int) -> Iterator[Item
     parts = -(-items.count() // max_items)
     if parts <= 1:
         if rows := rows_of(items):
-            yield ItemIndex(rows, threshold)
+            yield item_indexes(rows, threshold, Statistics.over([terms_in(*row[1:]) for row in rows]))
         return
     part = F.pmod(F.xxhash64("item_id", "question"), F.lit(parts))
     known = materialize(items.select("item_id", "question", "answer", part.alias("part"), F.pandas_udf(item_terms, "array<long>")(
         "question", "answer").alias("terms")).where("terms is not null"), "benchmark-items")
     often = materialize(known.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count(),
                         "benchmark-terms")
-    whole = known.agg(F.count("*"), F.avg(F.size("terms")), F.max(F.size("terms"))).first()
+    whole = known.agg(F.count("*"), F.avg(F.size("terms"))).first()
     for k in range(parts):
         own = known.where(F.col("part") == k)
         if rows := rows_of(own):
-            terms = collected(often.join(own.select(F.explode("terms").alias("term")), "term", "left_semi"))
-            order = np.argsort(terms["term"].to_numpy(np.int64).view(np.uint64))
-            yield ItemIndex(rows, threshold, whole=Statistics(*whole, terms["count"].to_numpy(np.int64)[order]))
+            counts = collected(often.join(own.select(F.explode("terms").alias("term")), "term", "left_semi"))
+            terms = counts["term"].to_numpy(np.int64).view(np.uint64)
+            order = np.argsort(terms)
+            yield item_indexes(rows, threshold, Statistics(*whole, terms[order], counts["count"].to_numpy(np.int64)[order]))
 
 
 def leaked_items(text: Column, items: DataFrame, threshold: float = 0.6, overlap: float = 0.7,
@@ -223,7 +254,7 @@ def leaked_items(text: Column, items: DataFrame, threshold: float = 0.6, overlap
         for part in parts:
             index = part.value
             for leaks, t in zip(found, texts):
-                leaks += index.leaks(t, overlap)
+                leaks += held_items(index, t, overlap)
             if len(parts) > 1 and part._path:
                 del index, part._value  # read again for the next texts
         return pd.Series(found, dtype=object)

@@ -95,6 +95,11 @@ def permuted_text(text: Column, key: str, alphabet: int = 26) -> Column:
     return _let(halves, lambda both: F.concat(both["left"], both["right"]))
 
 
+def _repeated(value: Column, move: Callable[[Column], Column], valid: Callable[[Column], Column], most: int = 99) -> Column:
+    """``move`` applied until the value is ``valid``: a permutation of the valid values if ``move`` is one of all."""
+    return F.aggregate(F.sequence(F.lit(1), F.lit(most)), move(value), lambda v, _: F.when(valid(v), v).otherwise(move(v)))
+
+
 def _bare(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9A-Za-z]", "")
 
@@ -190,10 +195,7 @@ def _date(value: Column, key: str) -> Column:
         return _let(pair, lambda m: (number - within + m["left"] * 487 + m["right"]).cast("int"))
 
     def late(number: Column) -> Column:
-        return F.dayofmonth(F.date_add(first, number)) > 12
-
-    def repeated(number: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), F.lit(99)), moved(number), lambda n, _: F.when(late(n), n).otherwise(moved(n)))
+        return _repeated(number, moved, lambda n: F.dayofmonth(F.date_add(first, n)) > 12)
 
     def replaced(layout: str, move: Callable = moved, otherwise: Column = value) -> Column:
         def fresh(number: Column) -> Column:
@@ -205,7 +207,7 @@ def _date(value: Column, key: str) -> Column:
 
     return (F.when(value.rlike(r"^\d{4}-"), replaced("yyyy-MM-dd")).when(value.rlike(r"^\d{4}/"), replaced("yyyy/MM/dd"))
             .when(value.contains("."), replaced("dd.MM.yyyy"))
-            .otherwise(replaced("dd/MM/yyyy", otherwise=replaced("MM/dd/yyyy", repeated))))
+            .otherwise(replaced("dd/MM/yyyy", otherwise=replaced("MM/dd/yyyy", late))))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -215,6 +217,15 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(fresh, F.regexp_extract(value, r"\.[^.]*$", 0))
 
 
+def _social(value: Column, key: str) -> Column:
+    """Social security numbers; those of an area that is never given out stay."""
+    def valid(number: Column) -> Column:
+        return ~number.rlike("^(000|666|9)")
+
+    fresh = _let(_bare(value), lambda bare: _repeated(bare, lambda b: permuted_text(b, key), valid))
+    return F.when(valid(value), _let(fresh, lambda f: _dressed(value, f))).otherwise(value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """What replaces a found value (``new``) and how many values changed in it; what fails its check stays."""
     digits = _let(permuted_text(_bare(value), key), lambda f: _dressed(value, f))
@@ -222,7 +233,7 @@ def pseudonym(value: Column, key: str) -> Column:
            .when(value.rlike(rf"^(?:{OCTET}\.){{3}}{OCTET}$"), _address(value, key))
            .when(value.rlike(r"^(\d{4}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]\d{4})$"), _date(value, key))
            .when(value.rlike(r"^[0-9a-fA-F]{32,}$"), permuted_text(value, key, alphabet=6))
-           .when(value.rlike(r"^(000|666|9\d\d)-\d\d-\d{4}$"), value)
+           .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _social(value, key))
            .otherwise(digits))
     cards = value.rlike(r"^\d[\d -]*$") & ~value.rlike(r"^(\d{4}-\d\d-\d\d|\d{3}-\d\d-\d{4}|\d{3}-\d{3}[ -]?\d{4}|\d{32,})$")
     return F.when(cards, _cards(value, key)).otherwise(_let(one, lambda new: _change(new, new != value)))

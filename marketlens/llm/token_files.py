@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from marketlens.llm.bpe import byte_symbols
 from marketlens.llm.corpus import read_table
@@ -149,6 +150,19 @@ def byte_encoding(content: str) -> Encoding:
     return Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encoder(content: str) -> Callable[[str], np.ndarray]:
+    """A function that gives the token ids of a whole text."""
+    encoding, library = byte_encoding(content), Tokenizer.from_str(content)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # white space too long for its pattern; slower, but takes any
+            return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None, end: int = 0,
                  segment_ids: int = 1 << 20, file_segments: int = 16) -> None:
     """Write the token ids of ``documents`` (``doc_id``, ``text``) under ``path``, in ascending order of ``doc_id``.
@@ -161,12 +175,12 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None,
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer or tokenizer_content())
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, part, before = byte_encoding(shared.value), TaskContext.get().partitionId(), 0
+        encode, part, before = encoder(shared.value), TaskContext.get().partitionId(), 0
         names, ids, size = [], [], 0
         for batch in batches:
             for name, text in zip(batch["doc_id"].astype("Int64").fillna(NO_ID), batch["text"]):
                 names.append(name)
-                ids.append(np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(end)))
+                ids.append(np.append(encode(text or ""), np.uint32(end)))
                 size += ids[-1].size
                 if size >= segment_ids:
                     yield pd.DataFrame({"segment": [segment(part, before, names, ids)]})

@@ -34,6 +34,8 @@ def test_digests_of_documents(spark, tmp_path, library):
         assert row.n_tokens == len(ids) and row.ids_sha256 == sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
     assert len(rows) == len(texts)
+    empty = write(spark, tmp_path / "empty", documents=[])
+    assert bpe.token_digests(spark, empty).count() == 0
 
 
 def test_columns_encode_and_decode(spark):

@@ -1,4 +1,7 @@
 import random
+from collections import Counter
+from itertools import pairwise
+from math import log
 
 from marketlens.llm import decontamination as d
 from tests.llm.tables import write
@@ -31,23 +34,48 @@ def test_planted_items_are_found_and_nothing_else(spark, tmp_path):
     assert all(0.6 <= r.score <= 1 for r in found)
 
 
-def test_retrieval_misses_no_score_above_the_threshold():
-    """The index against scores summed item by item."""
+def slow_bm25(items, passage, k1=1.2, b=0.75):
+    """BM25 of each item's neighbouring words against a passage, as a share of the item's score against itself."""
+    texts = [Counter(pairwise(f"{q} {a}".split())) for _, q, a in items]
+    mean = sum(map(Counter.total, texts)) / len(texts)
+    rarity = {t: log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for t, n in Counter(t for text in texts for t in text).items()}
+
+    def score(text, query):
+        return sum(rarity[t] * n * (k1 + 1) / (n + k1 * (1 - b + b * text.total() / mean)) for t, n in text.items() if t in query)
+
+    there = set(pairwise(passage))
+    return [score(text, there) / score(text, text) for text in texts]
+
+
+def test_retrieval_equals_bm25_summed_item_by_item():
     rng = random.Random(1)
     vocabulary = [f"w{k}" for k in range(12)]
-    items = [(i, " ".join(rng.choices(vocabulary, k=6)), " ".join(rng.choices(vocabulary, k=4))) for i in range(50)]
-    index = d.ItemIndex(items, 0.5)
-    for _ in range(200):
-        pairs = d.word_pairs(d.word_hashes(" ".join(rng.choices(vocabulary, k=60))))
-        there = set(index.terms_of(pairs).tolist())
-        slow = set()
-        for item in range(50):
-            score = sum(index.items.parts[at] for term in there if term >= 0
-                        for at in range(index.items.starts[term], index.items.starts[term + 1])
-                        if index.items.targets[at] == item)
-            if score >= 0.5:
-                slow.add(item)
-        assert {item for _, item, _ in index.retrieve(pairs)} == slow
+    items = [(i, " ".join(rng.choices(vocabulary, k=rng.randint(4, 20))), " ".join(rng.choices(vocabulary, k=4))) for i in range(50)]
+    indexes = d.item_indexes(items, 0.5, d.Statistics.over([d.terms_in(q, a) for _, q, a in items]))
+    assert [index.stride for index in indexes] == [16, 32]
+    for _ in range(100):
+        words = rng.choices(vocabulary, k=70)
+        pairs = d.word_pairs(d.word_hashes(" ".join(words)))
+        for index in indexes:
+            found = {(passage, index.ids[item]): score for passage, item, score in index.retrieve(pairs)}
+            for passage in range(-(-69 // index.stride)):
+                start = passage * index.stride
+                scores = slow_bm25(items, words[start:start + 2 * index.stride + 1])
+                for item in index.ids:
+                    score = found.get((passage, item))
+                    assert abs(scores[item] - score) < 1e-9 if score else scores[item] < 0.5 + 1e-9
+
+
+def test_scattered_pairs_are_no_leak_beside_a_long_item(spark):
+    rng = random.Random(2)
+    short = [f"short{k}" for k in range(12)]
+    scattered = [word for k in range(11) for word in (short[k], short[k + 1], *[f"x{rng.randrange(9999)}" for _ in range(250)])]
+    texts = spark.createDataFrame([(" ".join(scattered),), (" ".join(["before", *short, "after"]),)], "text string")
+    long = " ".join(f"long{rng.randrange(9999)}" for _ in range(4000))
+    for others in ([], [(2, long, long)]):
+        items = spark.createDataFrame([(1, " ".join(short[:6]), " ".join(short[6:])), *others], "item_id long, question string, answer string")
+        leaks = texts.select(d.leaked_items(texts.text, items).alias("leaks")).collect()
+        assert [[leak.item_id for leak in r.leaks] for r in leaks] == [[], [1]]
 
 
 def test_large_benchmarks_are_searched_in_parts(spark):

@@ -91,3 +91,12 @@ def test_month_first_dates_upper_case_keys_and_foreign_phones(spark):
     fresh = [datetime.strptime(found[v].text, "%m/%d/%Y") for v in days]
     assert len(set(fresh)) == len(days) and all(d.day > 12 for d in fresh)
     assert found[beside[0]].text == f"{found[values[3]].text} {found[values[0]].text}"
+
+
+def test_valid_social_security_numbers_stay_valid(spark):
+    areas = [a for a in range(1, 900) if a != 666]
+    numbers = [f"{a:03}-{g:02}-{s:04}" for a in areas for g, s in ((a % 99 + 1, 7 * a), (5, 1120), (99, 9999))]
+    rows = spark.createDataFrame([(n,) for n in numbers], "n string").select(p.pseudonym(F.col("n"), "k").alias("p")).collect()
+    found = {r.p.new for r in rows}
+    assert len(found) == len(set(numbers)) and all(r.p.changed for r in rows)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-\d\d-\d{4}", n) for n in found)

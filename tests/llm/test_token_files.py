@@ -33,12 +33,17 @@ def library():
 
 
 def test_tokens_equal_the_library(library):
-    rng, encoding = random.Random(6), t.byte_encoding(t.tokenizer_content())
+    rng, encode = random.Random(6), t.encoder(t.tokenizer_content())
     parts = ["a", "The", "'s", "12", "\u00e9", "!", " ", "  ", "\n", "\n\n", "\t", "\r", "\x0b", "\x1c", "\x85", "\xa0",
              "\u2003", "\u200b", "\u3000", "\u180e", "\u65e5\u672c", "\U0001f642", "<|endoftext|>", "<|", "word"]
     for _ in range(6000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 10)))
-        assert encoding.encode_to_numpy(text, allowed_special="all").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_very_long_white_space(library):
+    text = "\n" * 1_000_000 + "a"
+    assert t.encoder(t.tokenizer_content())(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_files_hold_all_documents_in_order(spark, tmp_path, library):
