@@ -17,35 +17,35 @@ from marketlens.llm.corpus import materialize, read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, min_score: float = 0.4) -> DataFrame:
-    """Keep documents written in one of the languages that ``lang`` names, at a probability of ``min_score``."""
+    """Keep documents written in one of the languages that ``lang`` names, at a probability of ``min_score``.
+
+    Null texts and those without a letter go.
+    """
     found = language_id.predict(language_id.fit(docs), F.col("text"))
     kept = (found["lang_pred"] != language_id.UNKNOWN) & (found["score"] >= min_score)
     return docs.where(kept)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates; null and empty texts are one group."""
     return simhash.keep_first(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that hold no benchmark item."""
+    """Keep documents that hold no benchmark item; null and empty texts hold none."""
     items = decontamination.with_answers(read_table(spark, sf_dir, "benchmark"))
     return docs.where(F.size(decontamination.leaked_items(F.col("text"), items)) == 0)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str, key: str = "corpus") -> DataFrame:
-    """Replace personal numbers, addresses and dates; every document stays."""
+    """Replace personal numbers, addresses and dates; every document stays, null texts as they are."""
     return pseudonyms.pseudonymize(docs, key)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the length and SHA-256 digest of the text that they decode to."""
-    content = bpe.tokenizer_content()
-    tokens = docs.select("doc_id", bpe.encoded(F.col("text"), content).alias("token_ids"))
-    texts = tokens.select("*", bpe.decoded(F.col("token_ids"), content).alias("decoded"))
-    return texts.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
-                        F.length("decoded").alias("decoded_chars"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Token ids of every document, and the length and SHA-256 digest of the text that they decode to; null texts have none."""
+    tokens = docs.select("doc_id", bpe.tokenized(F.col("text"), bpe.tokenizer_content()).alias("t")).select("doc_id", "t.*")
+    return tokens.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded_chars", "decoded_sha256")
 
 
 STAGES = [

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import new_work_dir
+
 FEATURES = ["return_1", "return_5", "return_20", "volatility", "volume_change", "news_sentiment", "news_count",
             "report_sentiment"]
 NEWS_DAYS = 7
@@ -61,6 +63,16 @@ def known_features(daily: DataFrame, headlines: DataFrame, reports: DataFrame) -
         "ticker", "date", "next_date", "up", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
 
 
+def fit_direction(training: DataFrame, model: str, path: str) -> PipelineModel:
+    """The model named ``model``, fitted on the rows of ``training`` with a known outcome, saved at ``path`` and loaded.
+
+    A loaded model has no summary of its training, which would drag the whole session into every task.
+    """
+    steps = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), MODELS[model]()])
+    steps.fit(training.where("up IS NOT NULL").withColumn("label", F.col("up").cast("double"))).write().save(path)
+    return PipelineModel.load(path)
+
+
 def rise_probability(known: DataFrame, training: DataFrame, model: str, out: str) -> DataFrame:
     """Add column ``out``, the probability that the next close is higher, by a model fitted on ``training``.
 
@@ -70,8 +82,7 @@ def rise_probability(known: DataFrame, training: DataFrame, model: str, out: str
     seen = training.agg(F.count("up").alias("n"), F.count_if("up").alias("rises")).first()
     if seen["rises"] in (0, seen["n"]):
         return known.withColumn(out, F.lit((seen["rises"] + 1) / (seen["n"] + 2)))
-    steps = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), MODELS[model]()])
-    fitted = steps.fit(training.where("up IS NOT NULL").withColumn("label", F.col("up").cast("double")))
+    fitted = fit_direction(training, model, new_work_dir(known.sparkSession, "direction-model"))
     return fitted.transform(known).select(*known.columns, vector_to_array("probability")[1].alias(out))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import direction as D
 from marketlens.plans import forecasting
+from marketlens.sources.tables import write_counted
 
 START = dt.date(2024, 1, 1)
 
@@ -54,6 +55,7 @@ def test_one_kind_of_outcome_gives_a_constant(spark, closes, share):
 
 
 def test_job_scores_every_day_from_the_cutoff(spark, small, tmp_path):
+    write_counted(spark.range(3), str(tmp_path / "counted"))  # leaves a listener in the session that can't be sent to tasks
     rows = forecasting.predict_direction(spark, small, cutoff="2024-10-01", warehouse=str(tmp_path / "w")).collect()
     assert rows and len({(r.ticker, r.date) for r in rows}) == len(rows)
     assert all(r.date >= dt.date(2024, 10, 1) and 0 <= r.probability <= 1 for r in rows)
