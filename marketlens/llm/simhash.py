@@ -1,16 +1,16 @@
 """Near-duplicate documents by SimHash, found through an inverted index on fingerprint bytes.
 
-Two 64-bit fingerprints that differ in at most ``b`` bits share at least ``8 - b`` bytes at equal
-positions. The index therefore has a posting list for each set of ``8 - b`` positions and the bytes there:
-meeting in a list means that the tally of shared positional bytes reaches that minimum, and pairs below it
-are never formed. The rest of the fingerprint is ``8 b`` bits long, so a list has a fixed greatest length
-whatever the corpus, and equal fingerprints are one entry. Bits are then compared within each list, and
-only enough links to keep a list's groups connected leave the task.
+Two 64-bit fingerprints that differ in at most ``b`` bits share at least ``8 - b`` bytes at equal positions. To meet at
+all, they are posted under pairs of neighbouring bytes: ``b`` bits spoil at most ``b`` of the four pairs, so both stand in
+one of the lists for ``4 - b`` pairs. In each list the bytes that two fingerprints share by position are tallied, pairs below
+``8 - b`` are dropped and the bits of the rest compared. Lists of one are dropped first; a crowded list is cut by more
+bytes of its fingerprints, any ``b`` of the rest, which loses no link and leaves ``8 b`` bits to differ in. Equal
+fingerprints are one entry, and only enough links to keep a list's groups connected leave the task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -48,10 +48,29 @@ def fingerprints(text: Column, words: int = 3) -> Column:
     return F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, words)).astype("int64"), "long")(text)
 
 
-def position_masks(max_bits: int) -> np.ndarray:
-    """For each set of ``8 - max_bits`` byte positions, the mask that keeps those bytes."""
-    return np.array([sum(0xFF << 8 * p for p in kept) for kept in combinations(range(8), 8 - max_bits)],
-                    np.uint64).view(np.int64)
+def _kept(positions: Iterable[int]) -> int:
+    return sum(0xFF << 8 * p for p in positions)
+
+
+def list_masks(max_bits: int) -> tuple[np.ndarray, int, int]:
+    """The masks that keep the bytes of each kind of list, how many kinds of short keys there are, and how many longer ones each has.
+
+    Those of short keys come first, then the longer ones of each in turn.
+    """
+    pairs = list(combinations(range(4), max(4 - max_bits, 0)))
+    short = [{p for pair in chosen for p in (2 * pair, 2 * pair + 1)} for chosen in pairs]
+    longer = [[_kept(own | set(more)) for more in combinations(sorted(set(range(8)) - own), 8 - max_bits - len(own))] for own in short]
+    masks = [*map(_kept, short), *(mask for masks in longer for mask in masks)]
+    return np.array(masks, np.uint64).view(np.int64), len(short), len(longer[0])
+
+
+def near(values: np.ndarray, others: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether fingerprints share enough bytes by position and, if so, differ in at most ``max_bits`` bits."""
+    differing = values ^ others
+    shared = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+    found = shared >= 8 - max_bits
+    found[found] = np.bitwise_count(differing[found]) <= max_bits
+    return found
 
 
 def forest(values: np.ndarray, max_bits: int) -> np.ndarray:
@@ -64,24 +83,31 @@ def forest(values: np.ndarray, max_bits: int) -> np.ndarray:
         while front:
             rest = np.flatnonzero(left)
             at = front.pop()
-            near = rest[np.bitwise_count(values[rest] ^ values[at]) <= max_bits]
-            left[near] = False
-            front += near.tolist()
-            links.append(np.column_stack([values[near], np.full(near.size, values[at])]))
+            found = rest[near(values[rest], values[at], max_bits)]
+            left[found] = False
+            front += found.tolist()
+            links.append(np.column_stack([values[found], np.full(found.size, values[at])]))
     return np.concatenate(links)
 
 
-def linked(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a``, ``b`` between distinct fingerprints (column ``print``) of at most ``max_bits`` differing bits."""
-    masks = position_masks(max_bits)
-    kept = F.array(*[F.lit(int(m)) for m in masks])
-    shared = F.col("print").bitwiseAND(F.element_at(kept, F.col("positions") + 1))
+def linked(prints: DataFrame, max_bits: int, crowded: int = 4096) -> DataFrame:
+    """Links ``a``, ``b`` between distinct fingerprints (column ``print``) of at most ``max_bits`` differing bits.
+
+    Lists of more than ``crowded`` fingerprints are cut by longer keys.
+    """
+    masks, short, longer = list_masks(max_bits)
+    key = F.col("print").bitwiseAND(F.element_at(F.array(*[F.lit(int(m)) for m in masks]), F.col("list") + 1))
+    posted = prints.select("print", F.explode(F.sequence(F.lit(0), F.lit(short - 1))).alias("list")).withColumn("key", key)
+    sizes = posted.groupBy("list", "key").agg(F.count("*").alias("size")).where("size > 1")
+    first = F.col("list") * longer + short
+    lists = F.when(F.col("size") > crowded, F.sequence(first, first + longer - 1)).otherwise(F.array("list"))
+    entries = posted.join(sizes, ["list", "key"]).select("print", F.explode(lists).alias("list"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = np.zeros((0, 3), np.int64)  # the last list so far: it may go on in the next batch
         for batch in batches:
             values = batch["print"].to_numpy(np.int64)
-            sets = batch["positions"].to_numpy(np.int64)
+            sets = batch["list"].to_numpy(np.int64)
             rows = np.concatenate([held, np.column_stack([sets, values & masks[sets], values])])
             new = np.flatnonzero((rows[1:, :2] != rows[:-1, :2]).any(axis=1)) + 1
             bounds = np.concatenate(([0], new))
@@ -92,14 +118,13 @@ def linked(prints: DataFrame, max_bits: int) -> DataFrame:
     def links_of(rows: np.ndarray, bounds: np.ndarray) -> Iterator[pd.DataFrame]:
         sizes = np.diff(bounds)
         pairs = bounds[:-1][sizes == 2]
-        near = pairs[np.bitwise_count(rows[pairs, 2] ^ rows[pairs + 1, 2]) <= max_bits]
-        found = [np.column_stack([rows[near, 2], rows[near + 1, 2]])]
+        pairs = pairs[near(rows[pairs, 2], rows[pairs + 1, 2], max_bits)]
+        found = [np.column_stack([rows[pairs, 2], rows[pairs + 1, 2]])]
         for k in np.flatnonzero(sizes > 2):
             found.append(forest(rows[bounds[k]:bounds[k + 1], 2], max_bits))
         yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
-    return (prints.select("print", F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))).alias("positions"))
-            .repartition("positions", shared).sortWithinPartitions("positions", shared)
+    return (entries.repartition("list", key).sortWithinPartitions("list", key)
             .mapInPandas(compare, "a long, b long"))
 
 

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from xxhash import xxh64_intdigest
 
 from marketlens.llm import simhash
@@ -41,20 +42,37 @@ def test_groups_equal_all_pairs(spark, tmp_path):
     prints = [slow_fingerprint(t) for t in texts]
     assert [found[i].fingerprint for i, _ in rows] == [f"{p:016x}" for p in prints]
     assert [found[i].component_id for i, _ in rows] == slow_components(prints, [i for i, _ in rows])
+    assert simhash.simhash_groups(spark, write(spark, tmp_path / "empty", documents=[])).count() == 0
 
 
-def test_links_connect_chains_and_crowded_lists(spark):
-    """A chain of single-bit steps, and thousands of fingerprints that differ only in their last two bytes."""
+@pytest.mark.parametrize("crowded", [4096, 50])
+def test_links_connect_chains_and_crowded_lists(spark, crowded):
+    """A chain of single-bit steps, and a thousand fingerprints that differ only in their last two bytes."""
     base = 0x0123456789ABCDEF
     chain = [base ^ ((1 << k) - 1) << 16 for k in range(40)]
     crowd = [0x7700000000000000 + k for k in range(0, 3000, 3)]
-    links = simhash.linked(spark.createDataFrame([(v,) for v in chain + crowd], "print long"), 2)
+    prints = spark.createDataFrame([(v,) for v in chain + crowd], "print long")
+    links = simhash.linked(prints, 2, crowded)
     roots = {r.node: r.root for r in simhash.connected_components(links).collect()}
     assert {roots[v] for v in chain} == {min(chain)}
     expected = slow_components(crowd[:300], crowd[:300])
     assert len({roots[v] for v in crowd[:300]}) == len(set(expected))
 
 
+@pytest.mark.parametrize("max_bits", [0, 1, 2, 3, 4])
+def test_no_link_is_lost(spark, max_bits):
+    """Random fingerprints and copies with bits changed anywhere, in short and in cut lists."""
+    rng = random.Random(max_bits)
+    values = {rng.getrandbits(63) for _ in range(40)}
+    values |= {v ^ 1 << rng.randrange(63) ^ 1 << rng.randrange(63) ^ 1 << rng.randrange(63) for v in values} | {
+        v ^ 1 << rng.randrange(63) for v in values}
+    values = sorted(values)
+    prints = spark.createDataFrame([(v,) for v in values], "print long")
+    for crowded in (4096, 1):
+        roots = {r.node: r.root for r in simhash.connected_components(simhash.linked(prints, max_bits, crowded)).collect()}
+        assert [roots.get(v, v) for v in values] == slow_components(values, values, max_bits)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = [(5, text, "x"), (2, text, "y"), (2, text, "y"), (9, "other words here now", "z"), (None, "no id", "n"), (None, "no id", "n")]
