@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -137,8 +138,9 @@ def tokenizer_content(path: str | None = None) -> str:
         return file.read()
 
 
+@lru_cache(2)
 def byte_encoding(content: str) -> Encoding:
-    """An encoder for the byte-level tokenizer file ``content``, whose ids must rise with the order of merges."""
+    """Encoder and decoder, built once in each Python process, for the byte-level tokenizer file ``content``, whose ids must rise with the order of merges."""
     spec = json.loads(content)
     special = {token["content"]: token["id"] for token in spec["added_tokens"]}
     symbols = {symbol: byte for byte, symbol in byte_symbols().items()}
@@ -150,14 +152,17 @@ def byte_encoding(content: str) -> Encoding:
     return Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encoder(content: str) -> Callable[[str], np.ndarray]:
-    """A function that gives the token ids of a whole text."""
-    encoding, library = byte_encoding(content), Tokenizer.from_str(content)
+def encoder(content: str, special: bool = True) -> Callable[[str], np.ndarray]:
+    """A function that gives the token ids of a whole text, in which special tokens' strings may be ordinary text."""
+    encoding = byte_encoding(content)
+    rules = {"allowed_special": "all"} if special else {"disallowed_special": ()}
 
     def encode(text: str) -> np.ndarray:
         try:
-            return encoding.encode_to_numpy(text, allowed_special="all")
-        except ValueError:  # white space too long for its pattern; slower, but takes any
+            return encoding.encode_to_numpy(text, **rules)
+        except ValueError:  # white space too long for its pattern; the library is slower but takes any
+            library = Tokenizer.from_str(content)
+            library.encode_special_tokens = not special
             return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode

@@ -2,8 +2,9 @@
 
 Each archive opens with a skippable Zstandard frame that holds a dictionary built from sampled records;
 every record is a frame of its own compressed with it, so any record can be read alone and small pages
-still compress well. An archive holds a limited number of records, because a reader takes it whole. Archives go through Spark's text writer, which commits whole tasks to any file
-system; the separator it puts behind each record is an empty skippable frame, which readers pass over.
+still compress well. An archive is closed once it has a given size, because a reader takes it whole. Archives go
+through Spark's text writer, which commits whole tasks to any file system; what it puts behind each archive is an empty
+skippable frame, which readers pass over.
 Pages whose payload another record holds are written as revisits that refer to it.
 """
 
@@ -31,15 +32,16 @@ RECORD = ("page_id long, url string, record_type string, payload_bytes long, pay
           "refers_to long, payload binary")
 
 
-def build_dictionary(pages: DataFrame, max_records: int = 1000, max_record_bytes: int = 1 << 16,
+def build_dictionary(pages: DataFrame, date: str, max_records: int = 1000, max_record_bytes: int = 1 << 16,
                      size: int = 1 << 16) -> bytes:
-    """A dictionary from at most about ``max_records`` sampled payloads, none above ``max_record_bytes``.
+    """A dictionary from at most about ``max_records`` sampled records, headers included, none with a payload above ``max_record_bytes``.
 
     Too few or too uniform samples for training are strung together instead; without any it is empty.
     """
     share = min(1.0, max_records / max(pages.count(), 1))
     short = pages.where(sampled(F.col("page_id"), share) & (F.octet_length("html") <= max_record_bytes))
-    samples = [bytes(r[0]) for r in short.select(F.col("html").cast("binary")).collect() if r[0]]
+    payload = F.col("html").cast("binary")
+    samples = [record(*row, None, date) for row in short.select("page_id", "url", payload, F.sha1(payload)).collect()]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -81,25 +83,29 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, archive_records: int = 5000) -> None:
-    """Write ``pages`` (``page_id``, ``url``, ``html``) under ``path``, in archives of up to ``archive_records`` records."""
-    dictionary = build_dictionary(pages)
+def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, archive_bytes: int = 1 << 25) -> None:
+    """Write ``pages`` (``page_id``, ``url``, ``html``) under ``path``, in archives closed at ``archive_bytes`` bytes."""
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    dictionary = build_dictionary(pages, date)
+    opening = struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary
 
-    def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-        compressor, written = zstandard.ZstdCompressor(level=3, dict_data=shared), 0
-        opening = struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary
+        compressor = zstandard.ZstdCompressor(level=3, dict_data=shared)
+        frames, size = [opening], 0
         for batch in batches:
             rows = batch.astype({"page_id": "Int64", "refers_to": "Int64"}).astype(object).where(lambda b: b.notna(), None)
-            found = [compressor.compress(record(*row, date)) for row in rows.itertuples(index=False)]
-            for k in range(-written % archive_records, len(found), archive_records):
-                found[k] = opening + found[k]
-            written += len(found)
-            yield pd.DataFrame({"frame": found})
-
-    (with_originals(pages, min_revisit_bytes).mapInPandas(frames, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", archive_records).text(path))
+            for row in rows.itertuples(index=False):
+                frames.append(compressor.compress(record(*row, date)))
+                size += len(frames[-1])
+                if size >= archive_bytes:
+                    yield pd.DataFrame({"archive": [b"".join(frames)]})
+                    frames, size = [opening], 0
+        if size:
+            yield pd.DataFrame({"archive": [b"".join(frames)]})
+
+    (with_originals(pages, min_revisit_bytes).mapInPandas(archives, "archive binary").select(F.col("archive").cast("string"))
+     .write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 1).text(path))
 
 
 def records_of(archive: bytes, payloads: bool = True) -> Iterator[tuple]:

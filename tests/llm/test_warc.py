@@ -39,9 +39,11 @@ def test_archives_are_plain_zstandard_with_an_embedded_dictionary(spark, tmp_pat
     assert texts == {i: f"<html>{i}</html>" * 9 for i in range(50)}
 
 
-def test_a_task_writes_as_many_archives_as_its_records_need(spark, tmp_path):
+def test_archives_are_closed_by_their_size(spark, tmp_path):
     pages = spark.createDataFrame([(i, "http://e/", f"<html>{i}</html>") for i in range(25)], "page_id long, url string, html string")
-    warc.write_archives(pages.coalesce(1), str(tmp_path / "archives"), archive_records=4)
-    counts = [len(list(warc.records_of(p.read_bytes()))) for p in (tmp_path / "archives").glob("part-*") if p.stat().st_size]
-    assert sum(counts) == 25 and max(counts) == 4
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "archives"), archive_bytes=400)
+    archives = [p.read_bytes() for p in (tmp_path / "archives").glob("part-*") if p.stat().st_size]
+    records = [a[8 + int.from_bytes(a[4:8], "little"):] for a in archives]
+    assert len(archives) > 2 and all(len(r) < 400 + 250 for r in records)
+    assert sum(len(list(warc.records_of(a))) for a in archives) == 25
     assert {r.page_id for r in warc.read_archives(spark, str(tmp_path / "archives")).collect()} == set(range(25))
