@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.corpus import read_table
 
 END = "\n"  # marks a word's end inside the encoder; byte symbols never include it
-CACHED_PIECES, CACHED_LENGTH = 250_000, 32  # how many pieces are remembered, and up to how many characters
+CACHED_PIECES, CACHED_LENGTH = 500_000, 32  # how many pieces are remembered, and up to how many characters
 OTHER_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, symbols to the vocabulary's pattern
 
 
