@@ -5,13 +5,17 @@ Words are runs of letters, digits and underscores of the lower-cased text; each
 Document and query modes use the same map, so a question and a chunk sharing words point the same way.
 
 An encoder is any function of (text column, mode) that gives a vector column; jobs that embed texts accept one
-in place of ``hashed_words``, for example a pandas UDF around a sentence model.
+in place of ``hashed_words``. ``model_encoder`` makes one from a function that loads a model and one that applies it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import Any
+from uuid import uuid4
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,3 +77,35 @@ def hashed_words(text: str | Column, mode: str = "document") -> Column:
     # Sorted, equal buckets stand together: a bucket's count is the distance between its ends.
     buckets = F.array_sort(F.transform(words, _bucket))
     return _unit_counts(buckets)
+
+
+_LOADED: dict[str, Any] = {}  # the model in use in this Python worker, by its encoder's key
+
+
+def _loaded(key: str, load: Callable[[], Any]) -> Any:
+    if key not in _LOADED:
+        _LOADED.clear()
+        _LOADED[key] = load()
+    return _LOADED[key]
+
+
+def model_encoder(load: Callable[[], Any], encode: Callable[[Any, list[str], str], Any], batch_size: int = 256) -> Encoder:
+    """An encoder around a model of the caller's.
+
+    Every Python worker calls ``load`` once, on its first text, and keeps the model for later tasks. ``encode`` gets the
+    model, at most ``batch_size`` texts (null ones as empty) and the mode, and returns a vector for each text.
+    """
+    key = uuid4().hex
+
+    def encoder(text: str | Column, mode: str = "document") -> Column:
+        @F.pandas_udf("array<float>")
+        def vectors(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for batch in batches:
+                texts, found = [t or "" for t in batch], []
+                for start in range(0, len(texts), batch_size):
+                    found += list(np.asarray(encode(_loaded(key, load), texts[start:start + batch_size], mode), np.float32))
+                yield pd.Series(found, dtype=object)
+
+        return vectors(col_of(text))
+
+    return encoder

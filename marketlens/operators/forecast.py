@@ -109,7 +109,13 @@ def sarima_forecast(y: np.ndarray, s: int = SEASON) -> float:
     return float(w_next + y[-1] + y[-s] - y[-s - 1])
 
 
-def _fitter(with_arima: bool, with_sarima: bool):
+def _checked(on_error: str) -> str:
+    if on_error not in ("skip", "raise"):
+        raise ValueError("on_error must be 'skip' or 'raise'")
+    return on_error
+
+
+def _fitter(with_arima: bool, with_sarima: bool, on_error: str):
     columns = ["ticker", "date"] + (["arima_forecast"] if with_arima else []) + (
         ["sarima_forecast"] if with_sarima else [])
 
@@ -122,7 +128,11 @@ def _fitter(with_arima: bool, with_sarima: bool):
                 out["arima_forecast"] = [arima_forecast(y)]
             if with_sarima:
                 out["sarima_forecast"] = [sarima_forecast(y)]
+            if on_error == "raise" and not np.isfinite([out[c][0] for c in columns[2:]]).all():
+                raise ValueError(f"no finite forecast for {out['ticker'][0]}")
         except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+            if on_error == "raise":
+                raise
             return pd.DataFrame(columns=columns)
         return pd.DataFrame(out, columns=columns)
 
@@ -141,14 +151,14 @@ def model_series(daily: DataFrame) -> DataFrame:
     return min_history(closes, 2)
 
 
-def forecast_all(series: DataFrame, arima: bool = True, sarima: bool = True) -> DataFrame:
+def forecast_all(series: DataFrame, arima: bool = True, sarima: bool = True, on_error: str = "skip") -> DataFrame:
     """One row per fitted symbol: ticker, date (last date + 1 day) and the requested forecasts.
 
     Each group is one symbol's daily series, which callers bound with a trailing
     or calendar window, so even the symbol with the most intraday bars yields a
-    small group. Symbols whose fit fails are skipped.
+    small group. Symbols whose fit fails are skipped, or end the job with ``on_error='raise'``.
     """
-    fit, schema = _fitter(arima, sarima)
+    fit, schema = _fitter(arima, sarima, _checked(on_error))
     return series.select("ticker", "date", "close").groupBy("ticker").applyInPandas(fit, schema)
 
 
@@ -167,8 +177,7 @@ def backtest(closes: DataFrame, days: int = 730, on_error: str = "skip") -> Data
     trading days of its window. Rows reach the origins of their own and the following months by an equality join.
     With ``on_error='raise'`` a failed fit ends the job; otherwise its row is left out.
     """
-    if on_error not in ("skip", "raise"):
-        raise ValueError("on_error must be 'skip' or 'raise'")
+    _checked(on_error)
     origins = monthly_origins(closes)
     months = F.sequence(F.trunc(F.date_sub("origin", days), "month"), F.trunc("origin", "month"), F.expr("INTERVAL 1 MONTH"))
     windows = origins.select("ticker", "origin", F.explode(months).alias("_month"))

@@ -48,15 +48,16 @@ def _with_run_time(df: DataFrame, created_at: str) -> DataFrame:
 
 
 def run_forecasts(spark: SparkSession, root: str, as_of: str = "2025-01-01", created_at: str = RUN_TIME,
-                  warehouse: str | None = None, symbols: list[str] | None = None) -> DataFrame:
+                  warehouse: str | None = None, symbols: list[str] | None = None, on_error: str = "skip") -> DataFrame:
     """Fit every symbol's last 730 days and append the forecasts with their run time; returns the rows appended.
 
-    No duplicate check: a rerun appends a second row per symbol.
+    No duplicate check: a rerun appends a second row per symbol. A symbol whose fit fails is left out; with
+    ``on_error='raise'`` it ends the run instead, before anything is appended.
     """
     wh = warehouse or T.fresh_warehouse(spark, "forecasts")
     path = T.ensure_tables(spark, wh, ["forecasts"])["forecasts"]
     staged = f"{T.fresh_warehouse(spark, 'new-forecasts')}/rows"
-    rows = _with_run_time(FC.forecast_all(trailing_series(spark, root, as_of, symbols=symbols)), created_at)
+    rows = _with_run_time(FC.forecast_all(trailing_series(spark, root, as_of, symbols=symbols), on_error=on_error), created_at)
     FC.finite_forecasts(rows).write.parquet(staged)
     new_rows = T.read_table(spark, staged, T.TARGET_SCHEMAS["forecasts"])
     new_rows.write.mode("append").parquet(path)

@@ -58,9 +58,9 @@ def embed_chunks(spark: SparkSession, root: str) -> DataFrame:
     return chunks.select("business", "date", "chunk_index", hashed_words("chunk_text", "document").alias("values"))
 
 
-def embed_questions(spark: SparkSession, root: str) -> DataFrame:
+def embed_questions(spark: SparkSession, root: str, encoder: Encoder = hashed_words) -> DataFrame:
     """One query-mode vector per question."""
-    return question_vectors(read_landed(spark, root, "questions"))
+    return question_vectors(read_landed(spark, root, "questions"), encoder)
 
 
 def chunk_records_job(spark: SparkSession, root: str) -> DataFrame:
@@ -140,21 +140,30 @@ def _one_vector_length(records: DataFrame) -> None:
         raise ValueError(f"the encoder gave vectors of {found[0]} to {found[1]} numbers and {found[2]} nulls")
 
 
-def _hits(spark: SparkSession, root: str, k: int) -> DataFrame:
-    questions = question_vectors(read_landed(spark, root, "questions"))
-    chunks = read_landed(spark, root, "chunk_store")
-    return R.with_chunk_fields(R.top_k_similar(questions, chunks, k), chunks)
+def _stored_chunks(spark: SparkSession, root: str, warehouse: str | None) -> DataFrame:
+    """The index that an earlier job keeps under ``warehouse``, or the landed one."""
+    return SN.read_current(spark, T.table_dir(warehouse, "chunk_store")) if warehouse else read_landed(spark, root, "chunk_store")
 
 
-def top_k_similar(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """The k stored chunks most similar to each question, with their metadata."""
-    return _hits(spark, root, k)
+def _hits(spark: SparkSession, root: str, k: int, encoder: Encoder = hashed_words, warehouse: str | None = None) -> DataFrame:
+    chunks = _stored_chunks(spark, root, warehouse)
+    return R.with_chunk_fields(R.top_k_similar(embed_questions(spark, root, encoder), chunks, k), chunks)
 
 
-def approx_top_k_similar(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def top_k_similar(spark: SparkSession, root: str, k: int = 5, encoder: Encoder = hashed_words,
+                  warehouse: str | None = None) -> DataFrame:
+    """The k stored chunks most similar to each question, with their metadata.
+
+    ``encoder`` must be the one that the index was made with; ``warehouse`` holds an index written by
+    ``index_filings`` or ``reembed_index``.
+    """
+    return _hits(spark, root, k, encoder, warehouse)
+
+
+def approx_top_k_similar(spark: SparkSession, root: str, k: int = 5, encoder: Encoder = hashed_words,
+                         warehouse: str | None = None) -> DataFrame:
     """Approximate nearest chunks per question (inverted-file search)."""
-    questions = question_vectors(read_landed(spark, root, "questions"))
-    hits = R.approx_top_k_similar(questions, read_landed(spark, root, "chunk_store"), k)
+    hits = R.approx_top_k_similar(embed_questions(spark, root, encoder), _stored_chunks(spark, root, warehouse), k)
     return hits.select("query_id", "rank", "id", "score")
 
 
@@ -169,7 +178,8 @@ def build_prompts(spark: SparkSession, root: str) -> DataFrame:
     return R.build_prompts(contexts, read_landed(spark, root, "questions")).select("query_id", "prompt")
 
 
-def retrieve_context(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def retrieve_context(spark: SparkSession, root: str, k: int = 5, encoder: Encoder = hashed_words,
+                     warehouse: str | None = None) -> DataFrame:
     """Embed each question, find its nearest chunks, and build context and prompt."""
-    contexts = R.build_context(_hits(spark, root, k))
+    contexts = R.build_context(_hits(spark, root, k, encoder, warehouse))
     return R.build_prompts(contexts, read_landed(spark, root, "questions"))

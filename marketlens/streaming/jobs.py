@@ -3,11 +3,16 @@
 All read landed files with declared schemas, keep progress (offsets and state)
 in a checkpoint folder, and write through idempotent per-batch deltas, so a
 stop, restart or replayed batch never loses or repeats rows. ``run`` drives a
-query with an available-now trigger, which processes what has landed and stops.
+query with an available-now trigger, which processes what has landed and stops. State that grows with the
+stream lies in RocksDB on the executors' disks, not in their heaps, and each batch adds only what
+it changed to the checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +30,34 @@ DAILY_SCHEMA = "ticker STRING, date DATE, close DOUBLE, volume BIGINT"
 NEWS_SCHEMA = "ticker STRING, news_time TIMESTAMP_NTZ, title STRING, url STRING, source STRING"
 SENTIMENT_DELTA_SCHEMA = "ticker STRING, date DATE, score_sum DOUBLE, n_headlines BIGINT"
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold within the block only."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
-def run(query_builder, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Start a query with an available-now trigger and wait until it has processed everything landed."""
-    writer = query_builder(max_files_per_trigger)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+def run(spark: SparkSession, query_builder, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Start a query with an available-now trigger and wait until it has processed everything landed.
+
+    A query keeps the settings of its start. A checkpoint made with another state store stays with that one.
+    """
+    with settings(spark, STATE_STORE):
+        writer = query_builder(max_files_per_trigger)
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -59,7 +87,7 @@ def stream_daily_prices(spark: SparkSession, root: str, work: str | None = None,
         return updates.writeStream.outputMode("update").foreachBatch(
             lambda df, batch_id: write_delta(df, table, batch_id))
 
-    run(builder, f"{folder}/checkpoint", max_files_per_trigger)
+    run(spark, builder, f"{folder}/checkpoint", max_files_per_trigger)
     return latest_per_key(read_deltas(spark, table, DAILY_SCHEMA), ["ticker", "date"])
 
 
@@ -86,7 +114,7 @@ def stream_news(spark: SparkSession, root: str, work: str | None = None,
         return heads.writeStream.outputMode("update").foreachBatch(
             lambda df, batch_id: write_delta(df, table, batch_id))
 
-    run(builder, f"{folder}/checkpoint", max_files_per_trigger)
+    run(spark, builder, f"{folder}/checkpoint", max_files_per_trigger)
     return latest_per_key(read_deltas(spark, table, NEWS_SCHEMA), NEWS_KEY)
 
 
@@ -108,7 +136,7 @@ def stream_news_watermarked(spark: SparkSession, root: str, delay: str = "7 days
         return deduped.drop("_event").writeStream.outputMode("append").foreachBatch(
             lambda df, batch_id: write_delta(df, table, batch_id))
 
-    run(builder, f"{folder}/checkpoint", max_files_per_trigger)
+    run(spark, builder, f"{folder}/checkpoint", max_files_per_trigger)
     return read_deltas(spark, table, NEWS_SCHEMA).drop("batch_id")
 
 
@@ -134,7 +162,7 @@ def stream_daily_sentiment(spark: SparkSession, root: str, work: str | None = No
         news = ingest_news(stream_landed(spark, root, "news_feed", mfpt)).select(*NEWS_KEY)
         return news.dropDuplicates(NEWS_KEY).writeStream.outputMode("append").foreachBatch(score_batch)
 
-    run(builder, f"{folder}/checkpoint", max_files_per_trigger)
+    run(spark, builder, f"{folder}/checkpoint", max_files_per_trigger)
     deltas = read_deltas(spark, table, SENTIMENT_DELTA_SCHEMA)
     return deltas.groupBy("ticker", "date").agg(
         (F.sum("score_sum") / F.sum("n_headlines")).alias("sentiment"),
@@ -159,9 +187,9 @@ def stream_index(spark: SparkSession, root: str, work: str | None = None,
     """Chunk, embed and store newly landed filing texts; returns the chunk rows as they finally stand in the store.
 
     The landed store and ledger are the first versions of two snapshot tables. Each micro-batch writes its newest
-    filings and their chunk records under its own number, whatever earlier attempts left there. The store is then
-    the landed rows with the records of each key's newest filing put in, and the ledger the landed keys plus the
-    keys of those records, written in this order. So replays, restarts and newer filings in later batches give
+    filings and their chunk records under its own number, whatever earlier attempts left there. Once all batches are
+    through, the store becomes the landed rows with the records of each key's newest filing put in, and the ledger the
+    landed keys plus the keys of those records, written in this order: one version of each a run. So replays, restarts and newer filings in later batches give
     what one batch run over all sections gives. Keys in the landed ledger are never chunked.
     """
     folder = work or T.fresh_warehouse(spark, "stream-index")
@@ -179,13 +207,13 @@ def stream_index(spark: SparkSession, root: str, work: str | None = None,
         newest = newest_filings(sections).join(landed_keys, CHUNK_KEY, "left_anti")
         write_delta(search.filing_records(newest), records, batch_id)
         write_delta(newest.select(*CHUNK_KEY, "filed_at", "link"), filings, batch_id)
-        current = _current_records(session, filings, records, record_schema)
-        untouched = SN.read_first(session, store).join(current.select("id"), "id", "left_anti")
-        SN.write_snapshot(session, store, untouched.unionByName(current))
-        SN.write_snapshot(session, ledger, landed_keys.unionByName(current.select(*CHUNK_KEY).distinct()))
 
     def builder(mfpt):
         return stream_landed(spark, root, "filing_sections", mfpt).writeStream.foreachBatch(index_batch)
 
-    run(builder, f"{folder}/checkpoint", max_files_per_trigger)
-    return search.flat_records(_current_records(spark, filings, records, record_schema))
+    run(spark, builder, f"{folder}/checkpoint", max_files_per_trigger)
+    current = _current_records(spark, filings, records, record_schema)
+    untouched = SN.read_first(spark, store).join(current.select("id"), "id", "left_anti")
+    SN.write_snapshot(spark, store, untouched.unionByName(current))
+    SN.write_snapshot(spark, ledger, SN.read_first(spark, ledger).unionByName(current.select(*CHUNK_KEY).distinct()))
+    return search.flat_records(current)

@@ -34,3 +34,14 @@ def test_later_prices_do_not_change_a_forecast(spark):
 def test_a_single_earlier_row_is_no_series(spark):
     rows = FC.backtest(_closes(spark, "A", [1, 2, 3], start=dt.date(2023, 1, 31), step=1)).collect()
     assert rows == []
+
+
+def test_a_failed_fit_is_skipped_or_ends_the_run(spark, monkeypatch):
+    """A made-up price of infinity can't be fitted."""
+    rows = [(ticker, dt.date(2024, 1, 1) + dt.timedelta(days=i), price(i)) for i in range(40)
+            for ticker, price in (("A", lambda i: 10.0 + i % 7), ("B", lambda i: float("inf") if i == 20 else 1.0 * i))]
+    series = spark.createDataFrame(rows, "ticker string, date date, close double")
+    fitted = FC.finite_forecasts(FC.forecast_all(series)).collect()
+    assert [r.ticker for r in fitted] == ["A"]
+    with pytest.raises(Exception, match="finite|converge"):
+        FC.forecast_all(series, on_error="raise").collect()

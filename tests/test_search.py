@@ -1,13 +1,15 @@
 """Chunking, embeddings and nearest-chunk search."""
 
 import hashlib
+import os
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.functions.embedding import hashed_words
+from marketlens.functions.embedding import hashed_words, model_encoder
 from marketlens.operators import retrieval as R
 from marketlens.operators.chunking import split_text
 from marketlens.plans import search
@@ -146,3 +148,57 @@ def test_prompts_hold_context_and_question(spark, small):
     for r in rows:
         assert r.context == contexts[r.query_id]
         assert r.context in r.prompt and f"Question: {texts[r.query_id] or ''}\n" in r.prompt
+
+
+def _clustered(rng, centres, n, spread=0.03):
+    points = centres[rng.integers(0, len(centres), n)] + spread * rng.normal(size=(n, centres.shape[1]))
+    return points.astype(np.float32)
+
+
+def test_groups_around_pivots_give_exact_hits_and_skip_most_pairs(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(20, 24))
+    chunks, questions = _clustered(rng, centres, 2000), np.vstack([_clustered(rng, centres, 60), rng.normal(size=(5, 24))])
+    chunks[7] = chunks[3]  # a tie
+    chunks[9] = 0
+    c = spark.createDataFrame([(f"c{i:04}", v.tolist()) for i, v in enumerate(chunks)], "id string, values array<float>")
+    q = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(questions)], "query_id long, values array<float>")
+
+    def hits(**options):
+        return sorted((r.query_id, r.rank, r.id, round(r.score, 6)) for r in R.top_k_similar(q, c, 5, **options).collect())
+
+    assert hits(n_pivots=40) == hits() == hits(n_pivots=1) and len(hits()) == 5 * len(questions)
+    _, groups = R.group_around_pivots(R._unit_rows(c, "values"), 40)
+    scores = {i: score for i, rank, _, score in hits() if rank == 5}
+    vectors = pd.Series(list(questions[:60]))
+    near = groups.nearest(vectors, 5)
+    rest = groups.others(vectors, pd.Series([scores[i] for i in range(60)]), 5)
+    compared = sum(groups.sizes[list(a) + list(b)].sum() for a, b in zip(near, rest))
+    assert compared < 0.5 * 60 * groups.sizes.sum() and groups.sizes.sum() == 1999
+
+
+def test_an_empty_store_has_no_hits(spark):
+    q = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, values array<float>")
+    c = spark.createDataFrame([], "id string, values array<float>")
+    assert R.approx_top_k_similar(q, c).count() == R.top_k_similar(q, c).count() == 0
+
+
+def test_a_callers_model_is_loaded_once_per_worker(spark, small, tmp_path):
+    def load():
+        with open(f"{tmp_path}/loads", "a") as file:
+            print(os.getpid(), file=file)
+        return 10.0
+
+    def encode(model, texts, mode):
+        assert len(texts) <= 7 and mode in ("document", "query")
+        return [[model, float(len(t)), float(t.count("e"))] for t in texts]
+
+    encoder = model_encoder(load, encode, batch_size=7)
+    wh = new_work_dir(spark, "test-model")
+    indexed = search.reembed_index(spark, small, encoder, wh)
+    assert all(r["values"] == [10.0, len(r.chunk_text), r.chunk_text.count("e")] for r in indexed.repartition(8).collect())
+    texts = spark.createDataFrame([(None,), ("e",)] * 50, "text string").repartition(16)
+    assert {tuple(r.v) for r in texts.select(encoder("text", "query").alias("v")).collect()} == {(10.0, 0.0, 0.0), (10.0, 1.0, 1.0)}
+    workers = (tmp_path / "loads").read_text().split()
+    assert workers and len(set(workers)) == len(workers)
+    assert search.retrieve_context(spark, small, encoder=encoder, warehouse=wh).count() > 0

@@ -44,6 +44,9 @@ def test_daily_prices_stream_equals_batch_after_restart(spark, small):
     for name in later:
         os.rename(f"{hold}/{name}", f"{folder}/{name}")
     streamed = jobs.stream_daily_prices(spark, landing, work=work, max_files_per_trigger=1)
+    state = [name for _, _, names in os.walk(f"{work}/checkpoint/state") for name in names]
+    assert any(name.endswith(".changelog") for name in state) and not any(name.endswith(".delta") for name in state)
+    assert all(spark.conf.get(key, None) != value for key, value in jobs.STATE_STORE.items())
     # The stream breaks ties on time by the earliest landing before the close.
     staged = staged_prices(spark, small, keep_landed_at=True)
     batch = P.daily_prices(staged, extra_order=[F.col("landed_at").asc()])
@@ -100,6 +103,7 @@ def test_index_stream_survives_replays_and_newer_filings(spark, small):
     rows = jobs.stream_index(spark, landing, work=work, max_files_per_trigger=1)
     streamed = _index_state(spark, rows, snapshots.read_current(spark, f"{work}/chunk_store"),
                             snapshots.read_current(spark, f"{work}/filing_ledger"))
+    assert len(os.listdir(f"{work}/chunk_store")) - 1 == 3  # the landed version and one for each run
     wh = new_work_dir(spark, "batch-index")
     batch = search.index_filings(spark, landing, warehouse=wh)
     assert streamed == _index_state(spark, batch, snapshots.read_current(spark, f"{wh}/chunk_store"),
