@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Symbols = list[str] | DataFrame | None
+
 from marketlens.functions.columns import midnight_ntz
 
 DAILY_COLUMNS = ["ticker", "date", "close", "volume"]
@@ -89,12 +91,16 @@ def min_history(daily: DataFrame, n: int = 2) -> DataFrame:
     return counted.where(F.col("_rows") >= n).drop("_rows")
 
 
-def for_symbols(daily: DataFrame, symbols: list[str] | None = None) -> DataFrame:
-    """One symbol, a list of symbols (exact, case-sensitive), or all when ``symbols`` is None."""
+def for_symbols(rows: DataFrame, symbols: Symbols = None) -> DataFrame:
+    """The rows of some symbols (exact, case-sensitive), or all when ``symbols`` is None.
+
+    ``symbols`` is a list or, of any size, a table with a column ``ticker``, which may repeat symbols and hold nulls.
+    """
     if symbols is None:
-        return daily
-    wanted = sorted({s for s in symbols if s is not None})
-    return daily.where(F.col("ticker").isin(wanted))
+        return rows
+    if isinstance(symbols, DataFrame):
+        return rows.join(symbols.select("ticker"), "ticker", "left_semi").select(*rows.columns)
+    return rows.where(F.col("ticker").isin(sorted({s for s in symbols if s is not None})))
 
 
 def calendar_filter(daily: DataFrame, year: int | None = None, quarter: int | None = None,

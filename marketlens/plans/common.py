@@ -1,6 +1,6 @@
 """Shared building blocks of the jobs: the staged views every job starts from.
 
-``symbols`` restricts a view to some tickers; the filter is part of the scan.
+``symbols`` restricts a view to some tickers, given as a list, which becomes part of the scan, or as a table.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from marketlens.sources.ingest import ingest_filings, ingest_news, ingest_prices
 from marketlens.sources.landed import read_landed
 
 
-def _landed(spark: SparkSession, root: str, name: str, symbols: list[str] | None) -> DataFrame:
+def _landed(spark: SparkSession, root: str, name: str, symbols: P.Symbols) -> DataFrame:
     return P.for_symbols(read_landed(spark, root, name), symbols)
 
 
-def staged_prices(spark: SparkSession, root: str, keep_landed_at: bool = False, symbols: list[str] | None = None,
+def staged_prices(spark: SparkSession, root: str, keep_landed_at: bool = False, symbols: P.Symbols = None,
                   first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
     """Staged price rows, of the days from ``first_day`` to ``last_day`` where given.
 
@@ -35,7 +35,7 @@ def staged_prices(spark: SparkSession, root: str, keep_landed_at: bool = False,
     return ingest_prices(bars, keep_landed_at=keep_landed_at)
 
 
-def daily_from_landed(spark: SparkSession, root: str, symbols: list[str] | None = None,
+def daily_from_landed(spark: SparkSession, root: str, symbols: P.Symbols = None,
                       first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
     """Daily prices over every landed bar: the first bar of each (ticker, day)."""
     return P.daily_prices(staged_prices(spark, root, symbols=symbols, first_day=first_day, last_day=last_day))
@@ -47,11 +47,11 @@ def raw_from_landed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_news(spark: SparkSession, root: str, keep_polled_at: bool = False,
-                symbols: list[str] | None = None) -> DataFrame:
+                symbols: P.Symbols = None) -> DataFrame:
     return ingest_news(_landed(spark, root, "news_feed", symbols), keep_polled_at=keep_polled_at)
 
 
-def headlines(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+def headlines(spark: SparkSession, root: str, symbols: P.Symbols = None) -> DataFrame:
     return S.distinct_headlines(staged_news(spark, root, symbols=symbols))
 
 
@@ -61,7 +61,7 @@ def lexicon(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_filings(spark: SparkSession, root: str, as_of: str = "2025-01-01",
-                   symbols: list[str] | None = None) -> DataFrame:
+                   symbols: P.Symbols = None) -> DataFrame:
     return ingest_filings(_landed(spark, root, "filing_sections", symbols), as_of)
 
 

@@ -20,7 +20,7 @@ FORECAST = ["ticker", "date", "arima_forecast", "sarima_forecast"]
 
 
 def trailing_series(spark: SparkSession, root: str, as_of: str = "2025-01-01", days: int = 730,
-                    symbols: list[str] | None = None) -> DataFrame:
+                    symbols: P.Symbols = None) -> DataFrame:
     """Daily closes of the last ``days`` days, non-null, symbols with two or more points."""
     daily = daily_from_landed(spark, root, symbols, first_day=days_before(as_of, days)) \
         .where(F.col("close").isNotNull())
@@ -48,7 +48,7 @@ def _with_run_time(df: DataFrame, created_at: str) -> DataFrame:
 
 
 def run_forecasts(spark: SparkSession, root: str, as_of: str = "2025-01-01", created_at: str = RUN_TIME,
-                  warehouse: str | None = None, symbols: list[str] | None = None, on_error: str = "skip") -> DataFrame:
+                  warehouse: str | None = None, symbols: P.Symbols = None, on_error: str = "skip") -> DataFrame:
     """Fit every symbol's last 730 days and append the forecasts with their run time; returns the rows appended.
 
     No duplicate check: a rerun appends a second row per symbol. A symbol whose fit fails is left out; with
@@ -106,7 +106,7 @@ def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backtest_forecasts(spark: SparkSession, root: str, on_error: str = "skip", warehouse: str | None = None,
-                       symbols: list[str] | None = None) -> DataFrame:
+                       symbols: P.Symbols = None) -> DataFrame:
     """Month by month over each symbol's history: both models' next-close forecasts and what the close became.
 
     The mean absolute errors per symbol, also of repeating the last close, are written to the table
@@ -120,7 +120,7 @@ def backtest_forecasts(spark: SparkSession, root: str, on_error: str = "skip", w
     return rows
 
 
-def _scored_headlines(spark: SparkSession, root: str, symbols: list[str] | None) -> DataFrame:
+def _scored_headlines(spark: SparkSession, root: str, symbols: P.Symbols) -> DataFrame:
     """Headline scores by the day a headline was both published and first polled."""
     first = staged_news(spark, root, keep_polled_at=True, symbols=symbols).groupBy(*S.HEADLINE_KEY).agg(
         F.min("polled_at").alias("polled_at"))
@@ -129,7 +129,7 @@ def _scored_headlines(spark: SparkSession, root: str, symbols: list[str] | None)
     return scored.select("ticker", known.alias("date"), "score")
 
 
-def _scored_reports(spark: SparkSession, root: str, symbols: list[str] | None) -> DataFrame:
+def _scored_reports(spark: SparkSession, root: str, symbols: P.Symbols) -> DataFrame:
     """Scores of all annual-report discussions by filing day, amended and replaced ones included."""
     sections = P.for_symbols(read_landed(spark, root, "filing_sections"), symbols)
     reports = sections.where((F.col("form_type") == "10-K") & (F.col("item") == "7")).groupBy(
@@ -139,7 +139,7 @@ def _scored_reports(spark: SparkSession, root: str, symbols: list[str] | None) -
 
 
 def predict_direction(spark: SparkSession, root: str, cutoff: str = "2024-07-01", model: str = "logistic",
-                      warehouse: str | None = None, symbols: list[str] | None = None) -> DataFrame:
+                      warehouse: str | None = None, symbols: P.Symbols = None) -> DataFrame:
     """Probability that each symbol's next close is higher, for every day from ``cutoff`` on.
 
     ``model`` is ``logistic`` or ``boosted trees``. Both learn from the days whose next close is older than

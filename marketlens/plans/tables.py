@@ -73,9 +73,9 @@ def page_rows(spark: SparkSession, root: str, size: int = 500, offset: int = 0)
     return P.page(daily_from_landed(spark, root), size, offset)
 
 
-def for_symbols(spark: SparkSession, root: str, symbols: list[str] | None = ("QVZ",)) -> DataFrame:
-    """Daily prices of the listed symbols (all when None)."""
-    return daily_from_landed(spark, root, None if symbols is None else list(symbols))
+def for_symbols(spark: SparkSession, root: str, symbols: P.Symbols = ("QVZ",)) -> DataFrame:
+    """Daily prices of the symbols in a list or table (all when None)."""
+    return daily_from_landed(spark, root, symbols)
 
 
 def calendar_filter(spark: SparkSession, root: str, year: int | None = 2021, quarter: int | None = None,
