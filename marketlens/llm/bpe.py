@@ -8,6 +8,7 @@ fits it steps back. The one sequence of compatible neighbours is what merging gi
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import unicodedata
@@ -126,21 +127,22 @@ class BytePairEncoder:
         longest: list[int | None] = [None] * size + [0]
         for last, (token, length) in self.automaton.iter(text):
             longest[last + 1 - length] = token  # at one start, longer entries end later
+        length_of, shorter, compatible = self.length, self.shorter, self.compatible
         chosen: list[int] = []
         at, token, left = 0, longest[0], None
         while at < size:
             while token is not None:
-                end = at + self.length[token]
-                if longest[end] is not None and (left is None or self.compatible(left, token)):
+                end = at + length_of[token]
+                if longest[end] is not None and (left is None or compatible(left, token)):
                     break
-                token = self.shorter[token]
+                token = shorter[token]
             if token is not None:
                 chosen.append(token)
                 at, left, token = end, token, longest[end]
             elif chosen:
                 last = chosen.pop()
-                at -= self.length[last]
-                left, token = chosen[-1] if chosen else None, self.shorter[last]
+                at -= length_of[last]
+                left, token = chosen[-1] if chosen else None, shorter[last]
             else:
                 raise ValueError(f"the vocabulary can't spell {word!r}")
         return chosen
@@ -177,7 +179,9 @@ class BytePairEncoder:
 @lru_cache(2)
 def encoder(content: str) -> BytePairEncoder:
     """The encoder of a tokenizer file, built once in each Python process."""
-    return BytePairEncoder(content)
+    built = BytePairEncoder(content)
+    gc.freeze()  # its tables stay, so the garbage collector needn't walk through them again and again
+    return built
 
 
 def tokenizer_content(path: str | None = None) -> str:
