@@ -1,7 +1,8 @@
 """Approximate nearest vectors by cosine: inverted lists, scanned a few dimensions at a time.
 
 Vectors are grouped around centres fitted on a bounded sample; a query looks into the lists of its nearest
-centres. Within a list unit vectors are turned by one random rotation and kept in blocks of columns. After
+centres. Larger tables get more lists, and how many of them a query needs is measured: a fixed number of
+trial queries is compared with all rows, and their true neighbours show how far to look. Within a list unit vectors are turned by one random rotation and kept in blocks of columns. After
 each block the distance so far, scaled up to all dimensions, is tested against the best found: a candidate
 that is too far with high confidence is abandoned and its remaining columns are never read.
 """
@@ -85,14 +86,45 @@ def best_matches(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_i
     return pd.concat(found)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, lists: int = 64, probes: int = 40,
+def lists_needed(listed: DataFrame, trials: pd.DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
+    """How many lists, nearest centre first, hold the share ``recall`` of the ``k`` true neighbours of ``trials``.
+
+    Every task compares its rows with the trial vectors and hands on the best ``k`` of each.
+    """
+    ids, points = trials["vec_id"].to_numpy(), unit(np.stack(trials["embedding"]).astype(np.float64))
+
+    def best(batches):
+        scores, lists = np.full((len(ids), k), -np.inf), np.full((len(ids), k), -1)
+        for rows in batches:
+            if len(rows):
+                near = points @ unit(np.stack(rows["embedding"]).astype(np.float64)).T
+                near[ids[:, None] == rows["vec_id"].to_numpy()] = -np.inf
+                scores = np.hstack([scores, near])
+                lists = np.hstack([lists, np.broadcast_to(rows["list"].to_numpy(), near.shape)])
+                top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                scores, lists = np.take_along_axis(scores, top, axis=1), np.take_along_axis(lists, top, axis=1)
+        yield pd.DataFrame({"trial": np.repeat(np.arange(len(ids)), k), "score": scores.ravel(), "list": lists.ravel()})
+
+    order = Window.partitionBy("trial").orderBy(F.desc("score"))
+    found = collected(listed.select("vec_id", "embedding", "list").mapInPandas(best, "trial int, score double, list int")
+                      .where(F.col("score") > float("-inf")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= k))
+    if found.empty:
+        return 1
+    places = np.argsort(np.argsort(-(points @ centres.T), axis=1), axis=1)
+    return int(np.quantile(places[found["trial"], found["list"]], recall, method="higher")) + 1
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.95, trials: int = 200,
             max_sample: int = 20_000) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` (cosine) of the ``k`` nearest rows of each query row.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Every row is a candidate but those with the query's own
     id; ties go to the smaller id. Vectors without a direction and those of an uncommon length take no part.
-    ``max_sample`` bounds the rows that ``lists`` centres are fitted on. A query looks into ``probes`` lists,
-    and into more where those hold too few candidates, so it gets fewer than ``k`` only if there are no more.
+    Rows that share an id count as one, with the smallest of their vectors.
+    The number of lists grows with the square root of the number of rows, up to one for 40 sampled rows;
+    ``max_sample`` bounds that sample. A query looks into so many lists that about ``trials`` measured queries
+    find the share ``recall`` of their neighbours, and into more where those hold too few candidates, so it gets
+    fewer than ``k`` only if there are no more.
     """
     vectors = vectors.select("vec_id", "embedding", is_query.alias("asks")).where(
         usable(F.col("embedding")) & F.col("vec_id").isNotNull())
@@ -103,13 +135,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, lists: int = 64, p
     vectors = vectors.where(F.size("embedding") == sizes["d"])
     sample = collected(vectors.where(sampled(F.col("vec_id"), min(1.0, max_sample / sizes["n"]))).select("embedding"))
     sample = sample if len(sample) else collected(vectors.select("embedding").limit(1))
-    centres = fit_centres(unit(np.stack(sample["embedding"]).astype(np.float64)), lists)
+    centres = fit_centres(unit(np.stack(sample["embedding"]).astype(np.float64)), ceil(sizes["n"] ** 0.5 / 4))
+    vectors = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("asks").alias("asks"))
 
     def closest(rows: pd.Series) -> np.ndarray:
         return unit(np.stack(rows).astype(np.float64)) @ centres.T
 
     in_list = F.pandas_udf(lambda rows: pd.Series(np.argmax(closest(rows), axis=1)), "int")
     listed = materialize(vectors.withColumn("list", in_list("embedding")), "lists")
+    tried = collected(listed.where(sampled(F.col("vec_id"), min(1.0, trials / sizes["n"]))).select("vec_id", "embedding"))
+    probes = lists_needed(listed, tried, centres, k, recall) if len(tried) else len(centres)
     held = {r["list"]: r["n"] for r in listed.groupBy("list").agg(F.count("*").alias("n")).collect()}
     counts = np.array([held.get(k, 0) for k in range(len(centres))])
 

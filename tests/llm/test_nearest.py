@@ -42,3 +42,25 @@ def test_few_vectors_give_all_candidates(spark, tmp_path):
     assert found(spark, write(spark, tmp_path / "three", embeddings=rows)) == {0: [1, 2]}
     assert found(spark, write(spark, tmp_path / "one", embeddings=rows[:1])) == {}
     assert found(spark, write(spark, tmp_path / "none", embeddings=[])) == {}
+
+
+def test_rows_that_share_an_id_count_as_one(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(120, 20)).astype(np.float32))]
+    once = found(spark, write(spark, tmp_path / "once", embeddings=rows))
+    assert found(spark, write(spark, tmp_path / "repeated", embeddings=rows + rows[:60] + rows[:1] * 5)) == once
+    other = [(3, [9.0] * 20)]  # id 3 again, with a larger vector
+    assert found(spark, write(spark, tmp_path / "other", embeddings=rows + other)) == once
+
+
+def test_lists_needed_cover_the_true_neighbours(spark):
+    """Made-up vectors in tight groups need one list; without groups many lists are needed."""
+    rng = np.random.default_rng(2)
+    groups = np.eye(20)[:8]
+    for spread, fits in ((0.01, lambda n: n == 1), (5.0, lambda n: n > 3)):
+        vectors = groups[np.arange(800) % 8] + spread * rng.normal(size=(800, 20))
+        at = np.argmax(nearest.unit(vectors) @ groups.T, axis=1)
+        listed = spark.createDataFrame([(i, v.tolist(), int(at[i])) for i, v in enumerate(vectors)],
+                                       "vec_id long, embedding array<double>, list int")
+        trials = listed.where("vec_id < 50").toPandas()
+        assert fits(nearest.lists_needed(listed, trials, groups, 5, 0.95))
