@@ -1,24 +1,30 @@
 """Next-close forecasts per symbol: ARIMA(5,1,0) and seasonal ARIMA(1,1,1)(1,1,1) period 12.
 
 Series are daily closes per ticker, ordered by date and treated as equally
-spaced. All symbols are fitted in one job: ``groupBy('ticker').applyInPandas``
-hands each symbol's (bounded) daily series to a NumPy fit; a failed fit yields
-no row for that symbol instead of failing the job.
+spaced. All symbols are fitted in one job. The seasonal model needs the series
+in order, so ``groupBy('ticker').applyInPandas`` hands each symbol's (bounded)
+daily series to a NumPy fit; the plain model alone is solved from sums that
+Spark adds up. A failed fit yields no row for that symbol, or ends the job on request.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 AR_LAGS = 5
 SEASON = 12
 BOUND = 0.99
-# Coefficient precision of the pattern search; far finer than the 1% forecast tolerance needs.
-TOLERANCE = 1e-3
-
+# The seasonal fit: grid levels of each coefficient, starting points kept, most steps, and the step or gain that ends it.
+GRID = 3
+STARTS = 4
+MAX_STEPS = 20
+TOLERANCE = 1e-4
 
 
 def arima_forecast(y: np.ndarray, p: int = AR_LAGS) -> float:
@@ -43,47 +49,75 @@ def _seasonal_diff(y: np.ndarray, s: int = SEASON) -> np.ndarray:
     return y[s + 1:] - y[s:-1] - y[1:-s] + y[:-s - 1]
 
 
-def _residuals(w: np.ndarray, params: np.ndarray, s: int = SEASON) -> np.ndarray:
-    """Residuals e[k], k = 1..L-1, for a batch of parameter rows (a, A, m, M); e before the start is 0.
+def _delayed(x: np.ndarray, lag: int) -> np.ndarray:
+    """The rows of ``x`` moved down by ``lag``, with zeros before them."""
+    out = np.zeros_like(x)
+    out[lag:] = x[:-lag] if lag < len(x) else x[:0]
+    return out
 
-    Returns an array of shape (batch, L) with column 0 (pre-sample) zero.
+
+def _unfiltered(x: np.ndarray, weight: np.ndarray, lag: int) -> np.ndarray:
+    """The ``e`` with ``e[k] + weight * e[k - lag] = x[k]`` and zeros before the start.
+
+    1 / (1 - z) is the product of 1 + z, 1 + z^2, 1 + z^4 and so on, so a few passes over whole columns replace
+    a loop over time. Powers too small to matter are left out.
     """
+    e, power = x.copy(), -weight
+    while lag < len(x) and np.abs(power).max() > 1e-18:
+        e[lag:] += power * e[:-lag]
+        power, lag = power * power, 2 * lag
+    return e
+
+
+def _residuals(w: np.ndarray, params: np.ndarray, s: int = SEASON) -> np.ndarray:
+    """Residuals by time (rows) for each parameter row (a, A, m, M) in a column; the first one is pre-sample, 0."""
     a, A, m, M = params.T
-    n, start = len(w), s + 1
-    padded = np.concatenate([np.zeros(start), w])
-    now, last, season, both = (padded[start - lag:start - lag + n, None] for lag in (0, 1, s, s + 1))
-    explained = now - a * last - A * season + a * A * both
-    # One row per time step, after the zeros that stand before the series.
-    e, mM = np.zeros((start + n, len(params))), m * M
-    for k in range(1, n):
-        at = start + k
-        e[at] = explained[k] - (m * e[at - 1] + M * e[at - s] + mM * e[at - s - 1])
-    return e[start:].T
-
-
-def _css(w: np.ndarray, params: np.ndarray) -> np.ndarray:
-    e = _residuals(w, params)
-    return np.sum(e[:, 1:] ** 2, axis=1)
+    now = w[:, None]
+    explained = now - a * _delayed(now, 1) - A * _delayed(now, s) + a * A * _delayed(now, s + 1)
+    explained[0] = 0.0
+    return _unfiltered(_unfiltered(explained, M, s), m, 1)
+
+
+def _slopes(w: np.ndarray, params: np.ndarray, e: np.ndarray, s: int = SEASON) -> np.ndarray:
+    """Derivatives of the residuals by the four parameters: an array (candidate, time, parameter)."""
+    a, A, m, M = params.T
+    now = w[:, None]
+    both = _delayed(now, s + 1)
+    explained = np.hstack([A * both - _delayed(now, 1), a * both - _delayed(now, s)])
+    by_a, by_A = np.hsplit(_unfiltered(_unfiltered(explained, np.tile(M, 2), s), np.tile(m, 2), 1), 2)
+    by_m, by_M = -_unfiltered(_delayed(e, 1), m, 1), -_unfiltered(_delayed(e, s), M, s)
+    return np.stack([by_a, by_A, by_m, by_M], axis=-1).transpose(1, 0, 2)
 
 
 def _fit_css(w: np.ndarray) -> np.ndarray:
-    """Minimise the conditional sum of squares over [-0.99, 0.99]^4: coarse grid, then pattern search."""
-    grid = np.linspace(-0.9, 0.9, 5)
-    cand = np.array(np.meshgrid(grid, grid, grid, grid, indexing="ij")).reshape(4, -1).T
-    scores = _css(w, cand)
-    best = cand[np.argmin(scores)]
-    best_score = scores.min()
-    steps = np.array(np.meshgrid(*[[-1, 0, 1]] * 4, indexing="ij")).reshape(4, -1).T
-    h = 0.2
-    while h > TOLERANCE:
-        moves = np.clip(best + h * steps, -BOUND, BOUND)
-        scores = _css(w, moves)
-        i = int(np.argmin(scores))
-        if scores[i] < best_score - 1e-15:
-            best, best_score = moves[i], scores[i]
-        else:
-            h /= 2
-    return best
+    """Minimise the conditional sum of squares over [-0.99, 0.99]^4.
+
+    Damped Gauss-Newton steps from the best points of a coarse grid, all at once. A parameter at its bound stays there
+    while the sum falls towards the outside.
+    """
+    levels = np.linspace(-0.9, 0.9, GRID)
+    grid = np.array(np.meshgrid(*[levels] * 4, indexing="ij")).reshape(4, -1).T
+    params = grid[np.argsort((_residuals(w, grid) ** 2).sum(axis=0), kind="stable")[:STARTS]]
+    e = _residuals(w, params)
+    sums, damping = (e ** 2).sum(axis=0), np.full(len(params), 1e-3)
+    for _ in range(MAX_STEPS):
+        slopes = _slopes(w, params, e)
+        gradient = np.einsum("ctp,tc->cp", slopes, e)
+        free = ~((params <= -BOUND) & (gradient > 0) | (params >= BOUND) & (gradient < 0))
+        curvature = slopes.transpose(0, 2, 1) @ slopes * (free[:, :, None] & free[:, None, :])
+        scale = np.einsum("cpp->cp", curvature)
+        ridge = np.where(free, damping[:, None] * scale + 1e-12 * scale.max(axis=1, keepdims=True) + 1e-300, 1.0)
+        step = np.linalg.solve(curvature + ridge[:, :, None] * np.eye(4), -(gradient * free)[:, :, None])[:, :, 0]
+        moved = np.clip(params + step, -BOUND, BOUND)
+        tried = _residuals(w, moved)
+        tried_sums = (tried ** 2).sum(axis=0)
+        better = tried_sums < sums
+        settled = (np.abs(moved - params).max(axis=1) < TOLERANCE) | better & (sums - tried_sums < TOLERANCE * sums)
+        params, e = np.where(better[:, None], moved, params), np.where(better, tried, e)
+        sums, damping = np.where(better, tried_sums, sums), np.where(better, damping / 5, damping * 5)
+        if settled.all():
+            break
+    return params[np.argmin(sums)]
 
 
 def sarima_forecast(y: np.ndarray, s: int = SEASON) -> float:
@@ -97,8 +131,10 @@ def sarima_forecast(y: np.ndarray, s: int = SEASON) -> float:
     w = _seasonal_diff(y, s)
     if np.allclose(w, 0.0):
         return float(y[-1] + y[-s] - y[-s - 1])
+    if not np.isfinite(w).all():
+        raise ValueError("a series must be finite")
     a, A, m, M = _fit_css(w)
-    e = _residuals(w, np.array([[a, A, m, M]]))[0]
+    e = _residuals(w, np.array([[a, A, m, M]]))[:, 0]
     n = len(w)
 
     def at(arr, k):
@@ -151,12 +187,118 @@ def model_series(daily: DataFrame) -> DataFrame:
     return min_history(closes, 2)
 
 
+def _least_squares(sums: np.ndarray) -> list[np.ndarray]:
+    """Minimum-norm coefficients for 0, 1, ... lags from sums of products of lagged differences.
+
+    ``sums[n, i, j]`` covers the days with ``n`` earlier differences (the last ``n``: or more). A model with ``p`` lags
+    is fitted on the days that have ``p`` earlier differences.
+    """
+    most = len(sums) - 1
+    if not np.isfinite(sums).all():
+        return [np.full(p, np.nan) for p in range(most + 1)]
+    from_day = np.cumsum(sums[::-1], axis=0)[::-1]
+    return [np.linalg.pinv(from_day[p, 1:p + 1, 1:p + 1], rcond=1e-13, hermitian=True) @ from_day[p, 0, 1:p + 1] if p
+            else np.zeros(0) for p in range(most + 1)]
+
+
+def lagged_differences(series: DataFrame, lags: int) -> DataFrame:
+    """``series`` with the array ``moves``: the close's change on that day and on each of the ``lags`` days before.
+
+    Missing changes are 0; ``n_before`` counts the earlier changes there are (null on a series' first day).
+    """
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    moved = series.withColumn("_move", F.col("close") - F.lag("close").over(by_date)) \
+        .withColumn("n_before", F.when(F.col("_move").isNotNull(), F.row_number().over(by_date) - 2))
+    return moved.withColumn("moves", F.array(
+        *[F.coalesce(F.lag("_move", k).over(by_date) if k else F.col("_move"), F.lit(0.0)) for k in range(lags + 1)])
+    ).drop("_move")
+
+
+def autoregressions(moved: DataFrame, lags: int) -> DataFrame:
+    """(ticker, models): ``models[p]`` are the ``p`` coefficients of ARIMA(p,1,0) without intercept, for p up to ``lags``.
+
+    ``moved`` comes from ``lagged_differences``. Spark adds up products of the changes, at most ``lags + 1`` rows a
+    ticker, and only these sums reach the solver: no series is gathered in one place.
+    """
+    pairs = [(i, j) for i in range(lags + 1) for j in range(i, lags + 1)]
+
+    def solve(first: pd.Series, products: pd.Series) -> pd.Series:
+        models = []
+        for days, rows in zip(first, products):
+            sums = np.zeros((lags + 1, lags + 1, lags + 1))
+            for n, row in zip(days, rows):
+                for (i, j), value in zip(pairs, row):
+                    sums[n, i, j] = sums[n, j, i] = value
+            models.append([list(m) for m in _least_squares(sums)])
+        return pd.Series(models)
+
+    summed = moved.withColumn("_n", F.least("n_before", F.lit(lags))).groupBy("ticker", "_n").agg(
+        F.array(*[F.sum(F.when(F.col("_n").isNotNull(), F.col("moves")[i] * F.col("moves")[j])) for i, j in pairs]).alias("_sums"))
+    gathered = summed.groupBy("ticker").agg(
+        F.collect_list(F.when(F.col("_n").isNotNull(), F.struct("_n", "_sums"))).alias("_rows"))
+    return gathered.select("ticker", F.pandas_udf(solve, "array<array<double>>")("_rows._n", "_rows._sums").alias("models"))
+
+
+def next_move(model: Column, moves: Column) -> Column:
+    """The change that a model expects after ``moves``, newest first."""
+    pairs = F.zip_with(model, F.slice(moves, F.lit(1), F.size(model)), lambda a, d: a * d)
+    return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x)
+
+
+def _finite_or_failed(df: DataFrame, columns: list[str], on_error: str) -> DataFrame:
+    """Rows whose ``columns`` are finite; another row is left out, or ends the job with ``on_error='raise'``."""
+    finite = reduce(and_, [F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")), F.lit(False)) for c in columns])
+    if on_error == "raise":
+        finite = finite | F.raise_error(F.concat(F.lit("no finite forecast for "), F.col("ticker"))).cast("boolean")
+    return df.where(finite)
+
+
+def forecast_next(series: DataFrame, lags: int = AR_LAGS, on_error: str = "skip") -> DataFrame:
+    """(ticker, date, arima_forecast): the ARIMA(lags,1,0) forecast of ``arima_forecast``, from sums that Spark adds up."""
+    _checked(on_error)
+    moved = lagged_differences(series, lags)
+    newest = moved.groupBy("ticker").agg(F.max_by(F.struct("date", "close", "moves"), "date").alias("_last"))
+    forecast = F.col("_last.close") + next_move(F.col("models")[lags], F.col("_last.moves"))
+    rows = newest.join(autoregressions(moved, lags), "ticker").select(
+        "ticker", F.date_add("_last.date", 1).alias("date"), forecast.alias("arima_forecast"))
+    return _finite_or_failed(rows, ["arima_forecast"], on_error)
+
+
+def tuned_forecasts(series: DataFrame, first_test_day: str, max_lags: int = 10, on_error: str = "skip") -> DataFrame:
+    """Per ticker the number of lags (0 to ``max_lags``) that forecasts its newest days best, and the next close with it.
+
+    Models are fitted on the days before ``first_test_day`` and forecast each later close from all closes before it.
+    ``lags`` has the smallest mean absolute error, rounded to six places, ties to fewer lags; ``default_error`` is that
+    of ``AR_LAGS`` lags. ``forecast`` comes from a model with so many lags fitted on the whole series. Tickers with
+    fewer than two earlier days or no later one are left out.
+    """
+    _checked(on_error)
+    day = F.lit(first_test_day).cast("date")
+    moved = lagged_differences(series, max_lags)
+    known = moved.where(F.col("date") < day)
+    enough = known.groupBy("ticker").count().where("count > 1").select("ticker")
+    learned = autoregressions(known, max_lags).join(enough, "ticker")
+    tested = moved.where(F.col("date") >= day).join(learned, "ticker")
+    # The change to forecast is the first of ``moves``; those before it are the inputs.
+    before = F.slice("moves", 2, max_lags)
+    errors = tested.groupBy("ticker").agg(
+        F.array(*[F.round(F.avg(F.abs(F.col("moves")[0] - next_move(F.col("models")[p], before))), 6)
+                  for p in range(max_lags + 1)]).alias("_errors"),
+        F.max_by(F.struct("close", "moves"), "date").alias("_last"))
+    best = errors.withColumn("lags", (F.array_position("_errors", F.array_min("_errors")) - 1).cast("int"))
+    rows = best.join(autoregressions(moved, max_lags), "ticker").select(
+        "ticker", "lags", F.get("_errors", F.col("lags")).alias("error"), F.col("_errors")[AR_LAGS].alias("default_error"),
+        (F.col("_last.close") + next_move(F.get("models", F.col("lags")), F.col("_last.moves"))).alias("forecast"))
+    return _finite_or_failed(rows, ["error", "default_error", "forecast"], on_error)
+
+
 def forecast_all(series: DataFrame, arima: bool = True, sarima: bool = True, on_error: str = "skip") -> DataFrame:
     """One row per fitted symbol: ticker, date (last date + 1 day) and the requested forecasts.
 
     Each group is one symbol's daily series, which callers bound with a trailing
     or calendar window, so even the symbol with the most intraday bars yields a
     small group. Symbols whose fit fails are skipped, or end the job with ``on_error='raise'``.
+    ``forecast_next`` gives the first model alone without gathering series.
     """
     fit, schema = _fitter(arima, sarima, _checked(on_error))
     return series.select("ticker", "date", "close").groupBy("ticker").applyInPandas(fit, schema)

@@ -35,7 +35,7 @@ def calendar_series(spark: SparkSession, root: str, years: int = 2) -> DataFrame
 
 def forecast_arima(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
     """One-step ARIMA(5,1,0) next-close forecast for every symbol."""
-    return FC.forecast_all(trailing_series(spark, root, as_of), arima=True, sarima=False)
+    return FC.forecast_next(trailing_series(spark, root, as_of))
 
 
 def forecast_sarima(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
@@ -43,6 +43,13 @@ def forecast_sarima(spark: SparkSession, root: str, as_of: str = "2025-01-01") -
     return FC.forecast_all(trailing_series(spark, root, as_of), arima=False, sarima=True)
 
 
+def tune_forecasts(spark: SparkSession, root: str, as_of: str = "2025-01-01", test_days: int = 90,
+                   on_error: str = "skip", symbols: P.Symbols = None) -> DataFrame:
+    """How many past days each symbol's forecast should use, by the error on the last ``test_days`` days, and its next close."""
+    series = trailing_series(spark, root, as_of, symbols=symbols)
+    return FC.tuned_forecasts(series, days_before(as_of, test_days), on_error=on_error)
+
+
 def _with_run_time(df: DataFrame, created_at: str) -> DataFrame:
     return df.withColumn("created_at", F.lit(created_at).cast("timestamp_ntz"))
 
