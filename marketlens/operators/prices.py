@@ -48,6 +48,38 @@ def daily_prices(raw: DataFrame, extra_order: list[Column] | None = None) -> Dat
     return keep_first(with_date, ["ticker", "date"], order).select(*DAILY_COLUMNS)
 
 
+def revised_daily(staged: DataFrame) -> DataFrame:
+    """Each day's first bar as it landed first and as revised since.
+
+    ``staged`` has ``landed_at``; rows of one (ticker, time) are versions of a bar. ``first_close`` and
+    ``first_volume`` come from the earliest version (ties: smaller close, then volume; nulls last). ``close`` and
+    ``volume`` each come from the latest version that has one (ties: the smaller), so a null replaces no value.
+    Both steps are plain aggregates, combined before their shuffles.
+    """
+    def nulls_last(name: str) -> list[Column]:
+        return [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
+
+    def latest(name: str) -> Column:
+        # The largest negated value is the smallest one.
+        return (-F.max(F.when(F.col(name).isNotNull(), F.struct("landed_at", (-F.col(name)).alias("v"))))["v"]).alias(name)
+
+    versions = F.min(F.struct(*nulls_last("landed_at"), *nulls_last("close"), *nulls_last("volume")))
+    bars = staged.groupBy("ticker", "time").agg(versions.alias("first"), latest("close"), latest("volume"))
+    day = bars.groupBy("ticker", F.to_date("time").alias("date")).agg(
+        F.min_by(F.struct("first", "close", "volume"), "time").alias("bar"))
+    return day.select("ticker", "date", F.col("bar.first.close").alias("first_close"),
+                      F.col("bar.first.volume").alias("first_volume"), "bar.close", "bar.volume")
+
+
+def compare_daily(stored: DataFrame, revised: DataFrame) -> DataFrame:
+    """Every stored day with its old and new close and volume; days without a revised value keep theirs."""
+    old = stored.select("ticker", "date", F.col("close").alias("old_close"), F.col("volume").alias("old_volume"))
+    new = revised.select(F.col("ticker").alias("_ticker"), F.col("date").alias("_date"), "close", "volume")
+    both = old.join(new, F.col("ticker").eqNullSafe(F.col("_ticker")) & (F.col("date") == F.col("_date")), "left")
+    return both.select("ticker", "date", "old_close", F.coalesce("close", "old_close").alias("new_close"),
+                       "old_volume", F.coalesce("volume", "old_volume").alias("new_volume"))
+
+
 def trailing_window(df: DataFrame, as_of: str, days: int, column: str = "date") -> DataFrame:
     """Rows with ``column >= as_of - days`` (cut at midnight); no upper bound."""
     cutoff = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import utc_midnight
 from marketlens.operators import prices as P
 from marketlens.plans.common import days_before, staged_news, staged_prices
+from marketlens.sources import snapshots as SN
 from marketlens.sources import tables as T
 from marketlens.sources.ingest import first_polled, ingest_filings
 from marketlens.sources.landed import read_landed
@@ -114,6 +115,31 @@ def backfill_prices(spark: SparkSession, root: str, as_of: str = "2025-01-01", f
     return T.read_target(spark, paths["daily_prices"], "daily_prices")
 
 
+def correct_prices(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Bring prices that were revised after their first landing into the daily table; returns the days that changed.
+
+    Loads keep the first version of a bar for ever. This job starts the versioned table ``daily_prices_corrected``
+    with those, or takes it as an earlier run left it, and writes a new version with the latest values if any
+    differ. Readers see one whole version, and a second run finds nothing to correct.
+    """
+    wh = warehouse or T.fresh_warehouse(spark, "correct-prices")
+    table = T.table_dir(wh, "daily_prices_corrected")
+    staged = T.fresh_warehouse(spark, "price-revisions")
+    P.revised_daily(staged_prices(spark, root, keep_landed_at=True)).write.parquet(f"{staged}/revised")
+    revised = spark.read.parquet(f"{staged}/revised")
+    if not SN.exists(spark, table):
+        SN.write_snapshot(spark, table, revised.select(
+            "ticker", "date", F.col("first_close").alias("close"), F.col("first_volume").alias("volume")))
+    P.compare_daily(SN.read_current(spark, table), revised).write.parquet(f"{staged}/compared")
+    compared = spark.read.parquet(f"{staged}/compared")
+    changed = compared.where(~F.col("old_close").eqNullSafe(F.col("new_close")) |
+                             ~F.col("old_volume").eqNullSafe(F.col("new_volume")))
+    if not changed.isEmpty():
+        SN.write_snapshot(spark, table, compared.select(
+            "ticker", "date", F.col("new_close").alias("close"), F.col("new_volume").alias("volume")))
+    return changed.select("ticker", "date", "old_close", "new_close", "old_volume", "new_volume")
+
+
 def export_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Export staged filing texts to CSV with a header, then read the files back as strings."""
     out = folder or T.fresh_warehouse(spark, "export") + "/raw_filings_csv"

@@ -9,6 +9,7 @@ from marketlens.operators import prices as P
 from marketlens.plans import loads
 from marketlens.plans.common import staged_filings
 from marketlens.session import new_work_dir
+from marketlens.sources import snapshots as SN
 from marketlens.sources import tables as T
 
 
@@ -88,3 +89,22 @@ def test_appends_read_only_the_batch_years(spark, small):
     plan = keys._jdf.queryExecution().executedPlan().toString()
     partition_filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert partition_filters and "2024" in partition_filters[0].split("PartitionFilters")[1]
+
+
+def test_corrections_take_the_latest_values_once(spark, tmp_path):
+    """Made-up bars: a revised price, a null that replaces nothing, a revision of a later bar, a first price at last."""
+    bars = [("A", "2024-01-02 09:00:00", 10.0, 5, 1), ("A", "2024-01-02 09:00:00", 11.0, None, 2),
+            ("A", "2024-01-02 10:00:00", 50.0, 5, 1), ("A", "2024-01-02 10:00:00", 60.0, 5, 3),
+            ("B", "2024-01-02 09:00:00", 7.0, 1, 1), ("B", "2024-01-02 09:00:00", None, 1, 2),
+            ("C", "2024-01-02 09:00:00", None, 1, 1), ("C", "2024-01-02 09:00:00", 3.0, 2, 2), ("C", "2024-01-02 09:00:00", 2.0, 2, 2)]
+    rows = spark.createDataFrame(bars, "ticker string, bar_time string, close double, volume bigint, day int")
+    rows.withColumn("landed_at", F.timestamp_seconds(F.lit(1704240000) + F.col("day") * 86400)).drop("day") \
+        .write.parquet(f"{tmp_path}/price_bars.parquet")
+    wh = new_work_dir(spark, "test-corrections")
+    changed = [tuple(r)[0:1] + tuple(r)[2:] for r in loads.correct_prices(spark, str(tmp_path), wh).orderBy("ticker").collect()]
+    assert changed == [("A", 10.0, 11.0, 5, 5), ("C", None, 2.0, 1, 2)]
+    table = f"{wh}/daily_prices_corrected"
+    assert {tuple(r) for r in SN.read_current(spark, table).drop("date").collect()} == {("A", 11.0, 5), ("B", 7.0, 1), ("C", 2.0, 2)}
+    assert {tuple(r) for r in SN.read_first(spark, table).drop("date").collect()} == {("A", 10.0, 5), ("B", 7.0, 1), ("C", None, 1)}
+    version = SN.current_path(spark, table)
+    assert loads.correct_prices(spark, str(tmp_path), wh).collect() == [] and SN.current_path(spark, table) == version

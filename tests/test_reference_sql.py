@@ -21,7 +21,8 @@ JOBS = {
     "latest_filing": tables.latest_filing, "drop_empty_text": tables.drop_empty_text,
     "chunks_per_filing": tables.chunks_per_filing, "unledgered_chunks": tables.unledgered_chunks,
     "append_new_prices": loads.append_new_prices, "append_new_news": loads.append_new_news,
-    "backfill_prices": loads.backfill_prices, "latest_forecast": forecasting.latest_forecast,
+    "backfill_prices": loads.backfill_prices, "correct_prices": loads.correct_prices,
+    "latest_forecast": forecasting.latest_forecast,
     "replace_forecasts": forecasting.replace_forecasts, "forecast_accuracy": forecasting.forecast_accuracy,
 }
 
