@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import clean_filing_text, normalize_spaces
@@ -71,3 +71,28 @@ def unledgered_chunks(chunks: DataFrame, ledger: DataFrame) -> DataFrame:
     counts = chunks.groupBy(*FILING_KEY).agg(F.count(F.lit(1)).alias("n_chunks"))
     return counts.join(ledger.select(*FILING_KEY), FILING_KEY, "left_anti")
 
+
+def price_reactions(filings: DataFrame, daily: DataFrame, horizons: tuple[int, ...] = (1, 5, 20)) -> DataFrame:
+    """How far the price moved around each filing, next to the whole market over the same days.
+
+    ``filings`` has one (ticker, year, filed_on) per ticker and year; ``daily`` has (ticker, date, close), of which
+    closes above 0 count. A return runs from the last price before the filing day to the ``horizon``-th price from that
+    day on; without both there is no row. The market's return is the unweighted mean over all tickers that have a price
+    on both dates. It is worked out once for each pair of dates, not for each filing.
+    """
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    prices = daily.where((F.col("close") > 0) & F.col("date").isNotNull()).select(
+        "ticker", "date", "close", F.row_number().over(by_date).alias("n"))
+    first = prices.select("ticker", F.col("date").alias("base_date"), F.col("close").alias("base_close"), "n")
+    last = prices.select("ticker", F.col("date").alias("end_date"), F.col("close").alias("end_close"), "n")
+    before = filings.join(prices, "ticker").where(F.col("date") < F.col("filed_on")).groupBy("ticker", "year").agg(
+        F.max("n").alias("n"))
+    steps = F.explode(F.array(*[F.lit(h) for h in sorted(set(horizons))]))
+    spans = before.join(first, ["ticker", "n"]).withColumn("horizon", steps) \
+        .withColumn("n", F.col("n") + F.col("horizon")).join(last, ["ticker", "n"])
+    change = F.col("end_close") / F.col("base_close") - 1
+    dates = ["base_date", "end_date"]
+    market = spans.select(*dates).distinct().join(first.drop("n"), "base_date").join(
+        last.drop("n"), ["ticker", "end_date"]).groupBy(*dates).agg(F.avg(change).alias("market_return"))
+    return spans.join(market, dates).select(
+        "ticker", "year", "horizon", *dates, change.alias("stock_return"), "market_return")

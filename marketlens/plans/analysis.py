@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import utc_wall
 from marketlens.operators import prices as P
 from marketlens.operators import sentiment as S
+from marketlens.operators.filings import price_reactions
 from marketlens.plans.common import daily_from_landed, headlines, lexicon, staged_filings, staged_news
-from marketlens.sources.ingest import first_polled
+from marketlens.sources import tables as T
+from marketlens.sources.ingest import first_polled, newest_filings
+from marketlens.sources.landed import read_landed
 
 
 def score_headlines(spark: SparkSession, root: str) -> DataFrame:
@@ -90,6 +94,25 @@ def score_filings(spark: SparkSession, root: str, as_of: str = "2025-01-01",
     return S.score_texts(texts, ["business", "date"], "finan_cond_result_op", lexicon(spark, root))
 
 
+def filing_reaction(spark: SparkSession, root: str, as_of: str = "2025-01-01", horizons: tuple[int, ...] = (1, 5, 20),
+                    symbols: P.Symbols = None) -> DataFrame:
+    """Price moves after each annual report, the market's over the same days, and the report's sentiment.
+
+    ``symbols`` restricts the reports; the market is always every ticker. Daily closes and scores are written once and
+    read by every step.
+    """
+    folder = T.fresh_warehouse(spark, "filing-reaction")
+    daily_from_landed(spark, root).select("ticker", "date", "close").write.parquet(f"{folder}/daily")
+    score_filings(spark, root, as_of, symbols).select("business", "date", F.col("score").alias("sentiment")) \
+        .write.parquet(f"{folder}/scores")
+    sections = P.for_symbols(read_landed(spark, root, "filing_sections"), symbols)
+    filings = newest_filings(sections, as_of).join(spark.read.parquet(f"{folder}/scores"), ["business", "date"]).select(
+        F.col("business").alias("ticker"), F.col("date").cast("int").alias("year"),
+        F.to_date(utc_wall("filed_at")).alias("filed_on"), "sentiment")
+    moves = price_reactions(filings.drop("sentiment"), spark.read.parquet(f"{folder}/daily"), horizons)
+    return moves.join(filings.drop("filed_on"), ["ticker", "year"])
+
+
 def yearly_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Mean filing score per company and year."""
     return S.yearly_sentiment(score_filings(spark, root))
