@@ -246,16 +246,23 @@ def new_rows(batch: DataFrame, existing: DataFrame, keys: list[str]) -> DataFram
     return batch.join(existing.select(*keys), on=keys, how="left_anti")
 
 
-def market_summary(daily: DataFrame) -> DataFrame:
-    """Per date over all tickers: rises, falls, mean return, total volume, best and worst ticker.
+def daily_returns(daily: DataFrame) -> DataFrame:
+    """(ticker, date, volume, r): each row's close against the ticker's latest earlier close, however old.
 
-    A row's return compares its close with the ticker's latest earlier close, however old; it is missing without
-    one above 0. Ties for best and worst go to the smaller ticker.
+    The return ``r`` is missing without a close or without an earlier one above 0.
     """
     earlier = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     previous = F.last("close", ignorenulls=True).over(earlier)
-    rows = daily.withColumn("_previous", previous).select(
+    return daily.withColumn("_previous", previous).select(
         "ticker", "date", "volume", F.when(F.col("_previous") > 0, F.col("close") / F.col("_previous") - 1).alias("r"))
+
+
+def market_summary(daily: DataFrame) -> DataFrame:
+    """Per date over all tickers: rises, falls, mean return, total volume, best and worst ticker.
+
+    Returns are those of ``daily_returns``. Ties for best and worst go to the smaller ticker.
+    """
+    rows = daily_returns(daily)
     known = F.col("r").isNotNull()
     return rows.groupBy("date").agg(
         F.count(F.lit(1)).alias("n_symbols"),

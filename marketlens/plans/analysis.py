@@ -9,6 +9,8 @@ from marketlens.functions.columns import utc_wall
 from marketlens.operators import prices as P
 from marketlens.operators import sentiment as S
 from marketlens.operators.filings import price_reactions
+from marketlens.operators.peers import peer_symbols as most_correlated
+from marketlens.operators.rewrites import text_changes, with_year_before
 from marketlens.plans.common import daily_from_landed, headlines, lexicon, staged_filings, staged_news
 from marketlens.sources import tables as T
 from marketlens.sources.ingest import first_polled, newest_filings
@@ -136,3 +138,28 @@ def filing_trends(spark: SparkSession, root: str, symbols: list[str] | None = No
 def filing_sentiment_change(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
     """Year-over-year change of each company's report sentiment next to that of its average price."""
     return S.yearly_changes(filing_trends(spark, root, symbols))
+
+
+def filing_text_change(spark: SparkSession, root: str, as_of: str = "2025-01-01", symbols: P.Symbols = None) -> DataFrame:
+    """How much each company rewrote its report discussion since the year before, and its commonest new words.
+
+    Years without a report the year before have no row.
+    """
+    texts = staged_filings(spark, root, as_of, symbols).select(
+        F.col("business").alias("ticker"), F.col("date").cast("int").alias("year"), F.col("finan_cond_result_op").alias("text"))
+    pairs = f"{T.fresh_warehouse(spark, 'text-change')}/pairs"
+    with_year_before(texts).write.parquet(pairs)
+    return text_changes(spark.read.parquet(pairs))
+
+
+def peer_symbols(spark: SparkSession, root: str, symbols: DataFrame | None = None, k: int = 10, min_days: int = 60,
+                 as_of: str = "2025-01-01") -> DataFrame:
+    """For each ticker of ``symbols``, the ``k`` symbols whose daily returns correlate most with its own.
+
+    By default these are the companies with an annual report in the seven years up to ``as_of``.
+    """
+    if symbols is None:
+        symbols = staged_filings(spark, root, as_of).select(F.col("business").alias("ticker"))
+    returns = f"{T.fresh_warehouse(spark, 'peers')}/returns"
+    P.daily_returns(daily_from_landed(spark, root)).select("ticker", "date", "r").write.parquet(returns)
+    return most_correlated(spark.read.parquet(returns), symbols, k, min_days)
