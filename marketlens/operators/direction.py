@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import new_work_dir
@@ -73,17 +76,37 @@ def fit_direction(training: DataFrame, model: str, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def rise_probability(known: DataFrame, training: DataFrame, model: str, out: str) -> DataFrame:
-    """Add column ``out``, the probability that the next close is higher, by a model fitted on ``training``.
+def save_direction(training: DataFrame, model: str, path: str) -> None:
+    """Learn from ``training`` and save what ``load_direction`` needs under ``path``.
 
-    Where ``training`` holds no rise or no fall there is nothing to tell apart, and every row gets the smoothed share
-    of rises.
+    Where ``training`` holds no rise or no fall there is nothing to tell apart, and the smoothed share of rises is saved
+    instead of a model. The row that names either is written last, so an attempt that broke off doesn't count.
     """
     seen = training.agg(F.count("up").alias("n"), F.count_if("up").alias("rises")).first()
+    share, name = None, None
     if seen["rises"] in (0, seen["n"]):
-        return known.withColumn(out, F.lit((seen["rises"] + 1) / (seen["n"] + 2)))
-    fitted = fit_direction(training, model, new_work_dir(known.sparkSession, "direction-model"))
-    return fitted.transform(known).select(*known.columns, vector_to_array("probability")[1].alias(out))
+        share = (seen["rises"] + 1) / (seen["n"] + 2)
+    else:
+        name = f"model-{uuid4().hex[:12]}"
+        fit_direction(training, model, f"{path}/{name}")
+    training.sparkSession.createDataFrame([(share, name)], "share double, model string").write.mode("append") \
+        .parquet(f"{path}/saved")
+
+
+def load_direction(spark: SparkSession, path: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that adds the probability of a higher next close to rows of features, under a given name."""
+    saved = spark.read.parquet(f"{path}/saved").first()
+    if saved["model"] is None:
+        return lambda known, out: known.withColumn(out, F.lit(saved["share"]))
+    fitted = PipelineModel.load(f"{path}/{saved['model']}")
+    return lambda known, out: fitted.transform(known).select(*known.columns, vector_to_array("probability")[1].alias(out))
+
+
+def rise_probability(known: DataFrame, training: DataFrame, model: str, out: str) -> DataFrame:
+    """Add column ``out``, the probability that the next close is higher, as learned from ``training``."""
+    path = new_work_dir(known.sparkSession, "direction-model")
+    save_direction(training, model, path)
+    return load_direction(known.sparkSession, path)(known, out)
 
 
 def direction_accuracy(scored: DataFrame, probabilities: dict[str, str]) -> DataFrame:

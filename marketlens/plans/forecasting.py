@@ -127,7 +127,7 @@ def backtest_forecasts(spark: SparkSession, root: str, on_error: str = "skip", w
     return rows
 
 
-def _scored_headlines(spark: SparkSession, root: str, symbols: P.Symbols) -> DataFrame:
+def scored_headlines(spark: SparkSession, root: str, symbols: P.Symbols) -> DataFrame:
     """Headline scores by the day a headline was both published and first polled."""
     first = staged_news(spark, root, keep_polled_at=True, symbols=symbols).groupBy(*S.HEADLINE_KEY).agg(
         F.min("polled_at").alias("polled_at"))
@@ -136,7 +136,7 @@ def _scored_headlines(spark: SparkSession, root: str, symbols: P.Symbols) -> Dat
     return scored.select("ticker", known.alias("date"), "score")
 
 
-def _scored_reports(spark: SparkSession, root: str, symbols: P.Symbols) -> DataFrame:
+def scored_reports(spark: SparkSession, root: str, symbols: P.Symbols) -> DataFrame:
     """Scores of all annual-report discussions by filing day, amended and replaced ones included."""
     sections = P.for_symbols(read_landed(spark, root, "filing_sections"), symbols)
     reports = sections.where((F.col("form_type") == "10-K") & (F.col("item") == "7")).groupBy(
@@ -145,6 +145,15 @@ def _scored_reports(spark: SparkSession, root: str, symbols: P.Symbols) -> DataF
     return scored.select("ticker", F.to_date(utc_wall("filed_at")).alias("date"), "score")
 
 
+def save_direction_model(spark: SparkSession, root: str, news: DataFrame, reports: DataFrame, cutoff: str, model: str,
+                         path: str) -> None:
+    """Save the model that ``predict_direction`` uses from ``cutoff`` on; days from then on take no part."""
+    daily = daily_from_landed(spark, root, last_day=days_before(cutoff, 1))
+    features = f"{T.fresh_warehouse(spark, 'direction-training')}/features"
+    D.known_features(daily, news, reports).write.parquet(features)
+    D.save_direction(spark.read.parquet(features).where(F.col("next_date") < F.lit(cutoff).cast("date")), model, path)
+
+
 def predict_direction(spark: SparkSession, root: str, cutoff: str = "2024-07-01", model: str = "logistic",
                       warehouse: str | None = None, symbols: P.Symbols = None) -> DataFrame:
     """Probability that each symbol's next close is higher, for every day from ``cutoff`` on.
@@ -155,8 +164,8 @@ def predict_direction(spark: SparkSession, root: str, cutoff: str = "2024-07-01"
     if model not in D.MODELS:
         raise ValueError(f"model must be one of {list(D.MODELS)}")
     wh = warehouse or T.fresh_warehouse(spark, "direction")
-    D.known_features(daily_from_landed(spark, root, symbols), _scored_headlines(spark, root, symbols),
-                     _scored_reports(spark, root, symbols)).write.parquet(f"{wh}/direction_features")
+    D.known_features(daily_from_landed(spark, root, symbols), scored_headlines(spark, root, symbols),
+                     scored_reports(spark, root, symbols)).write.parquet(f"{wh}/direction_features")
     known = spark.read.parquet(f"{wh}/direction_features")
     day = F.lit(cutoff).cast("date")
     training, scored = known.where(F.col("next_date") < day), known.where(F.col("date") >= day)

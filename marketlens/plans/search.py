@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import chunk_id, year_to_epoch_ns
 from marketlens.functions.embedding import Encoder, hashed_words
+from marketlens.operators import companies as C
 from marketlens.operators import filings as FL
 from marketlens.operators import retrieval as R
 from marketlens.operators.chunking import chunk_texts
@@ -134,6 +135,35 @@ def reembed_index(spark: SparkSession, root: str, encoder: Encoder = hashed_word
         "id", "business", "date", "metadata.chunk_index", "metadata.chunk_text", "values")
 
 
+def refresh_index(spark: SparkSession, root: str, encoder: Encoder = hashed_words, warehouse: str | None = None) -> DataFrame:
+    """Bring the stored chunks of indexed reports in line with the reports' current texts.
+
+    Returns how many chunks of each report were kept, changed, added and removed. Only changed and added chunks are
+    embedded, and all changes become current together. Where nothing changed, nothing is written.
+    """
+    wh = warehouse or T.fresh_warehouse(spark, "refresh")
+    store, batch = T.table_dir(wh, "chunk_store"), f"{wh.rstrip('/')}/refresh-{SN.new_version_name()}"
+    if not SN.exists(spark, store):
+        SN.write_snapshot(spark, store, read_landed(spark, root, "chunk_store"))
+    old = SN.read_current(spark, store)
+    staged_filings(spark, root).join(old, FILING_KEY, "left_semi").write.parquet(f"{batch}/texts")
+    texts = spark.read.parquet(f"{batch}/texts")
+    new = filing_chunks(texts).withColumn("id", chunk_id("business", "date", "chunk_index")).withColumn("is_new", F.lit(True))
+    stored = old.join(texts, FILING_KEY, "left_semi").select(
+        "id", *FILING_KEY, F.col("metadata.chunk_text").alias("old_text"), F.lit(True).alias("is_old"))
+    state = F.when(F.col("is_old").isNull(), "added").when(F.col("is_new").isNull(), "removed") \
+        .when(F.col("old_text").eqNullSafe(F.col("chunk_text")), "kept").otherwise("changed")
+    new.join(stored, ["id", *FILING_KEY], "full_outer").select(
+        "id", *FILING_KEY, "chunk_index", "chunk_text", state.alias("state")).write.parquet(f"{batch}/chunks")
+    chunks = spark.read.parquet(f"{batch}/chunks")
+    stale = chunks.where("state != 'kept'")
+    if not stale.isEmpty():
+        records = chunk_records(stale.where("state != 'removed'"), encoder)
+        SN.write_snapshot(spark, store, old.join(stale, "id", "left_anti").unionByName(records))
+    return chunks.groupBy(*FILING_KEY).agg(
+        *[F.count_if(F.col("state") == s).alias(f"n_{s}") for s in ("kept", "changed", "added", "removed")])
+
+
 def _one_vector_length(records: DataFrame) -> None:
     found = records.agg(F.min(F.size("values")), F.max(F.size("values")), F.count_if(F.col("values").isNull())).first()
     if found[0] != found[1] or found[2]:
@@ -160,6 +190,28 @@ def top_k_similar(spark: SparkSession, root: str, k: int = 5, encoder: Encoder =
     return _hits(spark, root, k, encoder, warehouse)
 
 
+def company_search(spark: SparkSession, root: str, k: int = 5, encoder: Encoder = hashed_words,
+                   warehouse: str | None = None) -> DataFrame:
+    """The k stored chunks most similar to each question, from reports of the companies and years that it names only.
+
+    A question that names no company is searched in all companies' reports, and likewise for years.
+    """
+    chunks, questions = _stored_chunks(spark, root, warehouse), read_landed(spark, root, "questions")
+    names = C.company_names(chunks.select("business"), read_landed(spark, root, "source_documents"))
+    asked = question_vectors(questions, encoder).join(
+        questions.select("query_id", F.explode_outer(C.named_years("text")).alias("date")), "query_id").join(
+        C.named_companies(questions, names), "query_id", "left")
+    anything = F.col("business").isNull() & F.col("date").isNull()
+    # A chunk is in the lists of its company, of its year and of both; a question in those of what it names.
+    none = F.lit(None).cast("string")
+    lists = [F.to_json(F.struct(b.alias("business"), d.alias("date"))) for b, d in (
+        (F.col("business"), F.col("date")), (F.col("business"), none), (none, F.col("date")))]
+    narrow = R.top_k_in_lists(asked.where(~anything).withColumn("_list", lists[0]),
+                              chunks.withColumn("_list", F.explode(F.array_distinct(F.array(*lists)))), k)
+    hits = narrow.unionByName(R.top_k_similar(asked.where(anything), chunks, k))
+    return R.with_chunk_fields(hits, chunks)
+
+
 def approx_top_k_similar(spark: SparkSession, root: str, k: int = 5, encoder: Encoder = hashed_words,
                          warehouse: str | None = None) -> DataFrame:
     """Approximate nearest chunks per question (inverted-file search)."""

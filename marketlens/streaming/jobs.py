@@ -1,4 +1,4 @@
-"""Streaming jobs: daily prices, headlines, watermarked headlines, daily sentiment and filing indexing.
+"""Streaming jobs: daily prices, predictions, headlines, watermarked headlines, daily sentiment and filing indexing.
 
 All read landed files with declared schemas, keep progress (offsets and state)
 in a checkpoint folder, and write through idempotent per-batch deltas, so a
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.sentiment import score_texts
-from marketlens.plans import search
+from marketlens.operators import direction as D
+from marketlens.plans import forecasting, search
 from marketlens.plans.common import lexicon
 from marketlens.sources import snapshots as SN
 from marketlens.sources import tables as T
@@ -61,15 +62,17 @@ def run(spark: SparkSession, query_builder, checkpoint: str, max_files_per_trigg
     query.awaitTermination()
 
 
-def daily_price_updates(bars: DataFrame) -> DataFrame:
+def daily_price_updates(bars: DataFrame, by_landing: bool = True) -> DataFrame:
     """Streaming: per (ticker, day), the earliest bar seen so far (then earliest landing, smaller close, volume).
 
+    Without ``by_landing`` the time of landing doesn't count, as in ``daily_prices`` over all landed bars.
+
     A stateful aggregation keeps one row per symbol-day, so a bar landing weeks
     late still replaces the day's row if it is earlier.
     """
     raw = ingest_prices(bars, keep_landed_at=True).withColumn("date", F.to_date("time"))
     best = F.min(F.struct(
-        F.col("time"), F.col("landed_at"),
+        F.col("time"), *([F.col("landed_at")] if by_landing else []),
         F.col("close").isNull().alias("close_null"), F.col("close"),
         F.col("volume").isNull().alias("volume_null"), F.col("volume")))
     return raw.groupBy("ticker", "date").agg(best.alias("b")).select(
@@ -91,6 +94,46 @@ def stream_daily_prices(spark: SparkSession, root: str, work: str | None = None,
     return latest_per_key(read_deltas(spark, table, DAILY_SCHEMA), ["ticker", "date"])
 
 
+PREDICTION_SCHEMA = "ticker STRING, date DATE, probability DOUBLE"
+
+
+def stream_predictions(spark: SparkSession, root: str, cutoff: str = "2024-07-01", model: str = "logistic",
+                       work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each day's probability that the next close is higher, from ``cutoff`` on, kept current as bars land.
+
+    The model of ``predict_direction`` is trained and saved under ``work`` at the first start; later starts load it.
+    Every micro-batch stores the days that it changed, and scores these and all later days of the same symbols again,
+    since their features look back. Headlines and reports are scored once at each start.
+    """
+    folder = work or T.fresh_warehouse(spark, "stream-predictions")
+    daily, table, saved = f"{folder}/daily_prices", f"{folder}/predictions", f"{folder}/direction"
+    scores = T.fresh_warehouse(spark, "direction-scores")
+    forecasting.scored_headlines(spark, root, None).write.parquet(f"{scores}/news")
+    forecasting.scored_reports(spark, root, None).write.parquet(f"{scores}/reports")
+    if not T._exists(spark, f"{saved}/saved/_SUCCESS"):
+        forecasting.save_direction_model(spark, root, spark.read.parquet(f"{scores}/news"),
+                                         spark.read.parquet(f"{scores}/reports"), cutoff, model, saved)
+    with_probability = D.load_direction(spark, saved)
+
+    def score_batch(updates: DataFrame, batch_id: int) -> None:
+        session = updates.sparkSession
+        write_delta(updates, daily, batch_id)
+        days = read_deltas(session, daily, DAILY_SCHEMA).where(F.col("batch_id") <= batch_id)
+        changed = days.where(F.col("batch_id") == batch_id).groupBy("ticker").agg(F.min("date").alias("since"))
+        series, news, reports = (df.join(changed, "ticker", "left_semi") for df in (
+            days, session.read.parquet(f"{scores}/news"), session.read.parquet(f"{scores}/reports")))
+        known = D.known_features(latest_per_key(series, ["ticker", "date"]), news, reports)
+        open_days = known.join(changed, "ticker").where(F.col("date") >= F.greatest("since", F.lit(cutoff).cast("date")))
+        write_delta(with_probability(open_days, "probability").select("ticker", "date", "probability"), table, batch_id)
+
+    def builder(mfpt):
+        updates = daily_price_updates(stream_landed(spark, root, "price_bars", mfpt), by_landing=False)
+        return updates.writeStream.outputMode("update").foreachBatch(score_batch)
+
+    run(spark, builder, f"{folder}/checkpoint", max_files_per_trigger)
+    return latest_per_key(read_deltas(spark, table, PREDICTION_SCHEMA), ["ticker", "date"])
+
+
 def first_headlines(feed: DataFrame) -> DataFrame:
     """Streaming: per headline key, the article from the earliest poll (ties by url, then source)."""
     news = ingest_news(feed, keep_polled_at=True)
