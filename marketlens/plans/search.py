@@ -10,6 +10,7 @@ from marketlens.functions.embedding import Encoder, hashed_words
 from marketlens.operators import companies as C
 from marketlens.operators import filings as FL
 from marketlens.operators import retrieval as R
+from marketlens.operators import search_quality as Q
 from marketlens.operators.chunking import chunk_texts
 from marketlens.plans.common import staged_filings
 from marketlens.sources import snapshots as SN
@@ -235,3 +236,27 @@ def retrieve_context(spark: SparkSession, root: str, k: int = 5, encoder: Encode
     """Embed each question, find its nearest chunks, and build context and prompt."""
     contexts = R.build_context(_hits(spark, root, k, encoder, warehouse))
     return R.build_prompts(contexts, read_landed(spark, root, "questions"))
+
+
+def evaluate_search(spark: SparkSession, root: str, encoder: Encoder = hashed_words, warehouse: str | None = None) -> DataFrame:
+    """How well ``encoder`` finds the reports that document tags point to, with the tags as questions.
+
+    Stored vectors have no influence: every chunk is encoded again. The mean over all terms is written to the table
+    ``search_quality`` under ``warehouse``.
+    """
+    wh = warehouse or T.fresh_warehouse(spark, "evaluate")
+    run = f"{wh.rstrip('/')}/evaluation-{SN.new_version_name()}"
+    chunks = read_landed(spark, root, "chunk_store")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    answers = written(Q.tagged_filings(read_landed(spark, root, "document_tags"), read_landed(spark, root, "source_documents"),
+                                       chunks), "answers")
+    terms = written(answers.select("term").distinct().select("term", encoder("term", "query").alias("values")), "terms")
+    vectors = written(chunks.select(*FILING_KEY, encoder("metadata.chunk_text", "document").alias("values")), "vectors")
+    found = written(Q.average_precision(Q.ranked_answers(answers, terms, vectors)), "terms_found")
+    found.agg(F.count(F.lit(1)).alias("n_terms"), F.avg("average_precision").alias("mean_average_precision")) \
+        .write.mode("append").parquet(T.table_dir(wh, "search_quality"))
+    return found
