@@ -2,8 +2,8 @@
 
 Series are daily closes per ticker, ordered by date and treated as equally
 spaced. All symbols are fitted in one job. The seasonal model needs the series
-in order, so ``groupBy('ticker').applyInPandas`` hands each symbol's (bounded)
-daily series to a NumPy fit; the plain model alone is solved from sums that
+in order, so Spark gathers each (bounded) daily series in one row and NumPy fits
+many of them at once; the plain model alone is solved from sums that
 Spark adds up. A failed fit yields no row for that symbol, or ends the job on request.
 """
 
@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 AR_LAGS = 5
 SEASON = 12
@@ -25,6 +26,7 @@ GRID = 3
 STARTS = 4
 MAX_STEPS = 20
 TOLERANCE = 1e-4
+SERIES_AT_ONCE = 256
 
 
 def arima_forecast(y: np.ndarray, p: int = AR_LAGS) -> float:
@@ -56,93 +58,150 @@ def _delayed(x: np.ndarray, lag: int) -> np.ndarray:
     return out
 
 
-def _unfiltered(x: np.ndarray, weight: np.ndarray, lag: int) -> np.ndarray:
-    """The ``e`` with ``e[k] + weight * e[k - lag] = x[k]`` and zeros before the start.
+def _less_past(x: np.ndarray, weight: np.ndarray, lag: int) -> np.ndarray:
+    """``x[k] - weight * x[k - lag]``, with zeros before the start."""
+    out = x.copy()
+    if lag < len(x):
+        out[lag:] -= weight * x[:-lag]
+    return out
 
-    1 / (1 - z) is the product of 1 + z, 1 + z^2, 1 + z^4 and so on, so a few passes over whole columns replace
-    a loop over time. Powers too small to matter are left out.
-    """
-    e, power = x.copy(), -weight
-    while lag < len(x) and np.abs(power).max() > 1e-18:
-        e[lag:] += power * e[:-lag]
-        power, lag = power * power, 2 * lag
+
+def _total(x: np.ndarray) -> np.ndarray:
+    """Sums over time. Rows are added in order, so zeros before a series change nothing, however many there are."""
+    return x.sum(axis=0) if x.shape[1] > 1 else x.cumsum(axis=0)[-1]
+
+
+def _unfiltered(x: np.ndarray, weight: np.ndarray, lag: int) -> np.ndarray:
+    """The ``e`` with ``e[k] + weight * e[k - lag] = x[k]`` and zeros before the start, for all columns at once."""
+    e = x.copy()
+    for k in range(lag, len(e), lag):
+        e[k:k + lag] -= weight * e[k - lag:k][:len(e) - k]
     return e
 
 
-def _residuals(w: np.ndarray, params: np.ndarray, s: int = SEASON) -> np.ndarray:
-    """Residuals by time (rows) for each parameter row (a, A, m, M) in a column; the first one is pre-sample, 0."""
+def _residuals(w: np.ndarray, params: np.ndarray, first: int | np.ndarray = 0, s: int = SEASON) -> np.ndarray:
+    """Residuals by time (rows) for each parameter row (a, A, m, M) in a column.
+
+    ``w`` is one series for all columns or has a series in each. A series starts in row ``first``, after zeros; its first
+    residual is pre-sample, 0.
+    """
     a, A, m, M = params.T
-    now = w[:, None]
-    explained = now - a * _delayed(now, 1) - A * _delayed(now, s) + a * A * _delayed(now, s + 1)
-    explained[0] = 0.0
+    now = np.repeat(w[:, None], len(params), axis=1) if w.ndim == 1 else w
+    explained = _less_past(_less_past(now, a, 1), A, s)
+    explained[first, np.arange(len(params))] = 0.0
     return _unfiltered(_unfiltered(explained, M, s), m, 1)
 
 
-def _slopes(w: np.ndarray, params: np.ndarray, e: np.ndarray, s: int = SEASON) -> np.ndarray:
-    """Derivatives of the residuals by the four parameters: an array (candidate, time, parameter)."""
+def _slopes(w: np.ndarray, params: np.ndarray, e: np.ndarray, s: int = SEASON) -> list[np.ndarray]:
+    """Derivatives of the residuals ``e`` by each of the four parameters."""
     a, A, m, M = params.T
-    now = w[:, None]
-    both = _delayed(now, s + 1)
-    explained = np.hstack([A * both - _delayed(now, 1), a * both - _delayed(now, s)])
-    by_a, by_A = np.hsplit(_unfiltered(_unfiltered(explained, np.tile(M, 2), s), np.tile(m, 2), 1), 2)
-    by_m, by_M = -_unfiltered(_delayed(e, 1), m, 1), -_unfiltered(_delayed(e, s), M, s)
-    return np.stack([by_a, by_A, by_m, by_M], axis=-1).transpose(1, 0, 2)
+    smooth = _unfiltered(_unfiltered(w, M, s), m, 1)
+    return [-_delayed(_less_past(smooth, A, s), 1), -_delayed(_less_past(smooth, a, 1), s),
+            -_unfiltered(_delayed(e, 1), m, 1), -_unfiltered(_delayed(e, s), M, s)]
 
 
-def _fit_css(w: np.ndarray) -> np.ndarray:
-    """Minimise the conditional sum of squares over [-0.99, 0.99]^4.
+def _products(columns: list[np.ndarray]) -> np.ndarray:
+    """Sums over time of the products of each two arrays: (column, array, array)."""
+    out = np.empty((columns[0].shape[1], len(columns), len(columns)))
+    for i, x in enumerate(columns):
+        for j, y in enumerate(columns[:i + 1]):
+            out[:, i, j] = out[:, j, i] = _total(x * y)
+    return out
 
-    Damped Gauss-Newton steps from the best points of a coarse grid, all at once. A parameter at its bound stays there
-    while the sum falls towards the outside.
+
+def _starts(w: np.ndarray, first: np.ndarray, s: int = SEASON) -> np.ndarray:
+    """The best points of a coarse grid for each series: (series, start, parameter).
+
+    Only m and M need a pass over time each: for given ones, the sum of squares is quadratic in 1, a, A and aA.
     """
+    unexplained = np.zeros_like(w)
+    unexplained[first, np.arange(w.shape[1])] = w[first, np.arange(w.shape[1])]
     levels = np.linspace(-0.9, 0.9, GRID)
-    grid = np.array(np.meshgrid(*[levels] * 4, indexing="ij")).reshape(4, -1).T
-    params = grid[np.argsort((_residuals(w, grid) ** 2).sum(axis=0), kind="stable")[:STARTS]]
-    e = _residuals(w, params)
-    sums, damping = (e ** 2).sum(axis=0), np.full(len(params), 1e-3)
+    pairs = np.array(np.meshgrid(levels, levels, indexing="ij")).reshape(2, -1).T
+    weights = np.column_stack([np.ones(len(pairs)), -pairs, pairs.prod(axis=1), -np.ones(len(pairs))])
+    sums = []
+    for m, M in pairs:
+        smooth, presample = (_unfiltered(_unfiltered(x, M, s), m, 1) for x in (w, unexplained))
+        products = _products([smooth, *(_delayed(smooth, lag) for lag in (1, s, s + 1)), presample])
+        sums.append(((weights @ products) * weights).sum(axis=2))
+    best = np.argsort(np.concatenate(sums, axis=1), axis=1, kind="stable")[:, :STARTS]
+    return np.concatenate([pairs[best % len(pairs)], pairs[best // len(pairs)]], axis=2)
+
+
+def _fit_all(w: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each series (a column that starts in row ``first``, after zeros) the parameters with the least sum of squares.
+
+    Damped Gauss-Newton steps over [-0.99, 0.99]^4 from the best points of a coarse grid, for all series at once. Each point
+    moves until it has settled. A parameter at its bound stays there while the sum falls towards the outside.
+    """
+    params = _starts(w, first).reshape(-1, 4)
+    w, first = np.repeat(w, STARTS, axis=1), np.repeat(first, STARTS)
+    e = _residuals(w, params, first)
+    sums, damping, place = _total(e * e), np.full(len(params), 1e-3), np.arange(len(params))
+    reached, least = params.copy(), sums.reshape(-1, STARTS).copy()
     for _ in range(MAX_STEPS):
-        slopes = _slopes(w, params, e)
-        gradient = np.einsum("ctp,tc->cp", slopes, e)
+        products = _products([*_slopes(w, params, e), e])
+        gradient = products[:, :4, 4]
         free = ~((params <= -BOUND) & (gradient > 0) | (params >= BOUND) & (gradient < 0))
-        curvature = slopes.transpose(0, 2, 1) @ slopes * (free[:, :, None] & free[:, None, :])
+        curvature = products[:, :4, :4] * (free[:, :, None] & free[:, None, :])
         scale = np.einsum("cpp->cp", curvature)
         ridge = np.where(free, damping[:, None] * scale + 1e-12 * scale.max(axis=1, keepdims=True) + 1e-300, 1.0)
         step = np.linalg.solve(curvature + ridge[:, :, None] * np.eye(4), -(gradient * free)[:, :, None])[:, :, 0]
         moved = np.clip(params + step, -BOUND, BOUND)
-        tried = _residuals(w, moved)
-        tried_sums = (tried ** 2).sum(axis=0)
+        tried = _residuals(w, moved, first)
+        tried_sums = _total(tried * tried)
         better = tried_sums < sums
         settled = (np.abs(moved - params).max(axis=1) < TOLERANCE) | better & (sums - tried_sums < TOLERANCE * sums)
         params, e = np.where(better[:, None], moved, params), np.where(better, tried, e)
         sums, damping = np.where(better, tried_sums, sums), np.where(better, damping / 5, damping * 5)
-        if settled.all():
+        reached[place], least.flat[place] = params, sums
+        keep = ~settled
+        if not keep.any():
             break
-    return params[np.argmin(sums)]
+        if not keep.all():
+            w, e, first, params, sums, damping, place = (
+                w[:, keep], e[:, keep], first[keep], params[keep], sums[keep], damping[keep], place[keep])
+    return reached.reshape(-1, STARTS, 4)[np.arange(len(least)), least.argmin(axis=1)]
 
 
-def sarima_forecast(y: np.ndarray, s: int = SEASON) -> float:
-    """One-step seasonal ARIMA (1,1,1)(1,1,1)_s forecast by conditional sum of squares.
+def _fit_css(w: np.ndarray) -> np.ndarray:
+    """The parameters (a, A, m, M) of one series of seasonal differences."""
+    return _fit_all(w[:, None], np.zeros(1, int))[0]
+
+
+def sarima_forecasts(series: list[np.ndarray], s: int = SEASON) -> np.ndarray:
+    """One-step seasonal ARIMA (1,1,1)(1,1,1)_s forecast of each series by conditional sum of squares.
 
     ``w = (1-B)(1-B^s) y``; ``(1-aB)(1-AB^s) w = (1+mB)(1+MB^s) e`` with pre-sample
-    residuals 0. Series too short for a residual forecast the last close.
+    residuals 0. Series too short for a residual forecast the last close, and those with a value that isn't finite NaN.
     """
-    if len(y) < s + 3:
-        return float(y[-1])
-    w = _seasonal_diff(y, s)
-    if np.allclose(w, 0.0):
-        return float(y[-1] + y[-s] - y[-s - 1])
-    if not np.isfinite(w).all():
-        raise ValueError("a series must be finite")
-    a, A, m, M = _fit_css(w)
-    e = _residuals(w, np.array([[a, A, m, M]]))[:, 0]
-    n = len(w)
+    out, fitted = np.full(len(series), np.nan), []
+    for k, y in enumerate(series):
+        if len(y) < s + 3:
+            out[k] = y[-1]
+        elif np.isfinite(y).all():
+            w = _seasonal_diff(y, s)
+            out[k] = y[-1] + y[-s] - y[-s - 1]
+            if np.isfinite(w).all() and not np.allclose(w, 0.0):
+                fitted.append((k, w))
+    if not fitted:
+        return out
+    # Series end in the same row, with zeros before the shorter ones, and have 1 as their largest value.
+    places, moves = zip(*fitted)
+    rows = max(s + 1, *map(len, moves))
+    scale = np.array([np.abs(w).max() for w in moves])
+    w = np.column_stack([np.concatenate([np.zeros(rows - len(m)), m]) for m in moves]) / scale
+    first = np.array([rows - len(m) for m in moves])
+    params = _fit_all(w, first)
+    e, (a, A, m, M) = _residuals(w, params, first), params.T
+    w_next = a * w[-1] + A * w[-s] - a * A * w[-s - 1] + m * e[-1] + M * e[-s] + m * M * e[-s - 1]
+    out[list(places)] += w_next * scale
+    return out
 
-    def at(arr, k):
-        return arr[k] if 0 <= k < n else 0.0
 
-    w_next = (a * at(w, n - 1) + A * at(w, n - s) - a * A * at(w, n - s - 1)
-              + m * at(e, n - 1) + M * at(e, n - s) + m * M * at(e, n - s - 1))
-    return float(w_next + y[-1] + y[-s] - y[-s - 1])
+def sarima_forecast(y: np.ndarray) -> float:
+    """The forecast of ``sarima_forecasts`` for one series."""
+    return float(sarima_forecasts([y])[0])
 
 
 def _checked(on_error: str) -> str:
@@ -151,30 +210,23 @@ def _checked(on_error: str) -> str:
     return on_error
 
 
-def _fitter(with_arima: bool, with_sarima: bool, on_error: str):
-    columns = ["ticker", "date"] + (["arima_forecast"] if with_arima else []) + (
-        ["sarima_forecast"] if with_sarima else [])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        y = pdf["close"].to_numpy(dtype=float)
-        out = {"ticker": [pdf["ticker"].iloc[0]], "date": [pdf["date"].iloc[-1] + pd.Timedelta(days=1)]}
+@F.pandas_udf(StructType().add("arima_forecast", DoubleType()).add("sarima_forecast", DoubleType()))
+def _both_forecasts(series: pd.Series) -> pd.DataFrame:
+    """Both models' forecasts of each series, NaN where a fit fails."""
+    def plain(y: np.ndarray) -> float:
         try:
-            if with_arima:
-                out["arima_forecast"] = [arima_forecast(y)]
-            if with_sarima:
-                out["sarima_forecast"] = [sarima_forecast(y)]
-            if on_error == "raise" and not np.isfinite([out[c][0] for c in columns[2:]]).all():
-                raise ValueError(f"no finite forecast for {out['ticker'][0]}")
-        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-            if on_error == "raise":
-                raise
-            return pd.DataFrame(columns=columns)
-        return pd.DataFrame(out, columns=columns)
-
-    schema = "ticker string, date date" + (", arima_forecast double" if with_arima else "") + (
-        ", sarima_forecast double" if with_sarima else "")
-    return fit, schema
+            return arima_forecast(y)
+        except np.linalg.LinAlgError:
+            return np.nan
+
+    closes = [np.asarray(y, dtype=float) for y in series]
+    seasonal = [sarima_forecasts(closes[k:k + SERIES_AT_ONCE]) for k in range(0, len(closes), SERIES_AT_ONCE)]
+    return pd.DataFrame({"arima_forecast": [plain(y) for y in closes],
+                         "sarima_forecast": np.concatenate([np.zeros(0), *seasonal])})
+
+
+# Declared non-deterministic only so that a filter on a forecast doesn't fit every series again.
+both_forecasts = _both_forecasts.asNondeterministic()
 
 
 def model_series(daily: DataFrame) -> DataFrame:
@@ -295,59 +347,52 @@ def tuned_forecasts(series: DataFrame, first_test_day: str, max_lags: int = 10,
 def forecast_all(series: DataFrame, arima: bool = True, sarima: bool = True, on_error: str = "skip") -> DataFrame:
     """One row per fitted symbol: ticker, date (last date + 1 day) and the requested forecasts.
 
-    Each group is one symbol's daily series, which callers bound with a trailing
+    Each symbol's daily series becomes one row, which callers bound with a trailing
     or calendar window, so even the symbol with the most intraday bars yields a
-    small group. Symbols whose fit fails are skipped, or end the job with ``on_error='raise'``.
+    small one. Symbols whose fit fails are skipped, or end the job with ``on_error='raise'``.
     ``forecast_next`` gives the first model alone without gathering series.
     """
-    fit, schema = _fitter(arima, sarima, _checked(on_error))
-    return series.select("ticker", "date", "close").groupBy("ticker").applyInPandas(fit, schema)
+    _checked(on_error)
+    columns = ["arima_forecast"] * arima + ["sarima_forecast"] * sarima
+    gathered = series.groupBy("ticker").agg(F.array_sort(F.collect_list(F.struct("date", "close"))).alias("_days"))
+    fitted = gathered.select("ticker", F.date_add(F.element_at("_days", -1)["date"], 1).alias("date"),
+                             both_forecasts("_days.close").alias("_next"))
+    return _finite_or_failed(fitted.select("ticker", "date", *[f"_next.{c}" for c in columns]), columns, on_error)
 
 
-def monthly_origins(closes: DataFrame) -> DataFrame:
-    """Each series' last row of a calendar month that has a later row: (ticker, origin, target_date, last_close, actual_close)."""
-    by_date = Window.partitionBy("ticker").orderBy("date")
-    following = closes.select("ticker", F.col("date").alias("origin"), F.lead("date").over(by_date).alias("target_date"),
-                              F.col("close").alias("last_close"), F.lead("close").over(by_date).alias("actual_close"))
-    return following.where(F.trunc("target_date", "month") > F.trunc("origin", "month"))
+def monthly_series(closes: DataFrame, days: int) -> DataFrame:
+    """Each series at its last row of a calendar month that has a later row, with the closes of the ``days`` days up to it.
+
+    (ticker, origin, target_date, last_close, actual_close, closes). Every month is gathered in one row first, so that only
+    these rows are looked back over.
+    """
+    parts = int(closes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Fits are slow for their few bytes, so the session's number of shuffle partitions holds: Spark would merge them.
+    months = closes.where("ticker IS NOT NULL").repartition(parts, "ticker").groupBy(
+        "ticker", (F.year("date") * 12 + F.month("date")).alias("_month")).agg(
+        F.array_sort(F.collect_list(F.struct("date", "close"))).alias("_days"))
+    by_month = Window.partitionBy("ticker").orderBy("_month")
+    recent = by_month.rangeBetween(-(days // 28 + 1), 0)
+    seen = months.select("ticker", F.element_at("_days", -1).alias("_last"), F.lead("_days").over(by_month)[0].alias("_next"),
+                         F.flatten(F.collect_list("_days").over(recent)).alias("_seen")).where("_next IS NOT NULL")
+    since = F.date_sub("_last.date", days)
+    return seen.select(
+        "ticker", F.col("_last.date").alias("origin"), F.col("_next.date").alias("target_date"),
+        F.col("_last.close").alias("last_close"), F.col("_next.close").alias("actual_close"),
+        F.filter("_seen", lambda day: day["date"] >= since)["close"].alias("closes"))
 
 
 def backtest(closes: DataFrame, days: int = 730, on_error: str = "skip") -> DataFrame:
     """Forecast the close after each month's last row from the ``days`` days up to it, with both models.
 
-    ``closes`` has (ticker, date, close) without nulls. Every (ticker, origin) is a group of its own, bounded by the
-    trading days of its window. Rows reach the origins of their own and the following months by an equality join.
-    With ``on_error='raise'`` a failed fit ends the job; otherwise its row is left out.
+    ``closes`` has (ticker, date, close) without nulls. Origins with a single row are left out. With
+    ``on_error='raise'`` a failed fit ends the job; otherwise its row is left out.
     """
     _checked(on_error)
-    origins = monthly_origins(closes)
-    months = F.sequence(F.trunc(F.date_sub("origin", days), "month"), F.trunc("origin", "month"), F.expr("INTERVAL 1 MONTH"))
-    windows = origins.select("ticker", "origin", F.explode(months).alias("_month"))
-    points = closes.withColumn("_month", F.trunc("date", "month")).join(windows, ["ticker", "_month"]).where(
-        F.col("date").between(F.date_sub("origin", days), F.col("origin")))
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = pdf.sort_values("date")["close"].to_numpy(dtype=float)
-        row = {"ticker": pdf["ticker"].iloc[:1], "origin": pdf["origin"].iloc[:1]}
-        try:
-            both = [arima_forecast(y), sarima_forecast(y)] if len(y) > 1 else []
-            if both and not np.isfinite(both).all():
-                raise ValueError(f"no finite forecast for {row['ticker'].iloc[0]} at {row['origin'].iloc[0]}")
-        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-            if on_error == "raise":
-                raise
-            both = []
-        if not both:
-            return pd.DataFrame(columns=["ticker", "origin", "arima_forecast", "sarima_forecast"])
-        return pd.DataFrame({**row, "arima_forecast": both[0], "sarima_forecast": both[1]})
-
-    # A series is small but slow to fit, so the session's number of shuffle partitions holds: Spark would merge them.
-    spread = points.select("ticker", "origin", "date", "close").repartition(
-        int(closes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ticker", "origin")
-    fitted = spread.groupBy("ticker", "origin").applyInPandas(
-        fit, "ticker string, origin date, arima_forecast double, sarima_forecast double")
-    return origins.join(fitted, ["ticker", "origin"]).select(
-        "ticker", "origin", "target_date", "last_close", "arima_forecast", "sarima_forecast", "actual_close")
+    fitted = monthly_series(closes, days).where(F.size("closes") > 1).withColumn("_next", both_forecasts("closes"))
+    return _finite_or_failed(fitted.select(
+        "ticker", "origin", "target_date", "last_close", "_next.arima_forecast", "_next.sarima_forecast", "actual_close"),
+        ["arima_forecast", "sarima_forecast"], on_error)
 
 
 def backtest_errors(backtested: DataFrame) -> DataFrame:

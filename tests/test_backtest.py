@@ -122,3 +122,12 @@ def test_residuals_follow_the_recursion():
         e[k] = (w[k] - a * at(w, k - 1) - A * at(w, k - 12) + a * A * at(w, k - 13)
                 - m * at(e, k - 1) - M * at(e, k - 12) - m * M * at(e, k - 13))
     assert FC._residuals(w, np.array([[a, A, m, M]]))[:, 0] == pytest.approx(e)
+
+
+def test_series_fitted_together_equal_those_fitted_alone():
+    """Many made-up series of different lengths share each pass over time, which makes a long backtest affordable."""
+    rng = np.random.default_rng(3)
+    series = [50 + np.cumsum(rng.normal(size=n)) for n in (2, 14, 15, 30, 200, 90)] + [np.full(40, 2.5), np.r_[np.ones(20), np.inf]]
+    together = FC.sarima_forecasts(series)
+    assert np.isnan(together[-1]) and together[-2] == 2.5
+    assert list(together[:-1]) == [FC.sarima_forecast(y) for y in series[:-1]]
