@@ -28,13 +28,14 @@ Encoder = Callable[[str | Column, str], Column]
 
 
 def _bucket(word: Column) -> Column:
-    """md5(word) mod 768, from the digest's four 32-bit parts.
+    """md5(word) mod 768, from the digest's first 15, next 15 and last 2 hex digits.
 
-    2^32 mod 768 is 256, and so is every higher power of it, so the three upper parts count 256 times their sum.
+    16^2 mod 768 is 256, and so is every higher power, so the first two parts count 256 times their sum, of which only the
+    remainder by 3 matters.
     """
     digest = F.md5(word)
-    part = [F.conv(F.substring(digest, 1 + 8 * i, 8), 16, 10).cast("bigint") for i in range(4)]
-    return ((part[0] + part[1] + part[2]) * 256 + part[3]) % DIM
+    first, second, last = (F.conv(F.substring(digest, start, n), 16, 10).cast("bigint") for start, n in ((1, 15), (16, 15), (31, 2)))
+    return (first + second) % (DIM // 256) * 256 + last
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -49,17 +50,19 @@ def _unit_counts(buckets: Column) -> Column:
             end = F.when(i + 1 < F.size(distinct), F.array_position(b, F.get(distinct, i + 1)))
             return F.coalesce(end, F.size(b) + 1) - F.array_position(b, F.get(distinct, i))
 
-        def filled(counts: Column) -> Column:
-            norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda total, n: total + n * n))
-
+        def filled(counts: Column, norm: Column) -> Column:
             def up_to(bucket: Column, i: Column) -> Column:
                 gap = bucket - F.coalesce(F.get(distinct, i - 1), F.lit(-1)) - 1
                 return F.concat(_zeros(gap), F.array((F.get(counts, i) / norm).cast("float")))
 
             return F.concat(F.flatten(F.transform(distinct, up_to)), _zeros(DIM - 1 - F.array_max(distinct)))
 
+        def scaled(counts: Column) -> Column:
+            norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda total, n: total + n * n))
+            return _bound(norm, lambda length: filled(counts, length))
+
         counts = F.transform(distinct, lambda _, i: count(i).cast("double"))
-        return _bound(counts, filled)
+        return _bound(counts, scaled)
 
     filled = _bound(buckets, lambda b: _bound(F.array_distinct(b), lambda distinct: vector(b, distinct)))
     return F.coalesce(filled, _zeros(F.lit(DIM)))
@@ -75,7 +78,7 @@ def hashed_words(text: str | Column, mode: str = "document") -> Column:
         raise ValueError("mode must be 'document' or 'query'")
     words = F.regexp_extract_all(F.lower(F.coalesce(col_of(text), F.lit(""))), F.lit(WORD), F.lit(0))
     # Sorted, equal buckets stand together: a bucket's count is the distance between its ends.
-    buckets = F.array_sort(F.transform(words, _bucket))
+    buckets = F.sort_array(F.transform(words, _bucket))
     return _unit_counts(buckets)
 
 

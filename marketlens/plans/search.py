@@ -80,7 +80,10 @@ def upsert_chunks(spark: SparkSession, root: str, warehouse: str | None = None)
     wh = warehouse or T.fresh_warehouse(spark, "upsert")
     store = T.table_dir(wh, "chunk_store")
     SN.write_snapshot(spark, store, read_landed(spark, root, "chunk_store"))
-    SN.upsert(spark, store, chunk_records(filing_chunks(staged_filings(spark, root))), "id")
+    # Chunks are read twice, for their ids and for the new records, so they are cut once before.
+    batch = f"{wh.rstrip('/')}/batch-{SN.new_version_name()}"
+    filing_chunks(staged_filings(spark, root)).write.parquet(batch)
+    SN.upsert(spark, store, chunk_records(spark.read.parquet(batch)), "id")
     return flat_records(SN.read_current(spark, store))
 
 

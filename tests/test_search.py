@@ -212,3 +212,11 @@ def test_long_texts_reach_python_in_small_batches(spark):
     plan = chunks._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BatchEvalPython") == 2 and "ArrowEvalPython" not in plan
     assert [r.chunk_text for r in chunks.collect()] == ["one & two"]
+
+
+def test_search_tasks_follow_the_number_of_vectors(spark, monkeypatch):
+    monkeypatch.setattr(R, "ROWS_PER_TASK", 10)
+    questions = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(200)], "query_id long, values array<float>")
+    chunks = spark.createDataFrame([(str(i), [float(i), 1.0]) for i in range(200)], "id string, values array<float>")
+    plan = R.top_k_similar(questions, chunks, 1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" 41), REPARTITION_BY_NUM") == 2
