@@ -81,6 +81,15 @@ def test_approximate_recall(spark):
     assert len({(r.query_id, r.id) for r in approx} & exact) / len(exact) >= 0.9
 
 
+def test_a_sample_moves_no_vectors_but_its_own(spark):
+    """Otherwise each part sends its own first rows to the one task that puts the sample in order."""
+    rows = spark.range(0, 4000, 1, 8).select(F.concat(F.lit("c"), "id").alias("id"), F.array(F.rand(1)).alias("values"))
+    sample = R._first_by_hash(rows, 20, 42)
+    expected = [r.id for r in rows.orderBy(F.xxhash64("id", F.lit(42))).limit(20).collect()]
+    assert [r.id for r in sample.collect()] == expected
+    assert re.search(r"Filter .*xxhash64\(id#\d+, 42, \d+\) <= ", sample._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_index_rerun_writes_nothing(spark, small):
     wh = new_work_dir(spark, "test-index")
     first = search.index_filings(spark, small, warehouse=wh).count()
