@@ -187,6 +187,23 @@ def test_groups_around_pivots_give_exact_hits_and_skip_most_pairs(spark):
     assert compared < 0.5 * 60 * groups.sizes.sum() and groups.sizes.sum() == 1999
 
 
+def test_groups_share_lists_up_to_their_size(spark):
+    """One list for each small group would copy every question, and rank hits, as often as there are groups."""
+    pivots = np.eye(40)
+    sizes = np.array([300] * 39 + [2500])
+    lists = R.PivotGroups(pivots, sizes, np.zeros(40), np.ones(40)).lists(1000)
+    held = np.bincount(lists, sizes)
+    assert held.sum() == sizes.sum() and len(held) <= 15 and lists.tolist().count(lists[39]) == 1
+    assert all(n <= 1000 for i, n in enumerate(held) if i != lists[39])
+
+
+def test_questions_are_spread_before_they_are_copied(spark):
+    questions = spark.range(0, 1000, 1, 1).withColumnRenamed("id", "query_id")
+    copies = R._in_lists(questions, F.sequence(F.lit(0), F.lit(99)), 1000, 100)
+    per_task = copies.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 100_000 and max(r["count"] for r in per_task) < 2 * R.ROWS_PER_TASK
+
+
 def test_an_empty_store_has_no_hits(spark):
     q = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, values array<float>")
     c = spark.createDataFrame([], "id string, values array<float>")
